@@ -45,3 +45,24 @@ def clean_text(col: Column | str, collapse: bool = False, max_length: int | None
             raise ValueError("max_length must be zero or positive")
         out = F.substring(out, 1, max_length)
     return out
+
+
+def clean_text_sql(expr: str, collapse: bool = False, max_length: int | None = None) -> str:
+    """``clean_text`` as a Spark SQL expression over the SQL expression ``expr``.
+
+    Wide projections are built from SQL text so that a plan with a hundred
+    cleaned columns is assembled in one call per column.
+    """
+    nfc_sql = f"CASE WHEN ({expr}) IS NOT NULL THEN reflect('com.ibm.icu.text.Normalizer', 'compose', {expr}, false) END"
+    out = f"regexp_replace({nfc_sql}, r'{CONTROL_CHARS_RAW}', '')"
+    if collapse:
+        out = f"translate({out}, concat(char(13), char(10)), '  ')"
+    out = f"regexp_replace({out}, r'{EDGE_SPACE_RAW}', '')"
+    if max_length is not None:
+        out = f"substring({out}, 1, {int(max_length)})"
+    return out
+
+
+# The same patterns as raw text, for SQL raw string literals.
+CONTROL_CHARS_RAW = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
+EDGE_SPACE_RAW = r"(?U)\A\s+|\s+\z"

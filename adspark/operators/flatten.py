@@ -53,9 +53,51 @@ def action_entries(v: Column, family: str) -> Column:
     return F.transform(F.filter(arr, is_entry), to_struct)
 
 
-def last_entry(entries: Column, action_type: str) -> Column:
-    """The last entry of ``entries`` with this exact raw action type, or NULL."""
-    return F.try_element_at(F.filter(entries, lambda e: e["action_type"] == F.lit(action_type)), F.lit(-1))
+ENTRY_STRUCT = "struct<action_type: string, value: string, action_video_type: string>"
+
+
+def sql_str(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def action_entries_sql(v: str, family: str) -> str:
+    """SQL form of ``action_entries`` (well-formed entries of one family, in order)."""
+    arr = f"try_variant_get({v}, {sql_str(json_path(family))}, 'array<variant>')"
+    keep = "x -> coalesce(startswith(to_json(try_variant_get(x, '$.action_type', 'variant')), '\"'), false)"
+    shape = ("x -> named_struct('action_type', try_variant_get(x, '$.action_type', 'string'), "
+             "'value', try_variant_get(x, '$.value', 'string'), "
+             "'action_video_type', try_variant_get(x, '$.action_video_type', 'string'))")
+    return f"transform(filter({arr}, {keep}), {shape})"
+
+
+def latest_by_slot_sql(entries: str, slots: list[list[str]]) -> str:
+    """Array aligned with ``slots``: per slot, the last entry whose raw type is in it (or NULL).
+
+    One pass over the entries: each entry overwrites the slot of its type,
+    so the last one wins; types outside every slot are ignored.
+    """
+    groups = "array(" + ", ".join("array(" + ", ".join(sql_str(t) for t in g) + ")" for g in slots) + ")"
+    empty = f"array_repeat(CAST(NULL AS {ENTRY_STRUCT}), {len(slots)})"
+    merge = (f"(acc, e) -> transform(acc, (x, i) -> "
+             f"CASE WHEN array_contains(get({groups}, i), e.action_type) THEN e ELSE x END)")
+    return f"aggregate(coalesce({entries}, CAST(array() AS array<{ENTRY_STRUCT}>)), {empty}, {merge})"
+
+
+def pivot_plan(families: tuple[str, ...], action_types: tuple[str, ...]) -> dict[str, dict[str, list[str]]]:
+    """Per family: output column name -> raw allowed types that feed it."""
+    types = tuple(dict.fromkeys(action_types))
+    plans: dict[str, dict[str, list[str]]] = {}
+    for fam in families:
+        per_name: dict[str, list[str]] = {}
+        for t in types:
+            per_name.setdefault(sanitize_name_py(FAMILY_PREFIX[fam] + t), []).append(t)
+        plans[fam] = per_name
+    return plans
 
 
 def pivot_declared(df: DataFrame, v: str, families: tuple[str, ...], action_types: tuple[str, ...],
@@ -64,29 +106,32 @@ def pivot_declared(df: DataFrame, v: str, families: tuple[str, ...], action_type
 
     Returns the frame with one string column per family and allowed type
     (columns known from the spec, no data scan) and the new column names.
-    A pivoted name equal to a base column replaces that column where an
-    entry exists.
+    Allowed types whose prefixed names sanitize alike share a column, where
+    the later entry wins; a later family beats an earlier one, and a pivoted
+    name equal to a base column replaces it where an entry exists. The
+    projection is written as SQL text: one call per column however wide.
     """
-    ent_cols = {f: f"__ent_{i}" for i, f in enumerate(families)}
-    staged = df.select("*", *[action_entries(F.col(v), f).alias(c) for f, c in ent_cols.items()])
-    by_name: dict[str, list[tuple[str, str]]] = {}
+    plans = pivot_plan(families, action_types)
+    slot_cols = {f: f"__slots_{i}" for i, f in enumerate(families)}
+    staged = df.selectExpr("*", *[
+        f"{latest_by_slot_sql(action_entries_sql(sql_ident(v), f), list(plans[f].values()))} AS {c}"
+        for f, c in slot_cols.items()])
+    by_name: dict[str, list[tuple[str, int]]] = {}
     for fam in families:
-        prefix = FAMILY_PREFIX[fam]
-        for t in dict.fromkeys(action_types):
-            by_name.setdefault(sanitize_name_py(prefix + t), []).append((fam, t))
-    out_cols = []
-    names = []
+        for j, name in enumerate(plans[fam]):
+            by_name.setdefault(name, []).append((fam, j))
+    outs = []
     for name, sources in by_name.items():
-        expr = F.col(name) if name in base_columns else F.lit(None).cast("string")
-        # Earlier sources first so that later ones (later families, later
-        # list entries) are checked first by the outer WHEN.
-        for fam, t in sources:
-            hit = last_entry(F.col(ent_cols[fam]), t)
-            expr = F.when(hit.isNotNull(), hit["value"]).otherwise(expr)
-        out_cols.append(expr.alias(name))
-        names.append(name)
-    keep = [c for c in df.columns if c not in set(names)]
-    return staged.select(*keep, *out_cols), names
+        expr = sql_ident(name) if name in base_columns else "CAST(NULL AS string)"
+        # Sources are in family order, so wrapping each in turn makes the
+        # last family the outermost (and first checked) branch.
+        for fam, j in sources:
+            hit = f"{slot_cols[fam]}[{j}]"
+            expr = f"CASE WHEN {hit} IS NOT NULL THEN {hit}.value ELSE {expr} END"
+        outs.append(f"{expr} AS {sql_ident(name)}")
+    names = list(by_name)
+    keep = [sql_ident(c) for c in df.columns if c not in set(names)]
+    return staged.selectExpr(*keep, *outs), names
 
 
 def video_value(v: Column, source: str) -> Column:
@@ -116,21 +161,23 @@ def long_form_entries(df: DataFrame, v: str, keys: list[str]) -> DataFrame:
     from ..functions.names import sanitize_name
 
     elem = "struct<family_no: int, entry_no: int, raw_name: string, value: string>"
-    per_family = []
-    for fam_no, (fam, prefix) in enumerate(ACTION_FAMILIES):
-        tagged = F.transform(
-            action_entries(F.col(v), fam),
-            lambda e, i, fam_no=fam_no, prefix=prefix: F.struct(
+    def tagger(fam_no: int, prefix: str):
+        def tag(e: Column, i: Column) -> Column:
+            return F.struct(
                 F.lit(fam_no).alias("family_no"), i.alias("entry_no"),
                 F.concat(F.lit(prefix), e["action_type"]).alias("raw_name"), e["value"].alias("value"),
-            ),
-        )
+            )
+        return tag
+
+    per_family = []
+    for fam_no, (fam, prefix) in enumerate(ACTION_FAMILIES):
+        tagged = F.transform(action_entries(F.col(v), fam), tagger(fam_no, prefix))
         per_family.append(F.coalesce(tagged, F.array().cast(f"array<{elem}>")))
     out = df.select(*keys, F.explode(F.concat(*per_family)).alias("e"))
     return out.select(*keys, "e.*").withColumn("column_name", sanitize_name(F.col("raw_name")))
 
 
 __all__ = [
-    "action_entries", "last_entry", "pivot_declared", "video_value", "video_columns",
+    "action_entries", "latest_by_slot_sql", "pivot_declared", "video_value", "video_columns",
     "long_form_entries", "field",
 ]

@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 from ..functions.keysearch import key_search
 from ..functions.text import clean_text
 from ..operators.dedup import latest_per_key
-from ..operators.flatten import pivot_declared, video_value
+from ..operators.flatten import pivot_declared, sql_ident
 from ..operators.upsert import upsert
 from ..session import warehouse_for, write_table
 from ..sources import landing as src
-from ..sources.pages import ensure_session, field, valid_records
+from ..sources.pages import ensure_session, field, struct_fields, valid_records
 from ..specs import (
     INSIGHT_KEY, INSIGHTS_REPORTS, INSIGHTS_SPEC, LEARNING_STAGE_KEYS,
     TARGETING_KEYS, VIDEO_FIELDS, ReportSpec,
 )
-from .typing import DECIMAL, SQL_TYPE, convert
+from .typing import DECIMAL, SQL_TYPE, convert, convert_sql
 
 # Column kinds of the entity reports, in spec order. "string" columns are
 # cleaned; "money" is minor units as bigint; "time" is API time text.
@@ -132,36 +132,54 @@ def _string_field(name: str):
     return clean_text(field("v", name, "string"))
 
 
+KEY_FIELDS = {k: "string" for k in INSIGHT_KEY}
+
+
 def insight_records(spark: SparkSession, landing: str) -> DataFrame:
     """Valid insight records of both insights report names, with their cleaned key."""
     recs = valid_records(spark, landing).where(F.col("report_name").isin(*INSIGHTS_REPORTS))
-    return recs.select(
-        _string_field("account_id").alias("account_id"),
-        _string_field("ad_id").alias("ad_id"),
-        _string_field("date_start").try_cast("date").alias("date_start"),
-        _string_field("publisher_platform").alias("publisher_platform"),
-        _string_field("platform_position").alias("platform_position"),
+    keyed = recs.select("fetched_at", "page_id", "position", "request_id", "v",
+                        struct_fields("v", KEY_FIELDS).alias("__k"))
+    return keyed.select(
+        clean_text(F.col("__k.account_id")).alias("account_id"),
+        clean_text(F.col("__k.ad_id")).alias("ad_id"),
+        clean_text(F.col("__k.date_start")).try_cast("date").alias("date_start"),
+        clean_text(F.col("__k.publisher_platform")).alias("publisher_platform"),
+        clean_text(F.col("__k.platform_position")).alias("platform_position"),
         "fetched_at", "page_id", "position", "request_id", "v",
     )
 
 
 def flatten_insights(recs: DataFrame, spec: ReportSpec = INSIGHTS_SPEC) -> DataFrame:
-    """Typed, flattened insight rows from parsed records (column ``v``)."""
+    """Typed, flattened insight rows from parsed records (column ``v``).
+
+    Built as SQL text, one expression per output column, so that the
+    hundred-column projection costs one call per column to assemble.
+    """
     families = spec.families
     action_types = spec.action_types or ()
     scalars = [f for f in spec.scalar_fields if f not in spec.breakdowns] + list(spec.breakdowns)
-    base = recs.select(
-        "v",
-        *[convert(INSIGHT_KINDS.get(f, "string"), field("v", f, "string")).alias(f) for f in scalars],
+    names = dict(VIDEO_FIELDS)
+    scalar_struct = "struct<" + ", ".join(f"{sql_ident(f)}: string" for f in scalars) + ">"
+    video_struct = "struct<" + ", ".join(f"{sql_ident(f)}: array<variant>" for f in spec.video_fields) + ">"
+    base = recs.selectExpr(
+        "v", f"try_variant_get(v, '$', '{scalar_struct}') AS __s",
+        f"try_variant_get(v, '$', '{video_struct}') AS __video" if spec.video_fields else "NULL AS __video",
+    ).selectExpr(
+        "v", "__video",
+        *[f"{convert_sql(INSIGHT_KINDS.get(f, 'string'), '__s.' + sql_ident(f))} AS {sql_ident(f)}" for f in scalars],
     )
     pivoted, action_names = pivot_declared(base, "v", families, action_types, tuple(scalars))
-    names = dict(VIDEO_FIELDS)
-    out = pivoted.select(
-        *[c for c in scalars if c not in action_names],
-        *[F.col(n).try_cast(DECIMAL).alias(n) if n not in scalars else F.col(n) for n in action_names],
-        *[convert("count", video_value(F.col("v"), f)).alias(names[f]) for f in spec.video_fields],
+
+    def first_value(f: str) -> str:
+        return f"try_variant_get(try_element_at(__video.{sql_ident(f)}, 1), '$.value', 'string')"
+
+    return pivoted.selectExpr(
+        *[sql_ident(c) for c in scalars if c not in action_names],
+        *[f"try_cast({sql_ident(n)} AS {DECIMAL}) AS {sql_ident(n)}" if n not in scalars else sql_ident(n)
+          for n in action_names],
+        *[f"{convert_sql('count', first_value(f))} AS {sql_ident(names[f])}" for f in spec.video_fields],
     )
-    return out
 
 
 def ad_insights(spark: SparkSession, landing: str, spec: ReportSpec = INSIGHTS_SPEC) -> DataFrame:

@@ -60,3 +60,22 @@ SQL_TYPE = {
     "date": "date", "string_list": "array<string>", "int": "int", "double": "double",
     "boolean": "boolean", "timestamp": "timestamp",
 }
+
+
+def convert_sql(kind: str, expr: str) -> str:
+    """``convert`` as Spark SQL text over the SQL expression ``expr``."""
+    from ..functions.text import clean_text_sql
+
+    if kind == "string":
+        return clean_text_sql(expr)
+    if kind == "money":
+        return f"try_cast({expr} AS bigint)"
+    if kind == "count":
+        return f"coalesce(try_cast({expr} AS bigint), try_cast(try_cast({expr} AS decimal(38,6)) AS bigint))"
+    if kind == "decimal":
+        return f"try_cast({expr} AS {DECIMAL})"
+    if kind == "time":
+        return f"try_to_timestamp({expr}, '{API_TIME_FORMAT.replace(chr(39), chr(92) + chr(39))}')"
+    if kind == "date":
+        return f"try_cast({expr} AS date)"
+    raise ValueError(f"no SQL form for column kind {kind!r}")

@@ -46,6 +46,32 @@ def present(v: Column | str, key: str) -> Column:
     return x.isNotNull() & ~F.is_variant_null(x)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A large landing table already arrives in many file splits and is left
+    alone (no shuffle). A small one (fewer splits than cores, so at most a
+    few hundred MB) may sit in one split; one page holds up to hundreds of
+    records, so its pages are dealt round-robin to all cores before records
+    are parsed.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def struct_fields(v: Column | str, fields: dict[str, str]) -> Column:
+    """Cast a parsed record to a struct of ``fields`` (name -> type) in one pass.
+
+    Each field is NULL when absent or not castable, independently of the others.
+    """
+    vc = F.col(v) if isinstance(v, str) else v
+    ddl = ", ".join(f"`{name}`: {typ}" for name, typ in fields.items())
+    return F.try_variant_get(vc, "$", f"struct<{ddl}>")
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per element of ``data`` with its page metadata and parse result.
 
@@ -54,7 +80,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     JSON object), ``valid`` and ``reject_reason`` ('unparseable' or
     'missing_key'). Empty ``data`` gives no rows; nothing is dropped.
     """
-    exploded = pages.select(
+    exploded = spread_small_input(pages).select(
         "page_id", "request_id", "report_name", "account_id", "fetched_at", "page_no",
         F.posexplode("data").alias("pos0", "record"),
     )
@@ -62,14 +88,17 @@ def page_records(pages: DataFrame) -> DataFrame:
         "*",
         F.when(F.col("record").rlike(_OBJECT_START), F.try_parse_json("record")).alias("v"),
     )
+    keys = parsed.select("*", struct_fields("v", {k: "variant" for k in RECORD_REQUIRED}).alias("__k"))
     has_keys = F.lit(True)
     for k in RECORD_REQUIRED:
-        has_keys = has_keys & present("v", k)
+        x = F.col("__k")[k]
+        has_keys = has_keys & x.isNotNull() & ~F.is_variant_null(x)
     reason = F.when(F.col("v").isNull(), F.lit("unparseable")).when(~has_keys, F.lit("missing_key"))
-    return parsed.select(
+    tagged = keys.select("*", reason.alias("reject_reason"))
+    return tagged.select(
         "page_id", (F.col("pos0") + 1).cast("int").alias("position"), "request_id", "report_name",
         "account_id", "fetched_at", "page_no", "record", "v",
-        reason.isNull().alias("valid"), reason.alias("reject_reason"),
+        F.col("reject_reason").isNull().alias("valid"), "reject_reason",
     )
 
 
