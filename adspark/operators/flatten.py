@@ -88,11 +88,16 @@ def latest_by_slot_sql(entries: str, slots: list[list[str]]) -> str:
     return f"aggregate(coalesce({entries}, CAST(array() AS array<{ENTRY_STRUCT}>)), {empty}, {merge})"
 
 
-def pivot_plan(families: tuple[str, ...], action_types: tuple[str, ...]) -> dict[str, dict[str, list[str]]]:
-    """Per family: output column name -> raw allowed types that feed it."""
-    types = tuple(dict.fromkeys(action_types))
+def pivot_plan(families: tuple[str, ...], action_types) -> dict[str, dict[str, list[str]]]:
+    """Per family: output column name -> raw allowed types that feed it.
+
+    ``action_types`` is one allow-list for every family, or a dict giving
+    each family its own list (the observed types of that family).
+    """
     plans: dict[str, dict[str, list[str]]] = {}
     for fam in families:
+        allowed = action_types.get(fam, ()) if isinstance(action_types, dict) else action_types
+        types = tuple(dict.fromkeys(allowed))
         per_name: dict[str, list[str]] = {}
         for t in types:
             per_name.setdefault(sanitize_name_py(FAMILY_PREFIX[fam] + t), []).append(t)
@@ -100,7 +105,7 @@ def pivot_plan(families: tuple[str, ...], action_types: tuple[str, ...]) -> dict
     return plans
 
 
-def pivot_declared(df: DataFrame, v: str, families: tuple[str, ...], action_types: tuple[str, ...],
+def pivot_declared(df: DataFrame, v: str, families: tuple[str, ...], action_types,
                    base_columns: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
     """Pivot ``families`` of the record column ``v`` over a fixed allow-list.
 

@@ -150,14 +150,15 @@ def insight_records(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def flatten_insights(recs: DataFrame, spec: ReportSpec = INSIGHTS_SPEC) -> DataFrame:
+def flatten_insights(recs: DataFrame, spec: ReportSpec = INSIGHTS_SPEC, action_types=None) -> DataFrame:
     """Typed, flattened insight rows from parsed records (column ``v``).
 
     Built as SQL text, one expression per output column, so that the
     hundred-column projection costs one call per column to assemble.
     """
     families = spec.families
-    action_types = spec.action_types or ()
+    if action_types is None:
+        action_types = spec.action_types or ()
     scalars = [f for f in spec.scalar_fields if f not in spec.breakdowns] + list(spec.breakdowns)
     names = dict(VIDEO_FIELDS)
     scalar_struct = "struct<" + ", ".join(f"{sql_ident(f)}: string" for f in scalars) + ">"
