@@ -20,6 +20,7 @@ from ..session import warehouse_for, write_table
 from ..sources import landing as src
 from ..sources.pages import ensure_session
 from . import reports
+from .reference_sql import EVENTS_CTE
 
 
 def events(spark: SparkSession, landing: str, columns: list[str] | None = None) -> DataFrame:
@@ -212,12 +213,13 @@ def action_funnel(spark: SparkSession, landing: str) -> DataFrame:
 def late_events_report(spark: SparkSession, landing: str, late_seconds: int = 86400) -> DataFrame:
     """Per UTC ingest day: events, how many arrived late, the worst lag and the late spend."""
     ev = events(spark, landing, ["event_time", "ingested_at", "spend_micros"])
-    lag = F.unix_seconds("ingested_at") - F.unix_seconds("event_time")
+    # Exact lag in microseconds; reported in whole seconds (rounded down).
+    lag = F.unix_micros("ingested_at") - F.unix_micros("event_time")
     ev = ev.select(F.to_date("ingested_at").alias("ingest_day"), lag.alias("lag"), "spend_micros")
-    late = F.col("lag") > late_seconds
+    late = F.col("lag") > late_seconds * 1_000_000
     agg = ev.groupBy("ingest_day").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(late).alias("late"),
-        F.max("lag").cast("bigint").alias("max_lag_seconds"),
+        F.floor(F.max("lag") / 1_000_000).cast("bigint").alias("max_lag_seconds"),
         F.sum(F.when(late, F.col("spend_micros"))).alias("late_micros"))
     return agg.select("ingest_day", "events", "late", "max_lag_seconds",
                       micros_to_units(F.col("late_micros")).alias("late_spend"))
@@ -241,3 +243,113 @@ def reconcile_insights_delivery(spark: SparkSession, landing: str) -> DataFrame:
         (F.col("r_impr") - F.col("d_impr")).alias("impressions_diff"),
         (F.col("r_clicks") - F.col("d_clicks")).alias("clicks_diff"),
     )
+
+
+# --- reference SQL (DuckDB) restating what the jobs above return -----------------------
+
+DELIVERY_DAILY_SQL = f"""
+WITH {EVENTS_CTE},
+per_person AS (
+  SELECT account_id, campaign_id, adset_id, ad_id, day, publisher_platform, platform_position, person_id,
+         sum(spend_micros) AS spend_micros, count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+         count(*) FILTER (WHERE event_type = 'click') AS clicks
+  FROM ev GROUP BY ALL
+)
+SELECT account_id, campaign_id, adset_id, ad_id, day, publisher_platform, platform_position,
+       CAST(sum(spend_micros) / 1e6 AS DECIMAL(18,6)) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions,
+       CAST(sum(clicks) AS BIGINT) AS clicks,
+       count(*) FILTER (WHERE person_id IS NOT NULL AND impressions > 0) AS reach,
+       CAST(CASE WHEN count(*) FILTER (WHERE person_id IS NOT NULL AND impressions > 0) > 0
+            THEN sum(impressions) / count(*) FILTER (WHERE person_id IS NOT NULL AND impressions > 0) END
+            AS DECIMAL(18,6)) AS frequency
+FROM per_person GROUP BY ALL
+"""
+
+DELIVERY_ACTIONS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT ad_id, day, publisher_platform, platform_position, action_type, action_video_type,
+       count(*) AS actions, CAST(sum(value_micros) / 1e6 AS DECIMAL(18,6)) AS value
+FROM ev WHERE event_type IN ('click', 'action') GROUP BY ALL
+"""
+
+CAMPAIGN_REACH_SQL = f"""
+WITH {EVENTS_CTE},
+imp AS (SELECT campaign_id, strftime(day, '%Y-%m') AS month, person_id FROM ev
+        WHERE event_type = 'impression' AND person_id IS NOT NULL)
+SELECT campaign_id, month AS period, count(DISTINCT person_id) AS reach, count(*) AS impressions,
+       count(*) / count(DISTINCT person_id) AS frequency FROM imp GROUP BY ALL
+UNION ALL
+SELECT campaign_id, 'all', count(DISTINCT person_id), count(*), count(*) / count(DISTINCT person_id)
+FROM imp GROUP BY campaign_id
+"""
+
+FREQUENCY_DISTRIBUTION_SQL = f"""
+WITH {EVENTS_CTE},
+n AS (SELECT campaign_id, person_id, count(*) AS n FROM ev
+      WHERE event_type = 'impression' AND person_id IS NOT NULL GROUP BY ALL)
+SELECT campaign_id, CAST(least(n, 10) AS INTEGER) AS bucket, count(*) AS people FROM n GROUP BY ALL
+"""
+
+TOP_PERSONS_SQL = f"""
+WITH {EVENTS_CTE},
+n AS (SELECT campaign_id, person_id, count(*) AS impressions FROM ev
+      WHERE event_type = 'impression' AND person_id IS NOT NULL GROUP BY ALL)
+SELECT campaign_id, CAST(rank AS INTEGER) AS rank, person_id, impressions FROM (
+  SELECT *, row_number() OVER (PARTITION BY campaign_id ORDER BY impressions DESC, person_id) AS rank FROM n)
+WHERE rank <= 20
+"""
+
+ACTION_FUNNEL_SQL = f"""
+WITH {EVENTS_CTE},
+f AS (SELECT campaign_id,
+        count(*) FILTER (WHERE action_type = 'link_click') AS link_clicks,
+        count(*) FILTER (WHERE action_type = 'landing_page_view') AS landing_views,
+        count(*) FILTER (WHERE action_type = 'omni_add_to_cart') AS add_to_carts,
+        count(*) FILTER (WHERE action_type = 'omni_initiated_checkout') AS checkouts,
+        count(*) FILTER (WHERE action_type = 'omni_purchase') AS purchases
+      FROM ev GROUP BY campaign_id)
+SELECT *, CASE WHEN link_clicks > 0 THEN landing_views / link_clicks END AS landing_rate,
+       CASE WHEN landing_views > 0 THEN add_to_carts / landing_views END AS cart_rate,
+       CASE WHEN add_to_carts > 0 THEN checkouts / add_to_carts END AS checkout_rate,
+       CASE WHEN checkouts > 0 THEN purchases / checkouts END AS purchase_rate
+FROM f
+"""
+
+LATE_EVENTS_SQL = f"""
+WITH {EVENTS_CTE},
+l AS (SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_day,
+             epoch(ingested_at) - epoch(event_time) AS lag, spend_micros FROM ev)
+SELECT ingest_day, count(*) AS events, count(*) FILTER (WHERE lag > 86400) AS late,
+       CAST(floor(max(lag)) AS BIGINT) AS max_lag_seconds,
+       CAST(sum(spend_micros) FILTER (WHERE lag > 86400) / 1e6 AS DECIMAL(18,6)) AS late_spend
+FROM l GROUP BY ingest_day
+"""
+
+LAST_TOUCH_SQL = f"""
+WITH {EVENTS_CTE},
+p AS (SELECT delivery_id, person_id, event_time, value_micros FROM ev
+      WHERE event_type = 'action' AND action_type = 'omni_purchase' AND person_id IS NOT NULL),
+c AS (SELECT delivery_id, person_id, event_time, ad_id FROM ev WHERE event_type = 'click' AND person_id IS NOT NULL),
+m AS (SELECT p.delivery_id, arg_max(c.delivery_id, (c.event_time, c.delivery_id)) AS click_delivery_id,
+             arg_max(c.ad_id, (c.event_time, c.delivery_id)) AS click_ad_id
+      FROM p JOIN c ON c.person_id = p.person_id AND c.event_time <= p.event_time
+                   AND epoch(p.event_time) - epoch(c.event_time) <= 168 * 3600
+      GROUP BY p.delivery_id)
+SELECT p.delivery_id, p.person_id, p.event_time AS purchase_time,
+       CAST(p.value_micros / 1e6 AS DECIMAL(18,6)) AS value, m.click_delivery_id, m.click_ad_id
+FROM p LEFT JOIN m USING (delivery_id)
+"""
+
+AUDIENCE_OVERLAP_SQL = f"""
+WITH {EVENTS_CTE},
+r AS (SELECT DISTINCT account_id, campaign_id, person_id FROM ev
+      WHERE event_type = 'impression' AND person_id IS NOT NULL),
+reach AS (SELECT account_id, campaign_id, count(*) AS reach FROM r GROUP BY ALL),
+s AS (SELECT a.account_id, a.campaign_id AS campaign_a, b.campaign_id AS campaign_b, count(*) AS shared
+      FROM r a JOIN r b ON a.account_id = b.account_id AND a.person_id = b.person_id
+                        AND a.campaign_id < b.campaign_id
+      GROUP BY ALL)
+SELECT s.account_id, campaign_a, campaign_b, shared, shared / (ra.reach + rb.reach - shared) AS jaccard
+FROM s JOIN reach ra ON ra.account_id = s.account_id AND ra.campaign_id = campaign_a
+       JOIN reach rb ON rb.account_id = s.account_id AND rb.campaign_id = campaign_b
+"""

@@ -139,3 +139,16 @@ def hierarchy_integrity(spark: SparkSession, landing: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+# --- reference SQL (DuckDB) restating what the jobs above return -----------------------
+UNION_ENTITY_SNAPSHOTS_SQL = """
+SELECT 'campaign' AS entity_type, id, account_id, NULL AS campaign_id, NULL AS adset_id, name, status,
+       configured_status, effective_status, created_time, updated_time, extracted_at FROM ad_campaigns
+UNION ALL
+SELECT 'adset', id, account_id, campaign_id, NULL, name, status, NULL, NULL, created_time, updated_time,
+       extracted_at FROM ad_sets
+UNION ALL
+SELECT 'ad', id, account_id, campaign_id, adset_id, name, status, configured_status, effective_status,
+       created_time, updated_time, extracted_at FROM ads
+"""

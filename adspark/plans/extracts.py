@@ -187,3 +187,101 @@ def retry_plan(spark: SparkSession, landing: str) -> DataFrame:
     plan = retry_candidates(spark, landing)
     write_table(plan.where("rerun"), f"{warehouse_for(spark, landing)}/rerun_requests")
     return plan
+
+
+# --- reference SQL (DuckDB) restating what the jobs above return -----------------------
+_TRIMMED = "regexp_replace(account_id, '^[\\t\\n\\r \\x{85}\\x{A0}\\x{3000}]+|[\\t\\n\\r \\x{85}\\x{A0}\\x{3000}]+$', '', 'g')"
+
+VALIDATE_REQUESTS_SQL = f"""
+WITH n AS (
+  SELECT *, {_TRIMMED} AS t,
+         report_name IN ('ad_insights_report', 'ad_performance_report') AS ins FROM extract_requests),
+m AS (
+  SELECT *, CASE WHEN report_name = 'ad_accounts_report' THEN NULL
+                 WHEN regexp_full_match(t, 'act_[0-9]{{8,16}}') THEN t
+                 WHEN regexp_full_match(t, '[0-9]{{8,}}') THEN 'act_' || t END AS norm FROM n),
+r AS (
+  SELECT *, CASE WHEN report_name <> 'ad_accounts_report' AND norm IS NULL THEN 'bad_account_id'
+                 WHEN ins AND until < since THEN 'reversed_range'
+                 WHEN ins AND ((since IS NULL) <> (until IS NULL)) THEN 'missing_date' END AS reason FROM m)
+SELECT request_id, report_name, account_id AS account_raw, norm AS account_id, since, until,
+       reason IS NULL AS valid, reason AS reject_reason FROM r
+"""
+
+SPLIT_MONTHS_SQL = f"""
+WITH v AS ({VALIDATE_REQUESTS_SQL}),
+r AS (SELECT request_id, since, until FROM v WHERE valid AND since IS NOT NULL AND until IS NOT NULL
+        AND report_name IN ('ad_insights_report', 'ad_performance_report')),
+m AS (SELECT request_id, since, until,
+             unnest(generate_series(date_trunc('month', since), until, INTERVAL 1 MONTH)) AS m FROM r)
+SELECT request_id, CAST(greatest(m, since) AS DATE) AS window_start,
+       CAST(least(last_day(m), until) AS DATE) AS window_end FROM m
+"""
+
+SPLIT_WEEKS_SQL = f"""
+WITH v AS ({VALIDATE_REQUESTS_SQL}),
+r AS (SELECT request_id, since, until FROM v WHERE valid AND since IS NOT NULL AND until IS NOT NULL
+        AND report_name IN ('ad_insights_report', 'ad_performance_report')),
+w AS (SELECT request_id, since, until,
+             unnest(generate_series(since - CAST(dayofweek(since) AS INTEGER), until, INTERVAL 7 DAY)) AS w FROM r)
+SELECT request_id, CAST(greatest(w, since) AS DATE) AS window_start,
+       CAST(least(w + INTERVAL 6 DAY, until) AS DATE) AS window_end FROM w
+"""
+
+_FAILURE_CLASSES = """
+f AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                 THEN TRY_CAST(json_extract(body, '$.error.code') AS INTEGER) END AS error_code,
+            CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                 THEN TRY_CAST(json_extract(body, '$.error.is_transient') AS BOOLEAN) END AS is_transient
+  FROM api_failures),
+c AS (
+  SELECT *, CASE
+    WHEN status_code = 401 OR error_code IN (10, 102, 190, 200, 2500) THEN 'auth'
+    WHEN status_code = 429 OR error_code IN (4, 17, 32, 613, 80000, 80001, 80002, 80003, 80004, 80005, 80006,
+                                              80008, 80009, 80014) THEN 'rate_limit'
+    WHEN coalesce(is_transient, false) OR status_code IN (500, 502, 503, 504) OR error_code IN (1, 2) THEN 'transient'
+    WHEN status_code IS NULL AND regexp_matches(lower(transport_error),
+      'internal error|rate exceeded|quota exceeded|timeout|temporary failure|service unavailable|connection aborted|connection reset|connection refused|connection error|temporarily unavailable|too many requests')
+      THEN 'transient'
+    ELSE 'fatal' END AS class
+  FROM f)"""
+
+CLASSIFY_FAILURES_SQL = f"""
+WITH {_FAILURE_CLASSES}
+SELECT failure_id, request_id, error_code, class, class IN ('rate_limit', 'transient') AS retryable,
+       CASE WHEN class IN ('rate_limit', 'transient') THEN
+         CASE WHEN TRY_CAST(trim(retry_after) AS DOUBLE) > 0 THEN TRY_CAST(trim(retry_after) AS DOUBLE)
+              WHEN class = 'rate_limit' THEN 60.0
+              ELSE least(pow(2, attempt), 30) END END AS wait_seconds
+FROM c
+"""
+
+FAILURES_BY_CLASS_DAILY_SQL = f"""
+WITH {_FAILURE_CLASSES}
+SELECT CAST(timezone('UTC', failed_at) AS DATE) AS day, report_name, class, count(*) AS failures,
+       count(DISTINCT request_id) AS requests,
+       count(*) FILTER (WHERE class IN ('rate_limit', 'transient')) AS retryable
+FROM c GROUP BY ALL
+"""
+
+PAGE_COMPLETENESS_SQL = """
+WITH req AS (SELECT request_id FROM extract_requests
+             WHERE report_name IN ('ad_insights_report', 'ad_performance_report')),
+p AS (SELECT request_id, page_id, page_no, fetched_at, len(data) AS n, paging."next" AS nxt,
+             summary.total_count AS total FROM insight_pages),
+latest AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY request_id, page_no
+                                                       ORDER BY fetched_at DESC, page_id DESC) = 1),
+s AS (SELECT request_id, count(*) AS pages_landed, count(DISTINCT page_no) AS distinct_pages,
+             max(page_no) AS max_page, bool_or(nxt IS NULL) AS has_last,
+             arg_max(total, (fetched_at, page_id)) FILTER (WHERE total IS NOT NULL) AS total_count
+      FROM p GROUP BY request_id),
+r AS (SELECT request_id, sum(n) AS records FROM latest GROUP BY request_id),
+o AS (SELECT req.request_id, CAST(coalesce(pages_landed, 0) AS INTEGER) AS pages_landed,
+             CAST(coalesce(distinct_pages, 0) AS INTEGER) AS distinct_pages,
+             CAST(coalesce(max_page, 0) AS INTEGER) AS max_page, coalesce(has_last, false) AS has_last,
+             CAST(coalesce(records, 0) AS BIGINT) AS records, total_count
+      FROM req LEFT JOIN s USING (request_id) LEFT JOIN r USING (request_id))
+SELECT *, has_last AND distinct_pages = max_page AND (total_count IS NULL OR records = total_count) AS complete
+FROM o
+"""

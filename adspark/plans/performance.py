@@ -16,6 +16,7 @@ from ..functions.metrics import DECIMAL, dsum, month_start, ratio, week_start
 from ..operators.ranking import global_row_number
 from ..specs import DEFAULT_ACTION_TYPES, INSIGHTS_SPEC
 from . import reports
+from .reference_sql import INSIGHT_FACTS_CTE
 
 
 def account_daily_kpis(spark: SparkSession, landing: str) -> DataFrame:
@@ -236,3 +237,42 @@ def spend_forecast(spark: SparkSession, landing: str, horizon: int = 14, history
         F.greatest(pred, F.lit(0.0)).cast(DECIMAL).alias("forecast_spend"),
         F.col("days_used").cast("int").alias("history_days"),
     )
+
+
+# --- reference SQL (DuckDB) restating what the jobs above return -----------------------
+
+ACCOUNT_DAILY_KPIS_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+a AS (SELECT account_id, date_start, CAST(sum(spend) AS DECIMAL(18,6)) AS spend,
+             CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,
+             CAST(sum(omni_purchase) AS DECIMAL(18,6)) AS purchases,
+             CAST(sum(value_omni_purchase) AS DECIMAL(18,6)) AS revenue
+      FROM facts GROUP BY ALL)
+SELECT *, CASE WHEN impressions <> 0 THEN clicks / impressions END AS ctr,
+       CASE WHEN clicks <> 0 THEN CAST(spend AS DOUBLE) / clicks END AS cpc,
+       CASE WHEN impressions <> 0 THEN 1000 * CAST(spend AS DOUBLE) / impressions END AS cpm,
+       CASE WHEN spend <> 0 THEN CAST(revenue AS DOUBLE) / CAST(spend AS DOUBLE) END AS roas
+FROM a
+"""
+
+DERIVE_ROAS_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+a AS (SELECT campaign_id, CAST(date_trunc('month', date_start) AS DATE) AS month,
+             CAST(sum(spend) AS DECIMAL(18,6)) AS spend, CAST(sum(value_omni_purchase) AS DECIMAL(18,6)) AS revenue,
+             count(roas_omni_purchase) AS reported_rows
+      FROM facts GROUP BY ALL)
+SELECT campaign_id, month, spend, revenue,
+       CASE WHEN spend <> 0 THEN CAST(revenue AS DOUBLE) / CAST(spend AS DOUBLE) END AS roas, reported_rows
+FROM a
+"""
+
+WEEKLY_ACCOUNT_PERFORMANCE_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+a AS (SELECT account_id, CAST(date_start - CAST(dayofweek(date_start) AS INTEGER) AS DATE) AS week_start,
+             CAST(count(DISTINCT date_start) AS INTEGER) AS days,
+             CAST(sum(spend) AS DECIMAL(18,6)) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions,
+             CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(omni_purchase) AS DECIMAL(18,6)) AS purchases,
+             CAST(sum(value_omni_purchase) AS DECIMAL(18,6)) AS revenue
+      FROM facts GROUP BY ALL)
+SELECT *, CASE WHEN spend <> 0 THEN CAST(revenue AS DOUBLE) / CAST(spend AS DOUBLE) END AS roas FROM a
+"""

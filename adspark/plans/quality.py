@@ -158,3 +158,14 @@ def ad_name_drift(spark: SparkSession, landing: str) -> DataFrame:
         F.min_by(F.struct("ad_name"), order).alias("first"), F.max_by(F.struct("ad_name"), order).alias("last"))
     return agg.where(F.col("names") >= 2).select(
         "ad_id", "names", F.col("first.ad_name").alias("first_name"), F.col("last.ad_name").alias("last_name"))
+
+
+# --- reference SQL (DuckDB) restating what the jobs above return -----------------------
+DISTINCT_RECORD_KEYS_SQL = """
+WITH recs AS (SELECT row_number() OVER () AS rid, record FROM (SELECT unnest(data) AS record FROM insight_pages)),
+k AS (SELECT DISTINCT rid, key FROM (
+        SELECT rid, unnest(json_keys(record)) AS key FROM recs
+        WHERE json_valid(record) AND json_type(record) = 'OBJECT')),
+c AS (SELECT key, count(*) AS records FROM k GROUP BY key)
+SELECT key, CAST(row_number() OVER (ORDER BY key) AS INTEGER) AS ordinal, records FROM c
+"""
