@@ -57,26 +57,40 @@ def _insight_ranges(spark: SparkSession, landing: str) -> DataFrame:
         & F.col("since").isNotNull() & F.col("until").isNotNull())
 
 
-def split_months(spark: SparkSession, landing: str) -> DataFrame:
-    """Each valid insights range split into calendar months, clipped to the range."""
-    r = _insight_ranges(spark, landing)
-    m = r.select("request_id", "since", "until",
+def month_windows(ranges: DataFrame, key: str = "request_id") -> DataFrame:
+    """Split each inclusive ``since``..``until`` range into calendar months clipped to it.
+
+    Reversed ranges give no rows (the month sequence would otherwise run
+    backwards inside one month).
+    """
+    r = ranges.where(F.col("since") <= F.col("until"))
+    m = r.select(key, "since", "until",
                  F.explode(F.sequence(F.trunc("since", "month"), F.col("until"), F.expr("interval 1 month")))
                  .alias("m"))
-    return m.select("request_id", F.greatest("m", "since").alias("window_start"),
+    return m.select(key, F.greatest("m", "since").alias("window_start"),
                     F.least(F.last_day("m"), F.col("until")).alias("window_end"))
 
 
-def split_weeks(spark: SparkSession, landing: str) -> DataFrame:
-    """Each valid insights range split into Sunday-to-Saturday weeks, clipped to the range."""
-    r = _insight_ranges(spark, landing)
-    w = r.select("request_id", "since", "until",
+def week_windows(ranges: DataFrame, key: str = "request_id") -> DataFrame:
+    """Split each inclusive ``since``..``until`` range into Sunday-to-Saturday weeks clipped to it."""
+    r = ranges.where(F.col("since") <= F.col("until"))
+    w = r.select(key, "since", "until",
                  F.explode(F.sequence(week_start(F.col("since")), F.col("until"), F.expr("interval 7 days")))
                  .alias("w"))
-    return w.select("request_id", F.greatest("w", "since").alias("window_start"),
+    return w.select(key, F.greatest("w", "since").alias("window_start"),
                     F.least(F.date_add("w", 6), F.col("until")).alias("window_end"))
 
 
+def split_months(spark: SparkSession, landing: str) -> DataFrame:
+    """Each valid insights range split into calendar months, clipped to the range."""
+    return month_windows(_insight_ranges(spark, landing))
+
+
+def split_weeks(spark: SparkSession, landing: str) -> DataFrame:
+    """Each valid insights range split into Sunday-to-Saturday weeks, clipped to the range."""
+    return week_windows(_insight_ranges(spark, landing))
+
+
 def page_completeness(spark: SparkSession, landing: str) -> DataFrame:
     """Per insights request: did every page land, and does the record count match the API's total?"""
     ensure_session(spark)
