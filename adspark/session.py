@@ -60,6 +60,17 @@ def read_landing(spark: SparkSession, landing: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{landing.rstrip('/')}/{name}.parquet")
 
 
+def rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Group rows by the write partition columns before a partitioned write.
+
+    The REBALANCE hint lets adaptive execution size the output: small
+    partitions are merged (few, larger files) and a skewed one, such as a
+    day or account holding a large share of the rows, is split across
+    several tasks instead of landing in one.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
@@ -68,6 +79,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     the stored table instead of recomputing the plan.
     """
     spark = df.sparkSession
+    if partition_by:
+        df = rebalanced(df, partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
