@@ -8,3 +8,12 @@ work itself is plain DataFrame / SQL so Catalyst plans it.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run in Python workers (pandas UDFs, the
+# API reader, the streaming state function) are shipped by value, so
+# executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

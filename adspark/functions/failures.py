@@ -68,3 +68,33 @@ def wait_seconds(cls: Column, attempt: Column, retry_after: Column) -> Column:
     hint = F.trim(retry_after).try_cast("double")
     chosen = F.when(hint > 0, hint).otherwise(base)
     return F.when(is_retryable(cls), chosen)
+
+
+def classify_py(status: int | None, code: int | None, is_transient: bool | None,
+                transport_error: str | None) -> str:
+    """The same classification for one failed call inside a task (the API reader)."""
+    text = (transport_error or "").lower()
+    if status == 401 or code in AUTH_CODES:
+        return "auth"
+    if status == 429 or code in RATE_LIMIT_CODES:
+        return "rate_limit"
+    if is_transient or status in TRANSIENT_STATUSES or code in TRANSIENT_CODES:
+        return "transient"
+    if status is None and any(p in text for p in TRANSIENT_PHRASES):
+        return "transient"
+    return "fatal"
+
+
+def wait_py(cls: str, attempt: int, retry_after: str | None) -> float | None:
+    """Seconds before the next attempt, or None when the failure is not retryable."""
+    if cls not in ("rate_limit", "transient"):
+        return None
+    try:
+        hint = float((retry_after or "").strip())
+    except ValueError:
+        hint = 0.0
+    if hint > 0:
+        return hint
+    if cls == "rate_limit":
+        return float(RATE_LIMIT_WAIT_SECONDS)
+    return float(min(2 ** attempt, MAX_BACKOFF_SECONDS))

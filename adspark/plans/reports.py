@@ -252,3 +252,11 @@ def build_ad_insights(spark: SparkSession, landing: str) -> DataFrame:
     """Build the insights fact table and upsert it into ``ad_insights``, partitioned by date_start."""
     return _load(ad_insights(spark, landing), spark, landing, "ad_insights", list(INSIGHT_KEY),
                  partition_by=["date_start"], merge=True)
+
+
+def insights_with_dimensions(spark: SparkSession, landing: str) -> DataFrame:
+    """The insights fact table with the ad attributes of the dimensions table it lacks."""
+    from ..operators.scope import join_dimensions
+
+    dims = ad_dimensions(spark, landing).drop("date_start", "date_stop")
+    return join_dimensions(ad_insights(spark, landing), dims)

@@ -127,7 +127,7 @@ def spec_from_row(row) -> ReportSpec:
         sort=tuple(d.get("sort") or ()),
         date_column=d.get("date_column"),
         uses_time_range=d["report_name"] in INSIGHTS_REPORTS,
-        params={k: d.get(k) for k in ("level", "time_increment", "date_preset", "action_breakdowns")},
+        params={k: d.get(k) for k in ("endpoint", "level", "time_increment", "date_preset", "action_breakdowns")},
     )
 
 

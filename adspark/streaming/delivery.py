@@ -19,11 +19,9 @@ state store partitions that state by key across the cluster.
 from __future__ import annotations
 
 import hashlib
-import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -34,8 +32,6 @@ from ..session import warehouse_for, warehouse_root
 from ..sources.pages import ensure_session
 from ..sources.schemas import AD_DELIVERY_DDL
 
-# The stateful function is shipped to Python workers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def stream_checkpoint_root(spark: SparkSession) -> str:
