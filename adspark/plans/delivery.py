@@ -23,10 +23,17 @@ from . import reports
 from .reference_sql import EVENTS_CTE
 
 
-def events(spark: SparkSession, landing: str, columns: list[str] | None = None) -> DataFrame:
-    """Delivery events with repeated delivery_id collapsed, plus ``day`` (UTC date of event_time)."""
+def events(spark: SparkSession, landing: str, columns: list[str] | None = None, where=None) -> DataFrame:
+    """Delivery events with repeated delivery_id collapsed.
+
+    Copies of a delivery_id are identical, so a row filter (``where``) gives
+    the same result before or after collapsing them; applying it first lets
+    the scan skip data and keeps the de-duplication shuffle small.
+    """
     ensure_session(spark)
     df = src.ad_delivery(spark, landing)
+    if where is not None:
+        df = df.where(where)
     if columns is not None:
         df = df.select(*dict.fromkeys(["delivery_id", *columns]))
     return df.dropDuplicates(["delivery_id"])
@@ -72,7 +79,7 @@ def aggregate_delivery_actions(spark: SparkSession, landing: str) -> DataFrame:
     """Daily action counts and values per ad, placement, action type and video type."""
     ev = _with_day(events(spark, landing, [
         "event_time", "ad_id", "publisher_platform", "platform_position", "event_type", "action_type",
-        "action_video_type", "value_micros"])).where(F.col("event_type").isin("click", "action"))
+        "action_video_type", "value_micros"], where=F.col("event_type").isin("click", "action")))
     agg = ev.groupBy(*PLACEMENT_KEY, "action_type", "action_video_type").agg(
         F.count(F.lit(1)).alias("actions"), F.sum("value_micros").alias("value_micros"))
     return agg.select(*PLACEMENT_KEY, "action_type", "action_video_type", "actions",
@@ -80,8 +87,8 @@ def aggregate_delivery_actions(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _impressions_with_person(spark: SparkSession, landing: str, extra: list[str]) -> DataFrame:
-    ev = events(spark, landing, ["event_time", "event_type", "person_id", *extra])
-    return _with_day(ev.where((F.col("event_type") == "impression") & F.col("person_id").isNotNull()))
+    seen = (F.col("event_type") == "impression") & F.col("person_id").isNotNull()
+    return _with_day(events(spark, landing, ["event_time", "event_type", "person_id", *extra], where=seen))
 
 
 def approx_campaign_reach(spark: SparkSession, landing: str, rsd: float = 0.01) -> DataFrame:
@@ -94,8 +101,8 @@ def approx_campaign_reach(spark: SparkSession, landing: str, rsd: float = 0.01)
 
 def approx_spend_percentiles(spark: SparkSession, landing: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th/90th/99th percentiles of per-impression cost (spend_micros) per account."""
-    ev = events(spark, landing, ["account_id", "event_type", "spend_micros"]).where(
-        F.col("event_type") == "impression")
+    ev = events(spark, landing, ["account_id", "event_type", "spend_micros"],
+                where=F.col("event_type") == "impression")
     agg = ev.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("spend_micros", [0.5, 0.9, 0.99], accuracy).alias("p"))
@@ -170,8 +177,11 @@ def last_touch_attribution(spark: SparkSession, landing: str, lookback_hours: in
     one lookback wide; each click is also copied into the next bucket, so
     every purchase finds all clicks that can qualify inside its own bucket.
     """
-    ev = events(spark, landing, ["event_time", "event_type", "action_type", "person_id", "ad_id", "value_micros"])
-    ev = ev.where(F.col("person_id").isNotNull())
+    relevant = F.col("person_id").isNotNull() & (
+        (F.col("event_type") == "click")
+        | ((F.col("event_type") == "action") & (F.col("action_type") == "omni_purchase")))
+    ev = events(spark, landing, ["event_time", "event_type", "action_type", "person_id", "ad_id", "value_micros"],
+                where=relevant)
     width = lookback_hours * 3600
     bucket = F.floor(F.unix_seconds("event_time") / width).cast("bigint")
     purchases = ev.where((F.col("event_type") == "action") & (F.col("action_type") == "omni_purchase")).select(
