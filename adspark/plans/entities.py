@@ -11,6 +11,7 @@ from ..session import warehouse_for, write_table
 from ..sources import landing as src
 from ..sources.pages import ensure_session
 from . import reports
+from .reference_sql import duck_clean
 
 ENTITY_TABLES = (("campaign", "ad_campaigns"), ("adset", "ad_sets"), ("ad", "ads"))
 _EDGE_SPACE = "(?U)\\A\\s+|\\s+\\z"
@@ -152,3 +153,72 @@ UNION ALL
 SELECT 'ad', id, account_id, campaign_id, adset_id, name, status, configured_status, effective_status,
        created_time, updated_time, extracted_at FROM ads
 """
+
+
+def _latest(table: str, cols: str) -> str:
+    return (f"(SELECT {cols} FROM {table} "
+            f"QUALIFY row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC) = 1)")
+
+
+_TS = "try_strptime({c}, '%Y-%m-%dT%H:%M:%S%z')"
+
+CAMPAIGNS_REPORT_SQL = f"""
+SELECT {duck_clean('account_id')} AS account_id, {duck_clean('account_name')} AS account_name,
+       {duck_clean('id')} AS id, {duck_clean('name')} AS name, {duck_clean('buying_type')} AS buying_type,
+       {duck_clean('objective')} AS objective, {duck_clean('configured_status')} AS configured_status,
+       {duck_clean('effective_status')} AS effective_status, {duck_clean('status')} AS status,
+       {duck_clean('bid_strategy')} AS bid_strategy, TRY_CAST(daily_budget AS BIGINT) AS daily_budget,
+       TRY_CAST(budget_remaining AS BIGINT) AS budget_remaining,
+       TRY_CAST(lifetime_budget AS BIGINT) AS lifetime_budget, CAST(NULL AS BIGINT) AS spend_cap,
+       {_TS.format(c='start_time')} AS start_time, {_TS.format(c='stop_time')} AS stop_time,
+       {_TS.format(c='created_time')} AS created_time, {_TS.format(c='updated_time')} AS updated_time,
+       {duck_clean('boosted_object_id')} AS boosted_object_id
+FROM {_latest('ad_campaigns', '*')}
+"""
+
+ACCOUNT_STATUS_SUMMARY_SQL = f"""
+WITH e AS (
+  SELECT {duck_clean('account_id')} AS account_id, 'campaign' AS entity_type,
+         {duck_clean('effective_status')} AS status, id FROM {_latest('ad_campaigns', '*')}
+  UNION ALL
+  SELECT {duck_clean('account_id')}, 'adset', {duck_clean('status')}, id FROM {_latest('ad_sets', '*')}
+  UNION ALL
+  SELECT {duck_clean('account_id')}, 'ad', {duck_clean('effective_status')}, id FROM {_latest('ads', '*')})
+SELECT account_id, entity_type, status, count(DISTINCT id) AS entities FROM e GROUP BY ALL
+"""
+
+ENTITY_STATUS_HISTORY_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT 'campaign' AS entity_type, id, extracted_at, {duck_clean('status')} AS status FROM ad_campaigns
+  UNION ALL SELECT DISTINCT 'adset', id, extracted_at, {duck_clean('status')} FROM ad_sets
+  UNION ALL SELECT DISTINCT 'ad', id, extracted_at, {duck_clean('status')} FROM ads),
+c AS (SELECT *, CASE WHEN row_number() OVER w = 1 OR lag(status) OVER w IS DISTINCT FROM status THEN 1 ELSE 0 END
+                AS chg FROM s WINDOW w AS (PARTITION BY entity_type, id ORDER BY extracted_at)),
+r AS (SELECT *, sum(chg) OVER (PARTITION BY entity_type, id ORDER BY extracted_at) AS run FROM c),
+g AS (SELECT entity_type, id, run, min(extracted_at) AS valid_from, first(status) AS status,
+             CAST(count(*) AS INTEGER) AS snapshots FROM r GROUP BY ALL)
+SELECT entity_type, id, valid_from,
+       lead(valid_from) OVER (PARTITION BY entity_type, id ORDER BY valid_from) AS valid_to, status, snapshots,
+       lead(valid_from) OVER (PARTITION BY entity_type, id ORDER BY valid_from) IS NULL AS is_current
+FROM g
+"""
+
+RECOMMENDATION_DIGEST_SQL = f"""
+WITH e AS (
+  SELECT 'adset' AS entity_type, id, recommendations FROM {_latest('ad_sets', '*')}
+  UNION ALL SELECT 'ad', id, recommendations FROM {_latest('ads', '*')}),
+items AS (SELECT entity_type, id, unnest(CAST(recommendations AS JSON[])) AS r FROM e
+          WHERE json_valid(recommendations) AND json_type(recommendations) = 'ARRAY')
+SELECT entity_type, TRY_CAST(r ->> '$.code' AS BIGINT) AS code, r ->> '$.importance' AS importance,
+       count(*) AS recommendations, count(DISTINCT id) AS entities
+FROM items WHERE json_type(r) = 'OBJECT' GROUP BY ALL
+"""
+
+CLEAN_ENTITY_NAMES_SQL = f"""
+WITH e AS (
+  SELECT 'campaign' AS entity_type, id, name FROM {_latest('ad_campaigns', '*')}
+  UNION ALL SELECT 'adset', id, name FROM {_latest('ad_sets', '*')}
+  UNION ALL SELECT 'ad', id, name FROM {_latest('ads', '*')})
+SELECT entity_type, id, name, {duck_clean('name')} AS clean, {duck_clean('name')} IS DISTINCT FROM name AS changed
+FROM e
+"""

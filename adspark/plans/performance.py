@@ -16,7 +16,7 @@ from ..functions.metrics import DECIMAL, dsum, month_start, ratio, week_start
 from ..operators.ranking import global_row_number
 from ..specs import DEFAULT_ACTION_TYPES, INSIGHTS_SPEC
 from . import reports
-from .reference_sql import INSIGHT_FACTS_CTE
+from .reference_sql import ALLOWED_ACTION_TYPES, INSIGHT_FACTS_CTE, duck_clean
 
 
 def account_daily_kpis(spark: SparkSession, landing: str) -> DataFrame:
@@ -276,3 +276,97 @@ a AS (SELECT account_id, CAST(date_start - CAST(dayofweek(date_start) AS INTEGER
       FROM facts GROUP BY ALL)
 SELECT *, CASE WHEN spend <> 0 THEN CAST(revenue AS DOUBLE) / CAST(spend AS DOUBLE) END AS roas FROM a
 """
+
+MONTHLY_CAMPAIGN_PERFORMANCE_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+m AS (SELECT *, CAST(date_trunc('month', date_start) AS DATE) AS month FROM facts),
+o AS (SELECT campaign_id, month, objective, count(*) AS n FROM m WHERE objective IS NOT NULL GROUP BY ALL),
+top AS (SELECT campaign_id, month, arg_min(objective, (-n, objective)) AS objective FROM o GROUP BY ALL),
+a AS (SELECT campaign_id, month, CAST(count(DISTINCT ad_id) AS INTEGER) AS ads,
+             CAST(count(DISTINCT (publisher_platform, platform_position)) AS INTEGER) AS placements,
+             CAST(sum(spend) AS DECIMAL(18,6)) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions,
+             CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(link_click) AS DECIMAL(18,6)) AS link_clicks,
+             CAST(sum(omni_purchase) AS DECIMAL(18,6)) AS purchases
+      FROM m GROUP BY ALL)
+SELECT a.campaign_id, a.month, top.objective, ads, placements, spend, impressions, clicks, link_clicks, purchases
+FROM a LEFT JOIN top ON a.campaign_id IS NOT DISTINCT FROM top.campaign_id AND a.month = top.month
+"""
+
+PLACEMENT_MIX_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+a AS (SELECT account_id, CAST(date_trunc('month', date_start) AS DATE) AS month, publisher_platform,
+             platform_position, CAST(sum(spend) AS DECIMAL(18,6)) AS spend,
+             CAST(sum(impressions) AS BIGINT) AS impressions FROM facts GROUP BY ALL)
+SELECT *,
+  CASE WHEN sum(spend) OVER w <> 0 THEN CAST(spend AS DOUBLE) / CAST(sum(spend) OVER w AS DOUBLE) END AS spend_share,
+  CASE WHEN sum(impressions) OVER w <> 0 THEN impressions / sum(impressions) OVER w END AS impression_share
+FROM a WINDOW w AS (PARTITION BY account_id, month)
+"""
+
+TOP_ADS_BY_ROAS_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+a AS (SELECT account_id, ad_id, CAST(sum(spend) AS DECIMAL(18,6)) AS spend,
+             CAST(sum(value_omni_purchase) AS DECIMAL(18,6)) AS revenue FROM facts GROUP BY ALL),
+e AS (SELECT *, CAST(revenue AS DOUBLE) / CAST(spend AS DOUBLE) AS roas FROM a
+      WHERE spend > 0 AND revenue IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY roas DESC, spend DESC, ad_id) AS rank FROM e)
+SELECT account_id, CAST(rank AS INTEGER) AS rank, ad_id, spend, revenue, roas FROM r WHERE rank <= 10
+"""
+
+TRAILING_7D_SPEND_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+d AS (SELECT ad_id, date_start, CAST(sum(spend) AS DECIMAL(18,6)) AS day_spend FROM facts GROUP BY ALL)
+SELECT a.ad_id, a.date_start, a.day_spend, CAST(sum(b.day_spend) AS DECIMAL(18,6)) AS spend_7d,
+       CAST(count(*) AS INTEGER) AS active_days_7d
+FROM d a JOIN d b ON a.ad_id IS NOT DISTINCT FROM b.ad_id
+              AND b.date_start BETWEEN a.date_start - INTERVAL 6 DAY AND a.date_start
+GROUP BY a.ad_id, a.date_start, a.day_spend
+"""
+
+BUDGET_PACING_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+camp AS (SELECT id, daily_budget FROM (
+           SELECT id, TRY_CAST({{clean_budget}} AS BIGINT) AS daily_budget,
+                  row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC) AS rn FROM ad_campaigns)
+         WHERE rn = 1 AND daily_budget IS NOT NULL),
+s AS (SELECT campaign_id, date_start, CAST(sum(spend) AS DECIMAL(18,6)) AS spend FROM facts GROUP BY ALL)
+SELECT s.campaign_id, date_start, spend, CAST(daily_budget / 100 AS DECIMAL(18,6)) AS budget,
+       CASE WHEN daily_budget <> 0 THEN CAST(spend AS DOUBLE) / (daily_budget / 100.0) END AS pace,
+       CASE WHEN daily_budget <> 0 THEN CAST(spend AS DOUBLE) / (daily_budget / 100.0) > 1 END AS over
+FROM s JOIN camp ON s.campaign_id = camp.id
+""".replace("{clean_budget}", duck_clean("daily_budget"))
+
+COST_PER_ACTION_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+l AS (UNPIVOT (SELECT campaign_id, spend, {", ".join(f'"{t}"' for t in ALLOWED_ACTION_TYPES)} FROM facts)
+      ON {", ".join(f'"{t}"' for t in ALLOWED_ACTION_TYPES)} INTO NAME action_type VALUE n)
+SELECT campaign_id, action_type, CAST(sum(n) AS DECIMAL(18,6)) AS actions, CAST(sum(spend) AS DECIMAL(18,6)) AS spend,
+       CASE WHEN sum(n) <> 0 THEN CAST(sum(spend) AS DOUBLE) / CAST(sum(n) AS DOUBLE) END AS cost
+FROM l WHERE n IS NOT NULL GROUP BY ALL
+"""
+
+VIDEO_COMPLETION_RATES_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+a AS (SELECT ad_id, CAST(sum(video_play) AS BIGINT) AS plays, CAST(sum(video_p25_watched) AS BIGINT) AS p25,
+             CAST(sum(video_p50_watched) AS BIGINT) AS p50, CAST(sum(video_p75_watched) AS BIGINT) AS p75,
+             CAST(sum(video_p100_watched) AS BIGINT) AS p100 FROM facts GROUP BY ad_id)
+SELECT *, CASE WHEN plays <> 0 THEN p25 / plays END AS rate_p25, CASE WHEN plays <> 0 THEN p50 / plays END AS rate_p50,
+       CASE WHEN plays <> 0 THEN p75 / plays END AS rate_p75, CASE WHEN plays <> 0 THEN p100 / plays END AS rate_p100
+FROM a WHERE plays IS NOT NULL
+"""
+
+PIXEL_COVERAGE_GAP_SQL = f"""
+WITH {INSIGHT_FACTS_CTE}
+SELECT account_id, date_start, CAST(sum(omni_purchase) AS DECIMAL(18,6)) AS omni,
+       CAST(sum(pixel_purchase) AS DECIMAL(18,6)) AS pixel,
+       CAST(sum(omni_purchase) - sum(pixel_purchase) AS DECIMAL(18,6)) AS gap
+FROM facts GROUP BY ALL HAVING count(omni_purchase) > 0
+"""
+
+SORT_REPORT_SQL = f"""
+WITH {INSIGHT_FACTS_CTE}
+SELECT account_id, ad_id, date_start, publisher_platform, platform_position,
+       row_number() OVER (ORDER BY date_start NULLS FIRST, ad_id NULLS FIRST, account_id NULLS FIRST,
+                          publisher_platform NULLS FIRST, platform_position NULLS FIRST) AS row_no
+FROM facts
+"""

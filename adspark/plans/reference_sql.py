@@ -24,6 +24,24 @@ def duck_last_action(record: str, family: str, action_type: str) -> str:
     return f"TRY_CAST(({hit}) ->> '$.value' AS DECIMAL(18,6))"
 
 
+def duck_first_video(record: str, field: str) -> str:
+    """Value of the first entry of a video list, as a count."""
+    first = f"CASE WHEN json_type({record}, '$.{field}') = 'ARRAY' THEN json_extract({record}, '$.{field}[0]') END"
+    return f"TRY_CAST(TRY_CAST(({first}) ->> '$.value' AS DECIMAL(38,6)) AS BIGINT)"
+
+
+# Action types kept by the insights report (the default allow-list).
+_ALLOWED = ("omni_purchase", "omni_add_to_cart", "omni_initiated_checkout", "omni_view_content", "omni_search",
+            "omni_add_to_wishlist", "add_payment_info", "link_click", "landing_page_view", "page_engagement",
+            "post_engagement", "post_reaction", "post", "comment", "like", "post_interaction_gross",
+            "post_interaction_net", "video_view")
+_ACTION_COLUMNS = ",\n         ".join(f"{duck_last_action('record', 'actions', t)} AS \"{t}\"" for t in _ALLOWED)
+_VIDEO_COLUMNS = ",\n         ".join(
+    f"{duck_first_video('record', f + '_actions')} AS {f}"
+    for f in ("video_play", "video_p25_watched", "video_p50_watched", "video_p75_watched", "video_p100_watched"))
+ALLOWED_ACTION_TYPES = _ALLOWED
+
+
 def _key(name: str) -> str:
     return duck_clean(f"(record ->> '$.{name}')")
 
@@ -54,13 +72,15 @@ keyed AS (
 ),
 facts AS (
   SELECT account_id, ad_id, date_start, publisher_platform, platform_position, campaign_id, adset_id,
+         {duck_clean("(record ->> '$.objective')")} AS objective,
          TRY_CAST(record ->> '$.spend' AS DECIMAL(18,6)) AS spend,
          TRY_CAST(record ->> '$.impressions' AS BIGINT) AS impressions,
          TRY_CAST(record ->> '$.clicks' AS BIGINT) AS clicks,
-         {duck_last_action('record', 'actions', 'omni_purchase')} AS omni_purchase,
-         {duck_last_action('record', 'actions', 'link_click')} AS link_click,
+         {_ACTION_COLUMNS},
+         {duck_last_action('record', 'actions', 'offsite_conversion.fb_pixel_purchase')} AS pixel_purchase,
          {duck_last_action('record', 'action_values', 'omni_purchase')} AS value_omni_purchase,
-         {duck_last_action('record', 'purchase_roas', 'omni_purchase')} AS roas_omni_purchase
+         {duck_last_action('record', 'purchase_roas', 'omni_purchase')} AS roas_omni_purchase,
+         {_VIDEO_COLUMNS}
   FROM keyed
   QUALIFY row_number() OVER (
     PARTITION BY account_id, ad_id, date_start, publisher_platform, platform_position

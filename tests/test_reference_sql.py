@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adspark.plans import delivery, entities, extracts, performance, quality
+from adspark.plans import delivery, entities, extracts, performance, quality, reports
 
 from .compare import assert_same, duck
 
@@ -28,6 +28,21 @@ CASES = {
     "derive_roas": (performance.derive_roas, performance.DERIVE_ROAS_SQL),
     "weekly_account_performance": (performance.weekly_account_performance,
                                    performance.WEEKLY_ACCOUNT_PERFORMANCE_SQL),
+    "monthly_campaign_performance": (performance.monthly_campaign_performance,
+                                     performance.MONTHLY_CAMPAIGN_PERFORMANCE_SQL),
+    "placement_mix": (performance.placement_mix, performance.PLACEMENT_MIX_SQL),
+    "top_ads_by_roas": (performance.top_ads_by_roas, performance.TOP_ADS_BY_ROAS_SQL),
+    "trailing_7d_spend": (performance.trailing_7d_spend, performance.TRAILING_7D_SPEND_SQL),
+    "budget_pacing": (performance.budget_pacing, performance.BUDGET_PACING_SQL),
+    "cost_per_action": (performance.cost_per_action, performance.COST_PER_ACTION_SQL),
+    "video_completion_rates": (performance.video_completion_rates, performance.VIDEO_COMPLETION_RATES_SQL),
+    "pixel_coverage_gap": (performance.pixel_coverage_gap, performance.PIXEL_COVERAGE_GAP_SQL),
+    "sort_report": (performance.sort_report, performance.SORT_REPORT_SQL),
+    "build_campaigns_report": (reports.campaigns_report, entities.CAMPAIGNS_REPORT_SQL),
+    "account_status_summary": (entities.account_status_summary, entities.ACCOUNT_STATUS_SUMMARY_SQL),
+    "entity_status_history": (entities.status_history, entities.ENTITY_STATUS_HISTORY_SQL),
+    "recommendation_digest": (entities.recommendation_digest, entities.RECOMMENDATION_DIGEST_SQL),
+    "clean_entity_names": (entities.clean_entity_names, entities.CLEAN_ENTITY_NAMES_SQL),
     "union_entity_snapshots": (entities.union_entity_snapshots, entities.UNION_ENTITY_SNAPSHOTS_SQL),
     "distinct_record_keys": (quality.distinct_record_keys, quality.DISTINCT_RECORD_KEYS_SQL),
 }
