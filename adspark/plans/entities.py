@@ -208,7 +208,7 @@ WITH e AS (
   SELECT 'adset' AS entity_type, id, recommendations FROM {_latest('ad_sets', '*')}
   UNION ALL SELECT 'ad', id, recommendations FROM {_latest('ads', '*')}),
 items AS (SELECT entity_type, id, unnest(CAST(recommendations AS JSON[])) AS r FROM e
-          WHERE json_valid(recommendations) AND json_type(recommendations) = 'ARRAY')
+          WHERE CASE WHEN json_valid(recommendations) THEN json_type(recommendations) = 'ARRAY' ELSE false END)
 SELECT entity_type, TRY_CAST(r ->> '$.code' AS BIGINT) AS code, r ->> '$.importance' AS importance,
        count(*) AS recommendations, count(DISTINCT id) AS entities
 FROM items WHERE json_type(r) = 'OBJECT' GROUP BY ALL

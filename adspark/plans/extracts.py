@@ -244,9 +244,9 @@ SELECT request_id, CAST(greatest(w, since) AS DATE) AS window_start,
 
 _FAILURE_CLASSES = """
 f AS (
-  SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+  SELECT *, CASE WHEN (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
                  THEN TRY_CAST(json_extract(body, '$.error.code') AS INTEGER) END AS error_code,
-            CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+            CASE WHEN (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)
                  THEN TRY_CAST(json_extract(body, '$.error.is_transient') AS BOOLEAN) END AS is_transient
   FROM api_failures),
 c AS (

@@ -165,7 +165,78 @@ DISTINCT_RECORD_KEYS_SQL = """
 WITH recs AS (SELECT row_number() OVER () AS rid, record FROM (SELECT unnest(data) AS record FROM insight_pages)),
 k AS (SELECT DISTINCT rid, key FROM (
         SELECT rid, unnest(json_keys(record)) AS key FROM recs
-        WHERE json_valid(record) AND json_type(record) = 'OBJECT')),
+        WHERE (CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' ELSE false END))),
 c AS (SELECT key, count(*) AS records FROM k GROUP BY key)
 SELECT key, CAST(row_number() OVER (ORDER BY key) AS INTEGER) AS ordinal, records FROM c
 """
+
+_RECORDS_CTE = """
+recs AS (
+  SELECT page_id, request_id, report_name, account_id AS page_account, fetched_at,
+         unnest(data) AS record, generate_subscripts(data, 1) AS position FROM insight_pages),
+objs AS (SELECT * FROM recs WHERE (CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' ELSE false END))"""
+
+_PRESENT = "coalesce(json_type(record, '$.{k}'), 'NULL') <> 'NULL'"
+
+AUDIT_INSIGHT_KEYS_SQL = f"""
+WITH {_RECORDS_CTE},
+t AS (SELECT report_name, NOT ((CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' ELSE false END)) AS bad,
+             CASE WHEN (CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' ELSE false END) THEN
+               {' AND '.join(_PRESENT.format(k=k) for k in INSIGHT_KEY)} END AS full_key,
+             CASE WHEN (CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' ELSE false END) THEN
+               json_array({', '.join(f"record ->> '$.{k}'" for k in INSIGHT_KEY)}) END AS key
+      FROM recs),
+k AS (SELECT report_name, key, count(*) AS n FROM t WHERE full_key GROUP BY ALL)
+SELECT r.report_name, r.records, r.unparseable, r.null_key_records,
+       coalesce(k2.distinct_keys, 0) AS distinct_keys, coalesce(k2.duplicate_keys, 0) AS duplicate_keys,
+       r.records - r.null_key_records - coalesce(k2.distinct_keys, 0) AS extra_records
+FROM (SELECT report_name, count(*) FILTER (WHERE NOT bad) AS records, count(*) FILTER (WHERE bad) AS unparseable,
+             count(*) FILTER (WHERE NOT bad AND NOT full_key) AS null_key_records FROM t GROUP BY ALL) r
+LEFT JOIN (SELECT report_name, count(*) AS distinct_keys, count(*) FILTER (WHERE n > 1) AS duplicate_keys
+           FROM k GROUP BY ALL) k2 USING (report_name)
+"""
+
+_KEYS_CTE = f"""{_RECORDS_CTE},
+names AS (SELECT DISTINCT unnest(json_keys(record)) AS name FROM objs)"""
+
+_SNAKE = ("lower(regexp_replace(translate(regexp_replace(name, '^[\\t\\n\\r \\x{85}\\x{A0}\\x{3000}]+|"
+          "[\\t\\n\\r \\x{85}\\x{A0}\\x{3000}]+$', '', 'g'), ' -.', '___'), '(.)([A-Z])', '\\1_\\2', 'g'))")
+
+RENAME_SNAKE_CASE_SQL = f"""
+WITH {_KEYS_CTE},
+s AS (SELECT name, {_SNAKE} AS snake FROM names)
+SELECT name, snake, count(*) OVER (PARTITION BY snake) > 1 AS collides FROM s
+"""
+
+_FAMILIES = [("actions", ""), ("action_values", "value_"), ("conversions", "conversion_"),
+             ("conversion_values", "conversion_value_"), ("converted_product_quantity", "converted_product_quantity_"),
+             ("converted_product_value", "converted_product_value_"), ("purchase_roas", "roas_"),
+             ("website_purchase_roas", "website_roas_"), ("cost_per_action_type", "cost_per_")]
+
+_ENTRIES = " UNION ALL ".join(
+    f"SELECT page_id, position, {i} AS family_no, e.pos AS entry_no, '{prefix}' || (e.x ->> '$.action_type') AS raw_name, "
+    f"e.x ->> '$.value' AS value FROM src, unnest(CASE WHEN json_type(record, '$.{fam}') = 'ARRAY' "
+    f"THEN CAST(json_extract(record, '$.{fam}') AS JSON[]) END) WITH ORDINALITY AS e(x, pos) "
+    f"WHERE json_type(e.x) = 'OBJECT' AND json_type(e.x, '$.action_type') = 'VARCHAR'"
+    for i, (fam, prefix) in enumerate(_FAMILIES))
+
+_PORTABLE = ("CASE WHEN regexp_matches(regexp_replace(raw_name, '[^0-9A-Za-z_]', '_', 'g'), '^[0-9]') "
+             "THEN '_' || regexp_replace(raw_name, '[^0-9A-Za-z_]', '_', 'g') "
+             "ELSE regexp_replace(raw_name, '[^0-9A-Za-z_]', '_', 'g') END")
+
+SANITIZE_ACTION_COLUMNS_SQL = f"""
+WITH {_RECORDS_CTE},
+src AS (SELECT * FROM objs),
+e AS ({_ENTRIES}),
+n AS (SELECT raw_name, {_PORTABLE} AS column_name, count(*) AS entries FROM e GROUP BY ALL)
+SELECT raw_name, column_name, CAST(count(*) OVER (PARTITION BY column_name) AS INTEGER) AS sources, entries FROM n
+"""
+
+PIVOT_ACTIONS_SQL = f"""
+WITH {_RECORDS_CTE},
+src AS (SELECT * FROM objs WHERE {' AND '.join(_PRESENT.format(k=k) for k in ('ad_id', 'date_start', 'publisher_platform', 'platform_position'))}),
+e AS ({_ENTRIES})
+SELECT page_id, CAST(position AS INTEGER) AS position, {_PORTABLE} AS column_name,
+       arg_max_null(value, (family_no, entry_no)) AS value
+FROM e GROUP BY ALL
+"""

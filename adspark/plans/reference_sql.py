@@ -56,7 +56,7 @@ recs AS (
 valid AS (
   SELECT * FROM recs
   WHERE report_name IN ('ad_insights_report', 'ad_performance_report')
-    AND json_valid(record) AND json_type(record) = 'OBJECT'
+    AND (CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' ELSE false END)
     AND coalesce(json_type(record, '$.ad_id'), 'NULL') <> 'NULL'
     AND coalesce(json_type(record, '$.date_start'), 'NULL') <> 'NULL'
     AND coalesce(json_type(record, '$.publisher_platform'), 'NULL') <> 'NULL'

@@ -43,6 +43,10 @@ CASES = {
     "entity_status_history": (entities.status_history, entities.ENTITY_STATUS_HISTORY_SQL),
     "recommendation_digest": (entities.recommendation_digest, entities.RECOMMENDATION_DIGEST_SQL),
     "clean_entity_names": (entities.clean_entity_names, entities.CLEAN_ENTITY_NAMES_SQL),
+    "audit_insight_keys": (quality.audit_insight_keys, quality.AUDIT_INSIGHT_KEYS_SQL),
+    "rename_snake_case": (quality.rename_snake_case, quality.RENAME_SNAKE_CASE_SQL),
+    "sanitize_action_columns": (quality.sanitize_action_columns, quality.SANITIZE_ACTION_COLUMNS_SQL),
+    "pivot_actions": (quality.pivot_actions, quality.PIVOT_ACTIONS_SQL),
     "union_entity_snapshots": (entities.union_entity_snapshots, entities.UNION_ENTITY_SNAPSHOTS_SQL),
     "distinct_record_keys": (quality.distinct_record_keys, quality.DISTINCT_RECORD_KEYS_SQL),
 }
