@@ -222,3 +222,14 @@ WITH e AS (
 SELECT entity_type, id, name, {duck_clean('name')} AS clean, {duck_clean('name')} IS DISTINCT FROM name AS changed
 FROM e
 """
+
+ACCOUNTS_REPORT_SQL = f"""
+SELECT {duck_clean('id')} AS id, {duck_clean('account_id')} AS account_id, {duck_clean('name')} AS name,
+       {duck_clean('business')} AS business, {duck_clean('tax_id')} AS tax_id, account_status, age, disable_reason,
+       {_TS.format(c='created_time')} AS created_time, timezone_id, {duck_clean('timezone_name')} AS timezone_name,
+       {duck_clean('currency')} AS currency, is_prepay_account, TRY_CAST(spend_cap AS BIGINT) AS spend_cap,
+       TRY_CAST(balance AS BIGINT) AS balance, TRY_CAST(amount_spent AS BIGINT) AS amount_spent,
+       TRY_CAST(min_campaign_group_spend_cap AS BIGINT) AS min_campaign_group_spend_cap,
+       list_transform(capabilities, lambda x: {duck_clean('x')}) AS capabilities
+FROM {_latest('ad_accounts', '*')}
+"""

@@ -299,3 +299,33 @@ o AS (SELECT req.request_id, CAST(coalesce(pages_landed, 0) AS INTEGER) AS pages
 SELECT *, has_last AND distinct_pages = max_page AND (total_count IS NULL OR records = total_count) AS complete
 FROM o
 """
+
+RETRY_PLAN_SQL = f"""
+WITH {_FAILURE_CLASSES},
+l AS (SELECT request_id, CAST(count(*) AS INTEGER) AS attempts,
+             arg_max(class, (failed_at, failure_id)) AS last_class,
+             arg_max(report_name, (failed_at, failure_id)) AS report_name, max(failed_at) AS last_failed
+      FROM c GROUP BY request_id),
+d AS (SELECT l.request_id, bool_or(coalesce(p.fetched_at > l.last_failed, false)) AS completed
+      FROM l LEFT JOIN insight_pages p ON p.request_id = l.request_id AND p.paging."next" IS NULL
+      GROUP BY l.request_id),
+r AS (SELECT l.*, d.completed,
+             NOT d.completed AND last_class IN ('rate_limit', 'transient') AND attempts < 3 AS rerun
+      FROM l JOIN d USING (request_id))
+SELECT request_id, report_name, attempts, last_class, completed, rerun, NOT completed AND NOT rerun AS give_up FROM r
+"""
+
+COVERAGE_GAPS_SQL = f"""
+WITH v AS ({VALIDATE_REQUESTS_SQL}),
+pc AS ({PAGE_COMPLETENESS_SQL}),
+ins AS (SELECT * FROM v WHERE valid AND report_name IN ('ad_insights_report', 'ad_performance_report')),
+rng AS (SELECT ins.request_id, account_id, since, until, coalesce(pc.complete, false) AS complete
+        FROM ins LEFT JOIN pc USING (request_id) WHERE since IS NOT NULL AND until IS NOT NULL),
+bounds AS (SELECT min(since) AS lo, max(until) AS hi FROM rng),
+days AS (SELECT a.account_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM (SELECT DISTINCT account_id FROM ins) a, bounds),
+cov AS (SELECT d.account_id, d.day, bool_or(r.complete) AS covered, count(*) FILTER (WHERE NOT r.complete) AS incomplete
+        FROM days d JOIN rng r ON r.account_id = d.account_id AND d.day BETWEEN r.since AND r.until GROUP BY ALL)
+SELECT d.account_id, d.day, CAST(coalesce(cov.incomplete, 0) AS INTEGER) AS incomplete_requests
+FROM days d LEFT JOIN cov USING (account_id, day) WHERE NOT coalesce(cov.covered, false)
+"""

@@ -370,3 +370,29 @@ SELECT account_id, ad_id, date_start, publisher_platform, platform_position,
                           publisher_platform NULLS FIRST, platform_position NULLS FIRST) AS row_no
 FROM facts
 """
+
+CURRENCY_SPEND_DAILY_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+acc AS (SELECT {duck_clean('account_id')} AS account_id, {duck_clean('currency')} AS currency FROM ad_accounts
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC) = 1)
+SELECT currency, date_start, CAST(sum(spend) AS DECIMAL(18,6)) AS spend, count(DISTINCT f.account_id) AS accounts
+FROM facts f LEFT JOIN acc ON f.account_id = acc.account_id GROUP BY ALL
+"""
+
+SPEND_ANOMALIES_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+d AS (SELECT account_id, date_start, CAST(sum(spend) AS DECIMAL(18,6)) AS spend FROM facts GROUP BY ALL),
+span AS (SELECT account_id, min(date_start) AS first, max(date_start) AS last FROM d GROUP BY ALL),
+full_days AS (SELECT account_id, first, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS date_start
+              FROM span),
+f AS (SELECT x.account_id, x.date_start, x.first, coalesce(d.spend, 0) AS spend
+      FROM full_days x LEFT JOIN d USING (account_id, date_start)),
+s AS (SELECT a.account_id, a.date_start, a.spend, a.first, avg(CAST(b.spend AS DOUBLE)) AS mean_14d,
+             stddev_pop(CAST(b.spend AS DOUBLE)) AS stddev_14d
+      FROM f a JOIN f b ON a.account_id = b.account_id
+                       AND b.date_start BETWEEN a.date_start - INTERVAL 14 DAY AND a.date_start - INTERVAL 1 DAY
+      GROUP BY ALL),
+z AS (SELECT *, CASE WHEN stddev_14d <> 0 THEN (CAST(spend AS DOUBLE) - mean_14d) / stddev_14d END AS z FROM s
+      WHERE date_start - first >= 14)
+SELECT account_id, date_start, spend, mean_14d, stddev_14d, z FROM z WHERE abs(z) > 3
+"""

@@ -20,6 +20,7 @@ from ..sources import landing as src
 from ..sources.pages import ensure_session
 from ..specs import INSIGHT_KEY
 from ..functions.metrics import DECIMAL
+from .reference_sql import duck_clean
 
 
 def record_keys(spark: SparkSession, landing: str) -> DataFrame:
@@ -171,6 +172,7 @@ SELECT key, CAST(row_number() OVER (ORDER BY key) AS INTEGER) AS ordinal, record
 """
 
 _RECORDS_CTE = """
+pages AS (SELECT * FROM insight_pages),
 recs AS (
   SELECT page_id, request_id, report_name, account_id AS page_account, fetched_at,
          unnest(data) AS record, generate_subscripts(data, 1) AS position FROM insight_pages),
@@ -240,3 +242,77 @@ SELECT page_id, CAST(position AS INTEGER) AS position, {_PORTABLE} AS column_nam
        arg_max_null(value, (family_no, entry_no)) AS value
 FROM e GROUP BY ALL
 """
+
+_VALID = " AND ".join(_PRESENT.format(k=k) for k in ("ad_id", "date_start", "publisher_platform", "platform_position"))
+
+
+def _clean_field(k: str) -> str:
+    return duck_clean(f"(record ->> '$.{k}')")
+
+
+_KEYED_CTE = f"""{_RECORDS_CTE},
+keyed AS (SELECT {_clean_field('account_id')} AS account_id, {_clean_field('ad_id')} AS ad_id,
+                 TRY_CAST({_clean_field('date_start')} AS DATE) AS date_start,
+                 {_clean_field('publisher_platform')} AS publisher_platform,
+                 {_clean_field('platform_position')} AS platform_position, {_clean_field('ad_name')} AS ad_name,
+                 TRY_CAST(record ->> '$.spend' AS DECIMAL(18,6)) AS spend, fetched_at, page_id, position, request_id
+          FROM objs WHERE {_VALID})"""
+
+INSIGHT_RESTATEMENTS_SQL = f"""
+WITH {_KEYED_CTE}
+SELECT account_id, ad_id, date_start, publisher_platform, platform_position,
+       CAST(count(DISTINCT request_id) AS INTEGER) AS versions,
+       arg_min_null(spend, (fetched_at, page_id, position)) AS first_spend,
+       arg_max_null(spend, (fetched_at, page_id, position)) AS last_spend,
+       CAST(arg_max_null(spend, (fetched_at, page_id, position)) - arg_min_null(spend, (fetched_at, page_id, position))
+            AS DECIMAL(18,6)) AS spend_change
+FROM keyed GROUP BY ALL HAVING count(DISTINCT request_id) >= 2
+"""
+
+AD_NAME_DRIFT_SQL = f"""
+WITH {_KEYED_CTE}
+SELECT ad_id, CAST(count(DISTINCT ad_name) AS INTEGER) AS names,
+       arg_min_null(ad_name, (date_start, fetched_at, page_id, position)) AS first_name,
+       arg_max_null(ad_name, (date_start, fetched_at, page_id, position)) AS last_name
+FROM keyed GROUP BY ad_id HAVING count(DISTINCT ad_name) >= 2
+"""
+
+PROFILE_RECORD_KEYS_SQL = f"""
+WITH {_RECORDS_CTE},
+k AS (SELECT request_id, key, count(*) FILTER (WHERE populated) AS populated FROM (
+        SELECT request_id, k.key AS key, json_type(record, '$."' || k.key || '"') <> 'NULL' AS populated
+        FROM objs, unnest(json_keys(record)) AS k(key)) GROUP BY ALL),
+ord AS (SELECT request_id, arg_min(account_id, fetched_at) AS account_id, min(fetched_at) AS first_fetch
+        FROM insight_pages GROUP BY request_id),
+lnk AS (SELECT request_id, account_id,
+               lag(request_id) OVER (PARTITION BY account_id ORDER BY first_fetch, request_id) AS prev FROM ord),
+prev AS (SELECT l.request_id, k.key FROM lnk l JOIN k ON k.request_id = l.prev)
+SELECT coalesce(k.request_id, prev.request_id) AS request_id, lnk.account_id, coalesce(k.key, prev.key) AS key,
+       coalesce(k.populated, 0) AS populated,
+       CASE WHEN prev.key IS NULL THEN 'new' WHEN k.key IS NULL THEN 'lost' ELSE 'kept' END AS status
+FROM k FULL OUTER JOIN prev ON k.request_id = prev.request_id AND k.key = prev.key
+LEFT JOIN lnk ON lnk.request_id = coalesce(k.request_id, prev.request_id)
+"""
+
+INGEST_INSIGHT_PAGES_SQL = f"""
+WITH {_RECORDS_CTE},
+o AS (SELECT *, CASE WHEN json_valid(record) THEN json_type(record) = 'OBJECT' ELSE false END AS ok FROM recs),
+r AS (SELECT *, CASE WHEN NOT ok THEN 'unparseable'
+                     WHEN NOT ({_VALID.replace("record,", "CASE WHEN ok THEN record END,")}) THEN 'missing_key' END AS reason
+      FROM o)
+SELECT page_id, CAST(position AS INTEGER) AS position, request_id, page_account AS account_id, fetched_at, record,
+       reason IS NULL AS valid, reason AS reject_reason FROM r
+"""
+
+AD_DIMENSIONS_SQL = f"""
+WITH {_RECORDS_CTE},
+v AS (SELECT {', '.join(f"{_clean_field(c)} AS {c}" for c in ('ad_id', 'adset_id', 'campaign_id', 'account_id', 'ad_name', 'adset_name', 'campaign_name', 'account_name', 'buying_type', 'attribution_setting', 'objective', 'optimization_goal'))},
+             TRY_CAST({_clean_field('date_start')} AS DATE) AS day, fetched_at, page_id, position
+      FROM objs WHERE {_VALID} AND report_name IN ('ad_insights_report', 'ad_performance_report')),
+n AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY ad_id
+                       ORDER BY day DESC NULLS LAST, fetched_at DESC, page_id DESC, position DESC) = 1),
+s AS (SELECT account_id, min(day) AS date_start, max(day) AS date_stop FROM v GROUP BY account_id)
+SELECT n.ad_id, adset_id, campaign_id, n.account_id, ad_name, adset_name, campaign_name, account_name, buying_type,
+       attribution_setting, objective, optimization_goal, s.date_start, s.date_stop
+FROM n LEFT JOIN s ON n.account_id IS NOT DISTINCT FROM s.account_id
+"""

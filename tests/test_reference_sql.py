@@ -47,6 +47,17 @@ CASES = {
     "rename_snake_case": (quality.rename_snake_case, quality.RENAME_SNAKE_CASE_SQL),
     "sanitize_action_columns": (quality.sanitize_action_columns, quality.SANITIZE_ACTION_COLUMNS_SQL),
     "pivot_actions": (quality.pivot_actions, quality.PIVOT_ACTIONS_SQL),
+    "insight_restatements": (quality.insight_restatements, quality.INSIGHT_RESTATEMENTS_SQL),
+    "ad_name_drift": (quality.ad_name_drift, quality.AD_NAME_DRIFT_SQL),
+    "profile_record_keys": (quality.profile_record_keys, quality.PROFILE_RECORD_KEYS_SQL),
+    "ingest_insight_pages": (__import__("adspark.sources.pages", fromlist=["x"]).ingest_insight_pages,
+                             quality.INGEST_INSIGHT_PAGES_SQL),
+    "build_ad_dimensions": (reports.ad_dimensions, quality.AD_DIMENSIONS_SQL),
+    "retry_plan": (extracts.retry_candidates, extracts.RETRY_PLAN_SQL),
+    "coverage_gaps": (extracts.coverage_gaps, extracts.COVERAGE_GAPS_SQL),
+    "currency_spend_daily": (performance.currency_spend_daily, performance.CURRENCY_SPEND_DAILY_SQL),
+    "spend_anomalies": (performance.spend_anomalies, performance.SPEND_ANOMALIES_SQL),
+    "build_accounts_report": (reports.accounts_report, entities.ACCOUNTS_REPORT_SQL),
     "union_entity_snapshots": (entities.union_entity_snapshots, entities.UNION_ENTITY_SNAPSHOTS_SQL),
     "distinct_record_keys": (quality.distinct_record_keys, quality.DISTINCT_RECORD_KEYS_SQL),
 }
