@@ -18,21 +18,24 @@ def ingest_insight_pages(spark: SparkSession, landing: str) -> DataFrame:
     return rows
 
 
-def refresh_all_reports(spark: SparkSession, landing: str) -> DataFrame:
+def refresh_all_reports(spark: SparkSession, landing: str, parallel: int = 6) -> DataFrame:
     """Validate the requests, quarantine bad records and rebuild all six report tables.
 
     Each table goes to the ``table_name`` of its spec (both insights aliases
     load ``ad_insights``). Entity tables are fully rewritten and the
     insights table is upserted by key, so a rerun after a stop yields the
-    same tables. Returns one row per written table with rows, columns and
-    rejected inputs (quarantined records for insights, rejected requests of
-    the report otherwise).
+    same tables. The six builds are independent Spark jobs and are submitted
+    together from ``parallel`` driver threads, so small tables do not leave
+    the cluster idle while a large one runs. Returns one row per written
+    table with rows, columns and rejected inputs (quarantined records for
+    insights, rejected requests of the report otherwise).
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     specs = load_specs(spark, landing)
     checked = extracts.validate_extract_requests(spark, landing)
     rejected = {r["report_name"]: r["n"] for r in
                 checked.where(~F.col("valid")).groupBy("report_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quarantined = ingest_insight_pages(spark, landing).where(~F.col("valid")).count()
     builders = {
         "ad_accounts_report": reports.build_accounts_report,
         "campaigns_report": reports.build_campaigns_report,
@@ -41,16 +44,19 @@ def refresh_all_reports(spark: SparkSession, landing: str) -> DataFrame:
         "ad_dimensions_report": reports.build_ad_dimensions,
         "ad_insights_report": reports.build_ad_insights,
     }
-    out = []
-    for name, build in builders.items():
+
+    def run(item):
+        name, build = item
         spec = specs.get(name)
         table = spec.table_name if spec and spec.table_name else name
         df = build(spark, landing)
-        path = f"{warehouse_for(spark, landing)}/{table}"
-        written = spark.read.parquet(path)
+        written = spark.read.parquet(f"{warehouse_for(spark, landing)}/{table}").count()
         if name == "ad_insights_report":
-            rej = quarantined
+            rej = ingest_insight_pages(spark, landing).where(~F.col("valid")).count()
         else:
             rej = rejected.get(name, 0)
-        out.append((table, written.count(), len(df.columns), int(rej)))
+        return table, written, len(df.columns), int(rej)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        out = list(pool.map(run, builders.items()))
     return spark.createDataFrame(out, "table_name string, rows bigint, columns int, rejected bigint")

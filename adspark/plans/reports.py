@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keysearch import key_search
-from ..functions.text import clean_text
+from ..functions.text import clean_text, clean_text_sql
 from ..operators.dedup import latest_per_key
-from ..operators.flatten import pivot_declared, sql_ident
+from ..operators.flatten import pivot_declared, sql_ident, sql_str
 from ..operators.upsert import upsert
 from ..session import warehouse_for, write_table
 from ..sources import landing as src
-from ..sources.pages import ensure_session, field, struct_fields, valid_records
+from ..sources.pages import ensure_session, field, json_path, struct_fields, valid_records
 from ..specs import (
     INSIGHT_KEY, INSIGHTS_REPORTS, INSIGHTS_SPEC, LEARNING_STAGE_KEYS,
     TARGETING_KEYS, VIDEO_FIELDS, ReportSpec,
@@ -198,18 +198,36 @@ def ad_insights(spark: SparkSession, landing: str, spec: ReportSpec = INSIGHTS_S
     return flatten_insights(newest, spec)
 
 
+def _field_sql(name: str) -> str:
+    """SQL for one record field as text."""
+    return f"try_variant_get(v, {sql_str(json_path(name))}, 'string')"
+
+
 def ad_dimensions(spark: SparkSession, landing: str) -> DataFrame:
-    """One row per ad with its newest attributes and its account's reported date span."""
+    """One row per ad with its newest attributes and its account's reported date span.
+
+    One pass over the records: an aggregation per (ad, account) keeps the
+    newest attributes and the first and last day; the per-ad choice and the
+    per-account span are then taken from that much smaller table.
+    """
     recs = valid_records(spark, landing).where(F.col("report_name").isin(*INSIGHTS_REPORTS))
-    attrs = recs.select(
-        *[_string_field(c).alias(c) for c in DIMENSION_COLUMNS],
-        _string_field("date_start").try_cast("date").alias("day"),
+    attrs = recs.selectExpr(
+        *[f"{clean_text_sql(_field_sql(c))} AS {sql_ident(c)}" for c in DIMENSION_COLUMNS],
+        f"try_cast({clean_text_sql(_field_sql('date_start'))} AS date) AS day",
         "fetched_at", "page_id", "position",
     )
-    newest = latest_per_key(attrs, ["ad_id"], ["day", "fetched_at", "page_id", "position"])
-    span = attrs.groupBy("account_id").agg(F.min("day").alias("date_start"), F.max("day").alias("date_stop"))
-    joined = newest.join(span, newest["account_id"].eqNullSafe(span["account_id"]), "left")
-    return joined.select(*[newest[c] for c in DIMENSION_COLUMNS], span["date_start"], span["date_stop"])
+    order = F.struct("day", "fetched_at", "page_id", "position")
+    payload = [c for c in DIMENSION_COLUMNS if c not in ("ad_id", "account_id")]
+    per_pair = attrs.groupBy("ad_id", "account_id").agg(
+        F.max_by(F.struct(*payload), order).alias("attrs"), F.max(order).alias("newest"),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    newest = per_pair.groupBy("ad_id").agg(
+        F.max_by(F.struct("account_id", "attrs"), F.col("newest")).alias("w"))
+    span = per_pair.groupBy("account_id").agg(F.min("first_day").alias("date_start"),
+                                              F.max("last_day").alias("date_stop"))
+    chosen = newest.select("ad_id", F.col("w.account_id").alias("account_id"), "w.attrs.*")
+    joined = chosen.join(span, chosen["account_id"].eqNullSafe(span["account_id"]), "left")
+    return joined.select(*[chosen[c] for c in DIMENSION_COLUMNS], span["date_start"], span["date_stop"])
 
 
 # --- jobs that load the tables ---------------------------------------------------------
