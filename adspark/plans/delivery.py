@@ -20,7 +20,7 @@ from ..session import warehouse_for, write_table
 from ..sources import landing as src
 from ..sources.pages import ensure_session
 from . import reports
-from .reference_sql import EVENTS_CTE
+from .reference_sql import EVENTS_CTE, INSIGHT_FACTS_CTE
 
 
 def events(spark: SparkSession, landing: str, columns: list[str] | None = None, where=None) -> DataFrame:
@@ -241,10 +241,12 @@ def reconcile_insights_delivery(spark: SparkSession, landing: str) -> DataFrame:
         "ad_id", F.col("date_start").alias("date"), "publisher_platform", "platform_position").agg(
         F.sum("spend").cast(DECIMAL).alias("r_spend"), F.sum("impressions").alias("r_impr"),
         F.sum("clicks").alias("r_clicks"), F.lit(True).alias("r"))
-    reb = delivery_daily(spark, landing).select(
-        "ad_id", F.col("day").alias("date"), "publisher_platform", "platform_position",
-        F.col("spend").alias("d_spend"), F.col("impressions").alias("d_impr"), F.col("clicks").alias("d_clicks"),
-        F.lit(True).alias("d"))
+    # An ad's rows of the daily table may differ in account, campaign or ad set
+    # ids; they are summed so that each compared key occurs once per side.
+    reb = delivery_daily(spark, landing).groupBy(
+        "ad_id", F.col("day").alias("date"), "publisher_platform", "platform_position").agg(
+        F.sum("spend").cast(DECIMAL).alias("d_spend"), F.sum("impressions").alias("d_impr"),
+        F.sum("clicks").alias("d_clicks"), F.lit(True).alias("d"))
     j = rep.join(reb, ["ad_id", "date", "publisher_platform", "platform_position"], "full_outer")
     side = F.when(F.col("r") & F.col("d"), "both").when(F.col("r"), "reported_only").otherwise("delivery_only")
     return j.select(
@@ -363,3 +365,26 @@ SELECT s.account_id, campaign_a, campaign_b, shared, shared / (ra.reach + rb.rea
 FROM s JOIN reach ra ON ra.account_id = s.account_id AND ra.campaign_id = campaign_a
        JOIN reach rb ON rb.account_id = s.account_id AND rb.campaign_id = campaign_b
 """
+
+RECONCILE_INSIGHTS_DELIVERY_SQL = f"""
+WITH {INSIGHT_FACTS_CTE}, {EVENTS_CTE},
+rep AS (SELECT ad_id, date_start AS date, publisher_platform, platform_position, sum(spend) AS spend,
+               sum(impressions) AS impressions, sum(clicks) AS clicks FROM facts GROUP BY ALL),
+reb AS (SELECT ad_id, day AS date, publisher_platform, platform_position,
+               CAST(sum(spend_micros) AS DECIMAL(38,0)) / 1000000 AS spend,
+               count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+               count(*) FILTER (WHERE event_type = 'click') AS clicks FROM ev GROUP BY ALL),
+j AS (SELECT rep.ad_id AS r_ad, rep.date AS r_date, rep.publisher_platform AS r_pp, rep.platform_position AS r_pos,
+             reb.ad_id AS d_ad, reb.date AS d_date, reb.publisher_platform AS d_pp, reb.platform_position AS d_pos,
+             rep.spend - reb.spend AS spend_diff, rep.impressions - reb.impressions AS impressions_diff,
+             rep.clicks - reb.clicks AS clicks_diff, rep.present IS NOT NULL AS r,
+             reb.present IS NOT NULL AS d
+      FROM (SELECT *, true AS present FROM rep) rep FULL OUTER JOIN (SELECT *, true AS present FROM reb) reb
+        ON rep.ad_id = reb.ad_id AND rep.date = reb.date AND rep.publisher_platform = reb.publisher_platform
+       AND rep.platform_position = reb.platform_position)
+SELECT coalesce(r_ad, d_ad) AS ad_id, coalesce(r_date, d_date) AS date, coalesce(r_pp, d_pp) AS publisher_platform,
+       coalesce(r_pos, d_pos) AS platform_position,
+       CASE WHEN r AND d THEN 'both' WHEN r THEN 'reported_only' ELSE 'delivery_only' END AS side,
+       CAST(spend_diff AS DECIMAL(18,6)) AS spend_diff, impressions_diff, clicks_diff
+FROM j
+"""

@@ -11,7 +11,7 @@ from ..session import warehouse_for, write_table
 from ..sources import landing as src
 from ..sources.pages import ensure_session
 from . import reports
-from .reference_sql import duck_clean
+from .reference_sql import INSIGHT_FACTS_CTE, duck_clean, duck_latest, duck_trim
 
 ENTITY_TABLES = (("campaign", "ad_campaigns"), ("adset", "ad_sets"), ("ad", "ads"))
 _EDGE_SPACE = "(?U)\\A\\s+|\\s+\\z"
@@ -233,3 +233,39 @@ SELECT {duck_clean('id')} AS id, {duck_clean('account_id')} AS account_id, {duck
        list_transform(capabilities, lambda x: {duck_clean('x')}) AS capabilities
 FROM {_latest('ad_accounts', '*')}
 """
+
+LEARNING_STAGE_SUMMARY_SQL = f"""
+WITH s AS {duck_latest('ad_sets')},
+f AS (SELECT {duck_clean('account_id')} AS account_id, id,
+             CASE WHEN json_valid(learning_stage_info) THEN json_extract(learning_stage_info, '$..status') END AS hits
+      FROM s),
+t AS (SELECT account_id, id,
+             CASE WHEN hits IS NULL OR len(hits) = 0 THEN NULL
+                  WHEN len(hits) > 1 THEN CAST(to_json(hits) AS VARCHAR)
+                  WHEN json_type(hits[1]) = 'NULL' THEN NULL
+                  WHEN json_type(hits[1]) = 'VARCHAR' THEN hits[1] ->> '$'
+                  ELSE CAST(hits[1] AS VARCHAR) END AS status
+      FROM f),
+g AS (SELECT account_id, status, count(*) AS adsets FROM t GROUP BY ALL)
+SELECT account_id, status, adsets, adsets / sum(adsets) OVER (PARTITION BY account_id) AS share FROM g
+"""
+
+HIERARCHY_INTEGRITY_SQL = f"""
+WITH {INSIGHT_FACTS_CTE},
+acc AS (SELECT DISTINCT {duck_trim('account_id')} AS pid FROM ad_accounts),
+camp AS (SELECT DISTINCT {duck_trim('id')} AS id, {duck_trim('account_id')} AS parent FROM ad_campaigns),
+sets AS (SELECT DISTINCT {duck_trim('id')} AS id, {duck_trim('campaign_id')} AS parent FROM ad_sets),
+ads_ AS (SELECT DISTINCT {duck_trim('id')} AS id, {duck_trim('adset_id')} AS parent FROM ads),
+ins AS (SELECT DISTINCT {duck_trim('ad_id')} AS id, {duck_trim('ad_id')} AS parent FROM facts)
+SELECT 'campaign' AS kind, id, parent AS missing_parent FROM camp
+  WHERE parent IS NOT NULL AND parent NOT IN (SELECT pid FROM acc WHERE pid IS NOT NULL)
+UNION
+SELECT 'adset', id, parent FROM sets
+  WHERE parent IS NOT NULL AND parent NOT IN (SELECT id FROM camp WHERE id IS NOT NULL)
+UNION
+SELECT 'ad', id, parent FROM ads_
+  WHERE parent IS NOT NULL AND parent NOT IN (SELECT id FROM sets WHERE id IS NOT NULL)
+UNION
+SELECT 'insight_ad', id, parent FROM ins
+  WHERE parent IS NOT NULL AND parent NOT IN (SELECT id FROM ads_ WHERE id IS NOT NULL)
+"""

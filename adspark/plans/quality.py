@@ -20,7 +20,7 @@ from ..sources import landing as src
 from ..sources.pages import ensure_session
 from ..specs import INSIGHT_KEY
 from ..functions.metrics import DECIMAL
-from .reference_sql import duck_clean
+from .reference_sql import duck_clean, duck_trim
 
 
 def record_keys(spark: SparkSession, landing: str) -> DataFrame:
@@ -201,8 +201,12 @@ LEFT JOIN (SELECT report_name, count(*) AS distinct_keys, count(*) FILTER (WHERE
 _KEYS_CTE = f"""{_RECORDS_CTE},
 names AS (SELECT DISTINCT unnest(json_keys(record)) AS name FROM objs)"""
 
-_SNAKE = ("lower(regexp_replace(translate(regexp_replace(name, '^[\\t\\n\\r \\x{85}\\x{A0}\\x{3000}]+|"
-          "[\\t\\n\\r \\x{85}\\x{A0}\\x{3000}]+$', '', 'g'), ' -.', '___'), '(.)([A-Z])', '\\1_\\2', 'g'))")
+# Names made ready for splitting: trimmed, space, hyphen and dot as '_', and an
+# '_' before every ASCII capital but a leading one.
+_SPLIT_READY = ("regexp_replace(regexp_replace(translate(" + duck_trim("name") + ", ' -.', '___'), "
+                "'([A-Z])', '_\\1', 'g'), '^_([A-Z])', '\\1')")
+_SNAKE = f"lower({_SPLIT_READY})"
+_CAMEL_PARTS = f"list_filter(string_split({_SPLIT_READY}, '_'), lambda p: p <> '')"
 
 RENAME_SNAKE_CASE_SQL = f"""
 WITH {_KEYS_CTE},
@@ -226,6 +230,14 @@ _PORTABLE = ("CASE WHEN regexp_matches(regexp_replace(raw_name, '[^0-9A-Za-z_]',
              "THEN '_' || regexp_replace(raw_name, '[^0-9A-Za-z_]', '_', 'g') "
              "ELSE regexp_replace(raw_name, '[^0-9A-Za-z_]', '_', 'g') END")
 
+RENAME_CAMEL_CASE_SQL = f"""
+WITH {_KEYS_CTE},
+p AS (SELECT name, {_CAMEL_PARTS} AS parts FROM names),
+c AS (SELECT name, CASE WHEN len(parts) = 0 THEN '' ELSE lower(parts[1]) || array_to_string(
+        list_transform(parts[2:], lambda q: upper(q[1]) || lower(q[2:])), '') END AS camel FROM p)
+SELECT name, camel, count(*) OVER (PARTITION BY camel) > 1 AS collides FROM c
+"""
+
 SANITIZE_ACTION_COLUMNS_SQL = f"""
 WITH {_RECORDS_CTE},
 src AS (SELECT * FROM objs),

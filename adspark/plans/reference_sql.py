@@ -15,6 +15,17 @@ def duck_clean(expr: str) -> str:
     return f"regexp_replace({no_ctl}, '^{_TRIM_SET}+|{_TRIM_SET}+$', '', 'g')"
 
 
+def duck_trim(expr: str) -> str:
+    """DuckDB form of trimming Unicode white space at both ends."""
+    return f"regexp_replace({expr}, '^{_TRIM_SET}+|{_TRIM_SET}+$', '', 'g')"
+
+
+def duck_latest(table: str) -> str:
+    """Newest snapshot per id of an entity table (exact copies collapse)."""
+    return (f"(SELECT * FROM {table} "
+            f"QUALIFY row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC) = 1)")
+
+
 def duck_last_action(record: str, family: str, action_type: str) -> str:
     """Value of the last well-formed entry of ``action_type`` in one action family."""
     entries = (f"list_filter(CAST(json_extract({record}, '$.{family}') AS JSON[]), "

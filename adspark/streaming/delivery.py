@@ -33,7 +33,6 @@ from ..sources.pages import ensure_session
 from ..sources.schemas import AD_DELIVERY_DDL
 
 
-
 def stream_checkpoint_root(spark: SparkSession) -> str:
     """Stable folder for streaming checkpoints.
 
@@ -166,3 +165,33 @@ def stream_spend_alerts(spark: SparkSession, landing: str, threshold: float = 1.
              .trigger(availableNow=True).start(f"{table}_{threshold_micros}"))
     _run(query)
     return spark.read.schema(ALERT_SCHEMA).parquet(f"{table}_{threshold_micros}")
+
+
+# --- reference SQL (DuckDB) restating the final tables once the log is consumed ---------
+DELIVERY_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM ad_delivery"
+
+_DISTINCT_EVENTS = "ev AS (SELECT DISTINCT ON (delivery_id) * FROM ad_delivery ORDER BY delivery_id)"
+
+DELIVERY_STREAM_HOURLY_SQL = f"""
+WITH {_DISTINCT_EVENTS}
+SELECT ad_id, date_trunc('hour', timezone('UTC', event_time)) AS hour,
+       count(*) FILTER (WHERE event_type = 'impression') AS impressions,
+       count(*) FILTER (WHERE event_type = 'click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'action') AS actions,
+       CAST(sum(spend_micros) AS DECIMAL(38,0)) / 1000000 AS spend, max(ingested_at) AS last_ingested
+FROM ev GROUP BY ALL
+"""
+
+# Alerts at a threshold of 1.0 currency units (1,000,000 micros).
+STREAM_SPEND_ALERTS_SQL = f"""
+WITH {_DISTINCT_EVENTS},
+c AS (SELECT account_id, CAST(timezone('UTC', event_time) AS DATE) AS day, delivery_id, ingested_at,
+             sum(coalesce(spend_micros, 0)) OVER (
+               PARTITION BY account_id, CAST(timezone('UTC', event_time) AS DATE)
+               ORDER BY ingested_at, delivery_id ROWS UNBOUNDED PRECEDING) AS running
+      FROM ev)
+SELECT account_id, day, delivery_id AS trigger_delivery_id, ingested_at AS trigger_ingested_at,
+       CAST(running AS DECIMAL(38,0)) / 1000000 AS spend_at_trigger
+FROM c WHERE running >= 1000000
+QUALIFY row_number() OVER (PARTITION BY account_id, day ORDER BY ingested_at, delivery_id) = 1
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from adspark.plans import delivery, entities, extracts, performance, quality, reports
+from adspark.plans import delivery, entities, extracts, performance, quality, reports, targeting
+from adspark.streaming import delivery as streams
 
 from .compare import assert_same, duck
 
@@ -60,6 +61,15 @@ CASES = {
     "build_accounts_report": (reports.accounts_report, entities.ACCOUNTS_REPORT_SQL),
     "union_entity_snapshots": (entities.union_entity_snapshots, entities.UNION_ENTITY_SNAPSHOTS_SQL),
     "distinct_record_keys": (quality.distinct_record_keys, quality.DISTINCT_RECORD_KEYS_SQL),
+    "rename_camel_case": (quality.rename_camel_case, quality.RENAME_CAMEL_CASE_SQL),
+    "learning_stage_summary": (entities.learning_stage_summary, entities.LEARNING_STAGE_SUMMARY_SQL),
+    "hierarchy_integrity": (entities.hierarchy_integrity, entities.HIERARCHY_INTEGRITY_SQL),
+    "country_targeting_spend": (targeting.country_targeting_spend, targeting.COUNTRY_TARGETING_SPEND_SQL),
+    "interest_targeting_summary": (targeting.interest_targeting_summary, targeting.INTEREST_TARGETING_SUMMARY_SQL),
+    "reconcile_insights_delivery": (delivery.reconcile_insights_delivery, delivery.RECONCILE_INSIGHTS_DELIVERY_SQL),
+    "delivery_stream_dedup": (streams.delivery_stream_dedup, streams.DELIVERY_STREAM_DEDUP_SQL),
+    "delivery_stream_hourly": (streams.delivery_stream_hourly, streams.DELIVERY_STREAM_HOURLY_SQL),
+    "stream_spend_alerts": (streams.stream_spend_alerts, streams.STREAM_SPEND_ALERTS_SQL),
 }
 
 
