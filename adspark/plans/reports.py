@@ -237,7 +237,8 @@ def _load(df: DataFrame, spark: SparkSession, landing: str, table: str, keys: li
     path = f"{warehouse_for(spark, landing)}/{table}"
     if merge:
         upsert(df, path, keys, partition_by)
-        return df
+        # The stored table is returned, so reading the result does not rebuild it.
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
     return write_table(df, path, partition_by)
 
 

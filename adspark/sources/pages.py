@@ -82,26 +82,40 @@ def page_records(pages: DataFrame) -> DataFrame:
     """
     exploded = spread_small_input(pages).select(
         "page_id", "request_id", "report_name", "account_id", "fetched_at", "page_no",
-        F.posexplode("data").alias("pos0", "record"),
+        F.posexplode(_parsed_elements(F.col("data"))).alias("pos0", "e"),
     )
-    parsed = exploded.select(
-        "*",
-        F.when(F.col("record").rlike(_OBJECT_START), F.try_parse_json("record")).alias("v"),
-    )
-    keys = parsed.select("*", struct_fields("v", {k: "variant" for k in RECORD_REQUIRED}).alias("__k"))
-    has_keys = F.lit(True)
-    for k in RECORD_REQUIRED:
-        x = F.col("__k")[k]
-        has_keys = has_keys & x.isNotNull() & ~F.is_variant_null(x)
-    reason = F.when(F.col("v").isNull(), F.lit("unparseable")).when(~has_keys, F.lit("missing_key"))
-    tagged = keys.select("*", reason.alias("reject_reason"))
-    return tagged.select(
+    return exploded.select(
         "page_id", (F.col("pos0") + 1).cast("int").alias("position"), "request_id", "report_name",
-        "account_id", "fetched_at", "page_no", "record", "v",
-        F.col("reject_reason").isNull().alias("valid"), "reject_reason",
+        "account_id", "fetched_at", "page_no", F.col("e.record").alias("record"), F.col("e.v").alias("v"),
+        F.col("e.reject_reason").isNull().alias("valid"), F.col("e.reject_reason").alias("reject_reason"),
     )
 
 
+def _parsed_elements(data: Column) -> Column:
+    """Each element of ``data`` with its parse result and reject reason.
+
+    The parse happens inside the array, before the explode: a filter on
+    validity then reads a generated column and cannot be pushed below the
+    parse, so every record is parsed exactly once (an expression-level
+    parse would be inlined into each of the filter's key checks).
+    """
+    parsed = F.transform(data, lambda r: F.struct(
+        r.alias("record"), F.when(r.rlike(_OBJECT_START), F.try_parse_json(r)).alias("v")))
+    keyed = F.transform(parsed, lambda e: F.struct(
+        e["record"].alias("record"), e["v"].alias("v"),
+        struct_fields(e["v"], {k: "variant" for k in RECORD_REQUIRED}).alias("k")))
+
+    def reason(e: Column) -> Column:
+        has_keys = F.lit(True)
+        for k in RECORD_REQUIRED:
+            x = e["k"][k]
+            has_keys = has_keys & x.isNotNull() & ~F.is_variant_null(x)
+        return F.when(e["v"].isNull(), F.lit("unparseable")).when(~has_keys, F.lit("missing_key"))
+
+    return F.transform(keyed, lambda e: F.struct(
+        e["record"].alias("record"), e["v"].alias("v"), reason(e).alias("reject_reason")))
+
+
 def ingest_insight_pages(spark: SparkSession, landing_path: str) -> DataFrame:
     """Landed insight pages as one row per record element, with validity flags."""
     ensure_session(spark)
