@@ -224,9 +224,12 @@ def spend_forecast(spark: SparkSession, landing: str, horizon: int = 14, history
     days = span.select(
         "campaign_id", "last",
         F.explode(F.sequence(F.greatest("first", F.date_sub("last", history - 1)), "last")).alias("date_start"))
-    filled = days.join(daily, ["campaign_id", "date_start"], "left").select(
-        "campaign_id", "last", F.datediff("date_start", "last").alias("t"),
-        F.coalesce(F.col("spend"), F.lit(0)).cast("double").alias("y"))
+    # Null-safe on the campaign, so rows without a campaign id are forecast as one group.
+    on = F.col("s.campaign_id").eqNullSafe(F.col("d.campaign_id")) & (F.col("s.date_start") == F.col("d.date_start"))
+    filled = days.alias("s").join(daily.alias("d"), on, "left").select(
+        F.col("s.campaign_id").alias("campaign_id"), F.col("s.last").alias("last"),
+        F.datediff(F.col("s.date_start"), F.col("s.last")).alias("t"),
+        F.coalesce(F.col("d.spend"), F.lit(0)).cast("double").alias("y"))
     fit = filled.groupBy("campaign_id", "last").agg(
         F.regr_slope("y", "t").alias("slope"), F.regr_intercept("y", "t").alias("intercept"),
         F.avg("y").alias("mean"), F.count(F.lit(1)).alias("days_used"))
