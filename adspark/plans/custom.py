@@ -99,7 +99,8 @@ def custom_query(spark: SparkSession, table: str, select: list[str], where: str
 
 def custom_query_example(spark: SparkSession, landing: str) -> DataFrame:
     """Example: purchasing ad-days of the insights table, ordered by date and then spend."""
-    reports.ad_insights(spark, landing).createOrReplaceTempView("ad_insights")
+    cols = ("spend", "omni_purchase", "value_omni_purchase")
+    reports.ad_insights(spark, landing, columns=cols).createOrReplaceTempView("ad_insights")
     return custom_query(
         spark, "ad_insights",
         select=["account_id", "ad_id", "date_start", "publisher_platform", "platform_position", "spend",

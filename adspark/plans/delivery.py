@@ -237,7 +237,7 @@ def late_events_report(spark: SparkSession, landing: str, late_seconds: int = 86
 
 def reconcile_insights_delivery(spark: SparkSession, landing: str) -> DataFrame:
     """Reported daily insights against totals rebuilt from the event log, per ad, day and placement."""
-    rep = reports.ad_insights(spark, landing).groupBy(
+    rep = reports.ad_insights(spark, landing, columns=("spend", "impressions", "clicks")).groupBy(
         "ad_id", F.col("date_start").alias("date"), "publisher_platform", "platform_position").agg(
         F.sum("spend").cast(DECIMAL).alias("r_spend"), F.sum("impressions").alias("r_impr"),
         F.sum("clicks").alias("r_clicks"), F.lit(True).alias("r"))

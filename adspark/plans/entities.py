@@ -121,7 +121,7 @@ def hierarchy_integrity(spark: SparkSession, landing: str) -> DataFrame:
     camp = src.snapshots(spark, landing, "ad_campaigns")
     sets = src.snapshots(spark, landing, "ad_sets")
     ads = src.snapshots(spark, landing, "ads")
-    ins = reports.ad_insights(spark, landing).select(_trim("ad_id").alias("id"), _trim("ad_id").alias("parent"))
+    ins = reports.ad_insights(spark, landing, columns=()).select(_trim("ad_id").alias("id"), _trim("ad_id").alias("parent"))
 
     def orphans(kind: str, child: DataFrame, parents: DataFrame) -> DataFrame:
         c = child.where(F.col("parent").isNotNull()).distinct()

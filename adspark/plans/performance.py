@@ -21,7 +21,7 @@ from .reference_sql import ALLOWED_ACTION_TYPES, INSIGHT_FACTS_CTE, duck_clean
 
 def account_daily_kpis(spark: SparkSession, landing: str) -> DataFrame:
     """Daily account spend, delivery, purchases and derived CTR, CPC, CPM and ROAS."""
-    f = reports.ad_insights(spark, landing)
+    f = reports.ad_insights(spark, landing, columns=("spend", "impressions", "clicks", "omni_purchase", "value_omni_purchase"))
     agg = f.groupBy("account_id", "date_start").agg(
         dsum("spend").alias("spend"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
         dsum("omni_purchase").alias("purchases"), dsum("value_omni_purchase").alias("revenue"),
@@ -37,7 +37,8 @@ def account_daily_kpis(spark: SparkSession, landing: str) -> DataFrame:
 
 def weekly_account_performance(spark: SparkSession, landing: str) -> DataFrame:
     """Sunday-to-Saturday account roll-up with the days that had rows."""
-    f = reports.ad_insights(spark, landing).withColumn("week_start", week_start(F.col("date_start")))
+    f = reports.ad_insights(spark, landing, columns=("spend", "impressions", "clicks", "omni_purchase", "value_omni_purchase")).withColumn(
+        "week_start", week_start(F.col("date_start")))
     agg = f.groupBy("account_id", "week_start").agg(
         F.count_distinct("date_start").cast("int").alias("days"),
         dsum("spend").alias("spend"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
@@ -48,7 +49,8 @@ def weekly_account_performance(spark: SparkSession, landing: str) -> DataFrame:
 
 def monthly_campaign_performance(spark: SparkSession, landing: str) -> DataFrame:
     """Monthly campaign roll-up with its most frequent objective and placement count."""
-    f = reports.ad_insights(spark, landing).withColumn("month", month_start(F.col("date_start")))
+    cols = ("campaign_id", "objective", "spend", "impressions", "clicks", "link_click", "omni_purchase")
+    f = reports.ad_insights(spark, landing, columns=cols).withColumn("month", month_start(F.col("date_start")))
     return f.groupBy("campaign_id", "month").agg(
         # mode(deterministic) breaks ties toward the smallest value, i.e. code-point order.
         F.mode("objective", True).alias("objective"),
@@ -61,7 +63,8 @@ def monthly_campaign_performance(spark: SparkSession, landing: str) -> DataFrame
 
 def placement_mix(spark: SparkSession, landing: str) -> DataFrame:
     """Each placement's share of its account's monthly spend and impressions."""
-    f = reports.ad_insights(spark, landing).withColumn("month", month_start(F.col("date_start")))
+    f = reports.ad_insights(spark, landing, columns=("spend", "impressions")).withColumn(
+        "month", month_start(F.col("date_start")))
     agg = f.groupBy("account_id", "month", "publisher_platform", "platform_position").agg(
         dsum("spend").alias("spend"), F.sum("impressions").alias("impressions"),
     )
@@ -75,7 +78,8 @@ def placement_mix(spark: SparkSession, landing: str) -> DataFrame:
 
 def derive_roas(spark: SparkSession, landing: str) -> DataFrame:
     """Monthly campaign ROAS recomputed from summed revenue and spend, beside the reported count."""
-    f = reports.ad_insights(spark, landing).withColumn("month", month_start(F.col("date_start")))
+    cols = ("campaign_id", "spend", "value_omni_purchase", "roas_omni_purchase")
+    f = reports.ad_insights(spark, landing, columns=cols).withColumn("month", month_start(F.col("date_start")))
     agg = f.groupBy("campaign_id", "month").agg(
         dsum("spend").alias("spend"), dsum("value_omni_purchase").alias("revenue"),
         F.count("roas_omni_purchase").alias("reported_rows"),
@@ -96,8 +100,8 @@ def pixel_coverage_gap(spark: SparkSession, landing: str) -> DataFrame:
     from dataclasses import replace
 
     spec = replace(INSIGHTS_SPEC, action_types=DEFAULT_ACTION_TYPES + (PIXEL_PURCHASE,))
-    f = reports.ad_insights(spark, landing, spec)
     pixel = "offsite_conversion_fb_pixel_purchase"
+    f = reports.ad_insights(spark, landing, spec, columns=("omni_purchase", pixel))
     agg = f.groupBy("account_id", "date_start").agg(
         dsum("omni_purchase").alias("omni"), dsum(pixel).alias("pixel"),
     ).where(F.col("omni").isNotNull())
@@ -106,7 +110,7 @@ def pixel_coverage_gap(spark: SparkSession, landing: str) -> DataFrame:
 
 def top_ads_by_roas(spark: SparkSession, landing: str, k: int = 10) -> DataFrame:
     """Per account, the ``k`` ads with the highest return on spend over the whole table."""
-    f = reports.ad_insights(spark, landing)
+    f = reports.ad_insights(spark, landing, columns=("spend", "value_omni_purchase"))
     ads = f.groupBy("account_id", "ad_id").agg(dsum("spend").alias("spend"),
                                                 dsum("value_omni_purchase").alias("revenue"))
     eligible = ads.where((F.col("spend") > 0) & F.col("revenue").isNotNull()).withColumn(
@@ -119,7 +123,7 @@ def top_ads_by_roas(spark: SparkSession, landing: str, k: int = 10) -> DataFrame
 
 def trailing_7d_spend(spark: SparkSession, landing: str) -> DataFrame:
     """Per ad and day with rows: that day's spend and spend over the 7 days ending that day."""
-    f = reports.ad_insights(spark, landing)
+    f = reports.ad_insights(spark, landing, columns=("spend",))
     daily = f.groupBy("ad_id", "date_start").agg(dsum("spend").alias("day_spend"))
     day_no = F.unix_date(F.col("date_start"))
     w = Window.partitionBy("ad_id").orderBy(day_no).rangeBetween(-6, 0)
@@ -136,7 +140,7 @@ def spend_anomalies(spark: SparkSession, landing: str, lookback: int = 14, thres
     Days without rows between an account's first and last day count as 0.
     Only days with ``lookback`` earlier days in range are scored.
     """
-    f = reports.ad_insights(spark, landing)
+    f = reports.ad_insights(spark, landing, columns=("spend",))
     daily = f.groupBy("account_id", "date_start").agg(dsum("spend").alias("spend"))
     span = daily.groupBy("account_id").agg(F.min("date_start").alias("first"), F.max("date_start").alias("last"))
     days = span.select("account_id", "first",
@@ -162,7 +166,8 @@ def budget_pacing(spark: SparkSession, landing: str) -> DataFrame:
         F.col("id").alias("campaign_id"),
         (F.col("daily_budget").cast("decimal(38,0)") / 100).cast(DECIMAL).alias("budget"),
     )
-    spend = reports.ad_insights(spark, landing).groupBy("campaign_id", "date_start").agg(dsum("spend").alias("spend"))
+    spend = reports.ad_insights(spark, landing, columns=("campaign_id", "spend")).groupBy(
+        "campaign_id", "date_start").agg(dsum("spend").alias("spend"))
     j = spend.join(budgets, "campaign_id")
     pace = ratio(F.col("spend"), F.col("budget"))
     return j.select("campaign_id", "date_start", "spend", "budget", pace.alias("pace"), (pace > 1).alias("over"))
@@ -170,7 +175,7 @@ def budget_pacing(spark: SparkSession, landing: str) -> DataFrame:
 
 def cost_per_action(spark: SparkSession, landing: str) -> DataFrame:
     """Cost per result for each campaign and allow-listed action type; types are never added together."""
-    f = reports.ad_insights(spark, landing)
+    f = reports.ad_insights(spark, landing, columns=("campaign_id", "spend", *DEFAULT_ACTION_TYPES))
     long = f.select(
         "campaign_id", "spend",
         F.explode(F.array(*[F.struct(F.lit(t).alias("action_type"), F.col(t).alias("n"))
@@ -183,7 +188,8 @@ def cost_per_action(spark: SparkSession, landing: str) -> DataFrame:
 
 def video_completion_rates(spark: SparkSession, landing: str) -> DataFrame:
     """Per video ad: plays and the share of plays reaching each quarter."""
-    f = reports.ad_insights(spark, landing)
+    f = reports.ad_insights(spark, landing, columns=(
+        "video_play", "video_p25_watched", "video_p50_watched", "video_p75_watched", "video_p100_watched"))
     agg = f.groupBy("ad_id").agg(
         F.sum("video_play").alias("plays"), F.sum("video_p25_watched").alias("p25"),
         F.sum("video_p50_watched").alias("p50"), F.sum("video_p75_watched").alias("p75"),
@@ -195,7 +201,7 @@ def video_completion_rates(spark: SparkSession, landing: str) -> DataFrame:
 def currency_spend_daily(spark: SparkSession, landing: str) -> DataFrame:
     """Daily spend per account currency, without conversion."""
     cur = reports.accounts_report(spark, landing).select("account_id", "currency")
-    f = reports.ad_insights(spark, landing).select("account_id", "date_start", "spend")
+    f = reports.ad_insights(spark, landing, columns=("spend",)).select("account_id", "date_start", "spend")
     j = f.join(cur, "account_id", "left")
     return j.groupBy("currency", "date_start").agg(dsum("spend").alias("spend"),
                                                   F.count_distinct("account_id").alias("accounts"))
@@ -203,7 +209,7 @@ def currency_spend_daily(spark: SparkSession, landing: str) -> DataFrame:
 
 def sort_report(spark: SparkSession, landing: str) -> DataFrame:
     """Insights keys numbered in the declared order (date_start, ad_id, then the rest of the key)."""
-    f = reports.ad_insights(spark, landing).select(
+    f = reports.ad_insights(spark, landing, columns=()).select(
         "account_id", "ad_id", "date_start", "publisher_platform", "platform_position")
     order = [F.col(c).asc_nulls_first() for c in
              ("date_start", "ad_id", "account_id", "publisher_platform", "platform_position")]
@@ -218,7 +224,7 @@ def spend_forecast(spark: SparkSession, landing: str, horizon: int = 14, history
     zero. The fit uses Spark's regression aggregates, so it stays one
     aggregation per campaign.
     """
-    f = reports.ad_insights(spark, landing)
+    f = reports.ad_insights(spark, landing, columns=("campaign_id", "spend"))
     daily = f.groupBy("campaign_id", "date_start").agg(F.coalesce(dsum("spend"), F.lit(0)).alias("spend"))
     span = daily.groupBy("campaign_id").agg(F.max("date_start").alias("last"), F.min("date_start").alias("first"))
     days = span.select(

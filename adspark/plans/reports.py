@@ -150,11 +150,13 @@ def insight_records(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def flatten_insights(recs: DataFrame, spec: ReportSpec = INSIGHTS_SPEC, action_types=None) -> DataFrame:
+def flatten_insights(recs: DataFrame, spec: ReportSpec = INSIGHTS_SPEC, action_types=None,
+                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed, flattened insight rows from parsed records (column ``v``).
 
     Built as SQL text, one expression per output column, so that the
     hundred-column projection costs one call per column to assemble.
+    Columns named in ``carry`` pass through unchanged after the report's own.
     """
     families = spec.families
     if action_types is None:
@@ -163,13 +165,18 @@ def flatten_insights(recs: DataFrame, spec: ReportSpec = INSIGHTS_SPEC, action_t
     names = dict(VIDEO_FIELDS)
     scalar_struct = "struct<" + ", ".join(f"{sql_ident(f)}: string" for f in scalars) + ">"
     video_struct = "struct<" + ", ".join(f"{sql_ident(f)}: array<variant>" for f in spec.video_fields) + ">"
+    kept = [sql_ident(c) for c in carry]
+
+    def typed(f: str) -> str:
+        kind = INSIGHT_KINDS.get(f, "string")
+        expr = "__s." + sql_ident(f)
+        # Dates are cleaned before the cast, as the de-duplication key is.
+        return convert_sql(kind, clean_text_sql(expr) if kind == "date" else expr)
+
     base = recs.selectExpr(
-        "v", f"try_variant_get(v, '$', '{scalar_struct}') AS __s",
+        "v", *kept, f"try_variant_get(v, '$', '{scalar_struct}') AS __s",
         f"try_variant_get(v, '$', '{video_struct}') AS __video" if spec.video_fields else "NULL AS __video",
-    ).selectExpr(
-        "v", "__video",
-        *[f"{convert_sql(INSIGHT_KINDS.get(f, 'string'), '__s.' + sql_ident(f))} AS {sql_ident(f)}" for f in scalars],
-    )
+    ).selectExpr("v", "__video", *kept, *[f"{typed(f)} AS {sql_ident(f)}" for f in scalars])
     pivoted, action_names = pivot_declared(base, "v", families, action_types, tuple(scalars))
 
     def first_value(f: str) -> str:
@@ -180,10 +187,12 @@ def flatten_insights(recs: DataFrame, spec: ReportSpec = INSIGHTS_SPEC, action_t
         *[f"try_cast({sql_ident(n)} AS {DECIMAL}) AS {sql_ident(n)}" if n not in scalars else sql_ident(n)
           for n in action_names],
         *[f"{convert_sql('count', first_value(f))} AS {sql_ident(names[f])}" for f in spec.video_fields],
+        *kept,
     )
 
 
-def ad_insights(spark: SparkSession, landing: str, spec: ReportSpec = INSIGHTS_SPEC) -> DataFrame:
+def ad_insights(spark: SparkSession, landing: str, spec: ReportSpec = INSIGHTS_SPEC,
+                columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """The daily insights fact table (97 columns with the default spec).
 
     One row per (account_id, ad_id, date_start, publisher_platform,
@@ -192,10 +201,25 @@ def ad_insights(spark: SparkSession, landing: str, spec: ReportSpec = INSIGHTS_S
     figures) the record fetched last wins, then the higher page_id, then
     the later position. Actions are pivoted over the spec's allow-list,
     video metrics take the first entry, strings are cleaned and numbers typed.
+
+    Each record is typed where it is read; the de-duplication then moves
+    typed values, not whole records. ``columns`` names the fact columns a
+    caller needs (the key always comes along): only those are computed and
+    carried through the shuffle, which matters when a roll-up uses a few of
+    the hundred columns.
     """
-    recs = insight_records(spark, landing)
-    newest = latest_per_key(recs, list(INSIGHT_KEY), ["fetched_at", "page_id", "position"])
-    return flatten_insights(newest, spec)
+    order = ("fetched_at", "page_id", "position")
+    recs = valid_records(spark, landing).where(F.col("report_name").isin(*INSIGHTS_REPORTS))
+    flat = flatten_insights(recs.select(*order, "v"), spec, carry=order)
+    facts = [c for c in flat.columns if c not in order]
+    if columns is not None:
+        unknown = set(columns) - set(facts)
+        if unknown:
+            raise ValueError(f"not columns of the insights table: {sorted(unknown)}")
+        wanted = set(columns) | set(INSIGHT_KEY)
+        facts = [c for c in facts if c in wanted]
+    newest = latest_per_key(flat.select(*facts, *order), list(INSIGHT_KEY), list(order))
+    return newest.select(*facts)
 
 
 def _field_sql(name: str) -> str:

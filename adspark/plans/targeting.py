@@ -18,7 +18,7 @@ from .reference_sql import INSIGHT_FACTS_CTE, duck_clean, duck_latest
 
 
 def _adset_totals(spark: SparkSession, landing: str) -> DataFrame:
-    return reports.ad_insights(spark, landing).groupBy("adset_id").agg(
+    return reports.ad_insights(spark, landing, columns=("adset_id", "spend", "omni_purchase")).groupBy("adset_id").agg(
         dsum("spend").alias("spend"), dsum("omni_purchase").alias("purchases"))
 
 
