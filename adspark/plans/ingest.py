@@ -11,11 +11,16 @@ from ..specs import INSIGHTS_REPORTS, load_specs
 from . import extracts, reports
 
 
+def quarantine(spark: SparkSession, landing: str) -> DataFrame:
+    """Write the records that are not valid insight rows to table ``quarantine``; return the stored table."""
+    rows = page_rows(spark, landing)
+    return write_table(rows.where(~F.col("valid")), f"{warehouse_for(spark, landing)}/quarantine")
+
+
 def ingest_insight_pages(spark: SparkSession, landing: str) -> DataFrame:
     """One row per landed record with its validity; invalid records go to table ``quarantine``."""
-    rows = page_rows(spark, landing)
-    write_table(rows.where(~F.col("valid")), f"{warehouse_for(spark, landing)}/quarantine")
-    return rows
+    quarantine(spark, landing)
+    return page_rows(spark, landing)
 
 
 def refresh_all_reports(spark: SparkSession, landing: str, parallel: int = 6) -> DataFrame:
@@ -52,7 +57,8 @@ def refresh_all_reports(spark: SparkSession, landing: str, parallel: int = 6) ->
         df = build(spark, landing)
         written = spark.read.parquet(f"{warehouse_for(spark, landing)}/{table}").count()
         if name == "ad_insights_report":
-            rej = ingest_insight_pages(spark, landing).where(~F.col("valid")).count()
+            # Counted from the stored quarantine table, not by parsing the pages again.
+            rej = quarantine(spark, landing).count()
         else:
             rej = rejected.get(name, 0)
         return table, written, len(df.columns), int(rej)
