@@ -122,6 +122,7 @@ def _pages(fetch, specs: dict[str, ReportSpec], base_url: str, page_size: int, m
                             except ValueError:
                                 body = None
                             if isinstance(body, dict) and isinstance(body.get("data"), list):
+                                cls = None  # answered: an earlier attempt's failure no longer applies
                                 break
                             cls = "fatal"
                         else:
