@@ -4,7 +4,8 @@
 task. ``global_row_number`` instead range-partitions by the sort key, numbers
 rows inside each partition, and adds each partition's offset: the per-
 partition counts are one row per partition, so the offset table is bounded
-by the partition count and safe to broadcast.
+by the partition count and safe to broadcast. The numbered rows are
+checkpointed, so the counts and the rows come from one range assignment.
 """
 
 from __future__ import annotations
@@ -12,14 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no",
                       partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` (a permutation of 1..n)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range boundaries come from a sample of the input, and a plan that uses the numbered rows
+    # twice (for the counts and for the join) could sample twice and disagree. The numbered rows
+    # are therefore saved once to the shared checkpoint folder and both uses read that copy.
+    checkpoint_dir(spark)
     ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)))
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order))).checkpoint(
+        eager=True)
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",

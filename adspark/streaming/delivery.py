@@ -9,26 +9,26 @@ loses nor repeats events. The landed table is itself a stream source for:
 * ``delivery_stream_hourly`` - running hourly totals per ad, kept in the
   aggregation state and upserted into a table after each micro-batch;
 * ``stream_spend_alerts`` - the first event at which an account-day's
-  cumulative spend reaches a threshold, emitted once by a stateful operator.
+  cumulative spend reaches a threshold, found per micro-batch with batch
+  operators and a state table, and emitted once.
 
 Late events are never dropped: none of the operators uses a watermark, so
-their state is kept per key (delivery_id, ad-hour, account-day). Spark's
-state store partitions that state by key across the cluster.
+their state is kept per key (delivery_id, ad-hour, account-day), in Spark's
+state store or in a table partitioned by key.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.metrics import micros_to_units
 from ..operators.upsert import upsert
-from ..session import warehouse_for, warehouse_root
+from ..session import checkpoint_dir, warehouse_for, warehouse_root
 from ..sources.pages import ensure_session
 from ..sources.schemas import AD_DELIVERY_DDL
 
@@ -114,57 +114,128 @@ def delivery_stream_hourly(spark: SparkSession, landing: str) -> DataFrame:
 
 ALERT_SCHEMA = ("account_id string, day date, trigger_delivery_id bigint, trigger_ingested_at timestamp, "
                 "spend_at_trigger decimal(18,6)")
-ALERT_STATE = "spent_micros long, alerted boolean"
-
-
-def _alert_once(threshold_micros: int):
-    def fire(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        spent, alerted = state.get if state.exists else (0, False)
-        out = []
-        if not alerted:
-            pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ingested_at", "delivery_id"])
-            running = spent + pdf["spend_micros"].fillna(0).astype("int64").cumsum()
-            hit = running >= threshold_micros
-            if hit.any():
-                i = int(hit.to_numpy().argmax())
-                row = pdf.iloc[i]
-                out.append({"account_id": key[0], "day": key[1], "trigger_delivery_id": int(row["delivery_id"]),
-                            "trigger_ingested_at": row["ingested_at"],
-                            "spend_at_trigger": int(running.iloc[i])})
-                alerted = True
-            spent = int(running.iloc[-1]) if len(running) else spent
-        else:
-            for _ in batches:
-                pass
-        state.update((spent, alerted))
-        if out:
-            frame = pd.DataFrame(out)
-            from decimal import Decimal
-            frame["spend_at_trigger"] = [Decimal(v).scaleb(-6) for v in frame["spend_at_trigger"]]
-            yield frame
-    return fire
+ALERT_KEY = ["account_id", "day"]
+STATE_COLUMNS = ["account_id", "day", "batch_id", "spent_before", "spent_after", "alerted_before",
+                 "alerted_after"]
+
+
+def _same_key(left: DataFrame, right: DataFrame):
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in ALERT_KEY])
+
+
+def _prior_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
+    """Spend and alert flag of each account-day before micro-batch ``batch_id``.
+
+    A state row keeps the values before and after the batch that last
+    changed it, so a batch replayed after a restart starts from the same
+    values it started from the first time.
+    """
+    try:
+        st = spark.read.parquet(state_path)
+    except AnalysisException:
+        return None
+    earlier = F.col("batch_id") < F.lit(batch_id)
+    return st.select(
+        *ALERT_KEY,
+        F.when(earlier, F.col("spent_after")).otherwise(F.col("spent_before")).alias("prior_spent"),
+        F.when(earlier, F.col("alerted_after")).otherwise(F.col("alerted_before")).alias("prior_alerted"))
+
+
+def _crossing_events(events: DataFrame, crossing: DataFrame, threshold_micros: int, partitions: int) -> DataFrame:
+    """The first event of each crossing account-day at which its running spend reaches the threshold.
+
+    A running sum over one account-day in stream order is a prefix sum. It
+    is computed without putting a large account-day in one task: the
+    group's events are range-partitioned by (key, stream order), each
+    range partition sums its part of every group, those part sums (one row
+    per group and partition) give each part's offset, and the running sum
+    is finished inside each part.
+    """
+    def same(a: str, b: str):
+        return reduce(lambda x, y: x & y, [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in ALERT_KEY])
+
+    # The crossing groups are at most the account-days of one batch; AQE broadcasts them when small.
+    ev = events.alias("e").join(crossing.alias("c"), same("e", "c")).select(
+        *[F.col(f"e.{k}").alias(k) for k in ALERT_KEY], "e.delivery_id", "e.ingested_at", "e.spend", "c.prior_spent")
+    order = [*ALERT_KEY, "ingested_at", "delivery_id"]
+    # Range boundaries come from a sample, so the assignment is saved once (to the shared
+    # checkpoint folder) and both the part sums and the running sums read that same copy.
+    checkpoint_dir(events.sparkSession)
+    ranged = ev.repartitionByRange(partitions, *order).withColumn("__part", F.spark_partition_id()).checkpoint(
+        eager=True)
+    parts = ranged.groupBy(*ALERT_KEY, "__part").agg(F.sum("spend").alias("__part_spend"))
+    before = Window.partitionBy(*ALERT_KEY).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(*ALERT_KEY, "__part",
+                           F.coalesce(F.sum("__part_spend").over(before), F.lit(0)).alias("__offset"))
+    local = Window.partitionBy(*ALERT_KEY, "__part").orderBy("ingested_at", "delivery_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = ranged.select("*", F.sum("spend").over(local).alias("__local"))
+    j = running.alias("r").join(offsets.alias("o"), same("r", "o") & (F.col("r.__part") == F.col("o.__part")))
+    j = j.select(*[F.col(f"r.{k}").alias(k) for k in ALERT_KEY], "r.delivery_id", "r.ingested_at",
+                 (F.col("r.prior_spent") + F.col("o.__offset") + F.col("r.__local")).alias("run"))
+    hits = j.where(F.col("run") >= F.lit(threshold_micros))
+    first = hits.groupBy(*ALERT_KEY).agg(F.min_by(
+        F.struct("delivery_id", "ingested_at", "run"), F.struct("ingested_at", "delivery_id")).alias("t"))
+    return first.select(*ALERT_KEY, F.col("t.delivery_id").alias("trigger_delivery_id"),
+                        F.col("t.ingested_at").alias("trigger_ingested_at"),
+                        micros_to_units(F.col("t.run")).alias("spend_at_trigger"))
 
 
 def stream_spend_alerts(spark: SparkSession, landing: str, threshold: float = 1.0) -> DataFrame:
     """Alert once per account-day when its cumulative spend first reaches ``threshold`` currency units.
 
-    Spend accumulates in stream order (ingested_at, then delivery_id). The
-    running total and an "alerted" flag live in the state of a stateful
-    pandas operator keyed by (account_id, day); alerts go to the exactly-
-    once table ``spend_alerts``, so a restart emits no alert twice.
+    Spend accumulates in stream order (ingested_at, then delivery_id). Each
+    micro-batch is handled with batch operators: the batch's spend per
+    account-day (combined map-side), the spend before the batch from a
+    state table, and, only for account-days that cross the threshold in
+    this batch, the exact trigger event by a distributed running sum. The
+    alerts (table ``spend_alerts_<micros>``) and the state are upserted by
+    account-day, so a batch replayed after a restart writes the same rows
+    and no alert appears twice.
     """
     ensure_session(spark)
-    table = f"{warehouse_for(spark, landing)}/spend_alerts"
     threshold_micros = int(round(threshold * 1_000_000))
+    table = f"{warehouse_for(spark, landing)}/spend_alerts_{threshold_micros}"
+    state_path = f"{table}__state"
     events = _landed_events(spark, landing).select(
-        "account_id", F.to_date("event_time").alias("day"), "delivery_id", "ingested_at", "spend_micros")
-    alerts = events.groupBy("account_id", "day").applyInPandasWithState(
-        _alert_once(threshold_micros), ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-    query = (alerts.writeStream.format("parquet").outputMode("append")
+        "account_id", F.to_date("event_time").alias("day"), "delivery_id", "ingested_at",
+        F.coalesce(F.col("spend_micros"), F.lit(0)).alias("spend"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        totals = batch.groupBy(*ALERT_KEY).agg(F.sum("spend").alias("batch_spend"))
+        prior = _prior_state(session, state_path, batch_id)
+        if prior is None:
+            g = totals.select("*", F.lit(0).cast("bigint").alias("prior_spent"), F.lit(False).alias("prior_alerted"))
+        else:
+            j = totals.join(prior, _same_key(totals, prior), "left")
+            g = j.select(*[totals[k] for k in ALERT_KEY], "batch_spend",
+                         F.coalesce(prior["prior_spent"], F.lit(0).cast("bigint")).alias("prior_spent"),
+                         F.coalesce(prior["prior_alerted"], F.lit(False)).alias("prior_alerted"))
+        g = g.withColumn("crosses", ~F.col("prior_alerted")
+                         & (F.col("prior_spent") + F.col("batch_spend") >= F.lit(threshold_micros)))
+        g = g.cache()
+        crossing = g.where("crosses").select(*ALERT_KEY, "prior_spent")
+        alerts = _crossing_events(batch, crossing, threshold_micros,
+                                  int(session.conf.get("spark.sql.shuffle.partitions")))
+        upsert(alerts.select(*ALERT_KEY, "trigger_delivery_id", "trigger_ingested_at", "spend_at_trigger"),
+               table, ALERT_KEY)
+        state = g.select(*ALERT_KEY, F.lit(batch_id).cast("bigint").alias("batch_id"),
+                         F.col("prior_spent").alias("spent_before"),
+                         (F.col("prior_spent") + F.col("batch_spend")).alias("spent_after"),
+                         F.col("prior_alerted").alias("alerted_before"),
+                         (F.col("prior_alerted") | F.col("crosses")).alias("alerted_after"))
+        upsert(state.select(*STATE_COLUMNS), state_path, ALERT_KEY)
+        g.unpersist()
+
+    query = (events.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", _checkpoint(spark, landing, f"spend_alerts_{threshold_micros}"))
-             .trigger(availableNow=True).start(f"{table}_{threshold_micros}"))
+             .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{table}_{threshold_micros}")
+    try:
+        return spark.read.schema(ALERT_SCHEMA).parquet(table)
+    except AnalysisException:
+        return spark.createDataFrame([], ALERT_SCHEMA)
 
 
 # --- reference SQL (DuckDB) restating the final tables once the log is consumed ---------

@@ -77,3 +77,20 @@ def test_dedup_is_exactly_once_across_restarts(spark, landing_dir):
     # Account a on 2025-01-01 in ingest order: 0.4 (id 1), 0.8 (id 2), 1.3 (id 5) -> alert at id 5.
     assert [(a.account_id, a.trigger_delivery_id, float(a.spend_at_trigger)) for a in alerts] == [("a", 5, 1.3)]
     assert len(streams.stream_spend_alerts(spark, landing_dir, threshold=1.0).collect()) == 1
+
+
+def test_spend_alert_carries_spend_across_batches(spark, landing_dir):
+    import os
+
+    folder = f"{landing_dir}/ad_delivery.parquet"
+    os.makedirs(folder)
+    pq.write_table(_events(FIRST), f"{folder}/part-0.parquet")
+    # Account a after the first file: 0.4 + 0.4 + 0.3 = 1.1, below 1.2.
+    assert streams.stream_spend_alerts(spark, landing_dir, threshold=1.2).count() == 0
+    pq.write_table(_events(SECOND), f"{folder}/part-1.parquet")
+    alerts = streams.stream_spend_alerts(spark, landing_dir, threshold=1.2).collect()
+    # The second batch's first event of a in stream order (id 5, +0.5) takes it to 1.6.
+    assert [(a.account_id, a.trigger_delivery_id, a.spend_at_trigger) for a in alerts] == [
+        ("a", 5, Decimal("1.600000"))]
+    # A rerun with nothing new emits nothing again.
+    assert streams.stream_spend_alerts(spark, landing_dir, threshold=1.2).count() == 1
