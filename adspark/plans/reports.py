@@ -191,8 +191,22 @@ def flatten_insights(recs: DataFrame, spec: ReportSpec = INSIGHTS_SPEC, action_t
     )
 
 
+def usable_insight_records(spark: SparkSession, landing: str, records: DataFrame | None = None) -> DataFrame:
+    """Valid records of both insights report names.
+
+    ``records`` is an already parsed copy of the landed pages (as
+    ``page_records`` returns them); without it the pages are read and parsed.
+    """
+    if records is None:
+        recs = valid_records(spark, landing)
+    else:
+        ensure_session(spark)
+        recs = records.where("valid")
+    return recs.where(F.col("report_name").isin(*INSIGHTS_REPORTS))
+
+
 def ad_insights(spark: SparkSession, landing: str, spec: ReportSpec = INSIGHTS_SPEC,
-                columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
+                columns: tuple[str, ...] | list[str] | None = None, records: DataFrame | None = None) -> DataFrame:
     """The daily insights fact table (97 columns with the default spec).
 
     One row per (account_id, ad_id, date_start, publisher_platform,
@@ -209,7 +223,7 @@ def ad_insights(spark: SparkSession, landing: str, spec: ReportSpec = INSIGHTS_S
     the hundred columns.
     """
     order = ("fetched_at", "page_id", "position")
-    recs = valid_records(spark, landing).where(F.col("report_name").isin(*INSIGHTS_REPORTS))
+    recs = usable_insight_records(spark, landing, records)
     flat = flatten_insights(recs.select(*order, "v"), spec, carry=order)
     facts = [c for c in flat.columns if c not in order]
     if columns is not None:
@@ -227,14 +241,14 @@ def _field_sql(name: str) -> str:
     return f"try_variant_get(v, {sql_str(json_path(name))}, 'string')"
 
 
-def ad_dimensions(spark: SparkSession, landing: str) -> DataFrame:
+def ad_dimensions(spark: SparkSession, landing: str, records: DataFrame | None = None) -> DataFrame:
     """One row per ad with its newest attributes and its account's reported date span.
 
     One pass over the records: an aggregation per (ad, account) keeps the
     newest attributes and the first and last day; the per-ad choice and the
     per-account span are then taken from that much smaller table.
     """
-    recs = valid_records(spark, landing).where(F.col("report_name").isin(*INSIGHTS_REPORTS))
+    recs = usable_insight_records(spark, landing, records)
     attrs = recs.selectExpr(
         *[f"{clean_text_sql(_field_sql(c))} AS {sql_ident(c)}" for c in DIMENSION_COLUMNS],
         f"try_cast({clean_text_sql(_field_sql('date_start'))} AS date) AS day",
@@ -286,14 +300,14 @@ def build_ad_summary_report(spark: SparkSession, landing: str) -> DataFrame:
     return _load(ad_summary_report(spark, landing), spark, landing, "ads", ["id"])
 
 
-def build_ad_dimensions(spark: SparkSession, landing: str) -> DataFrame:
+def build_ad_dimensions(spark: SparkSession, landing: str, records: DataFrame | None = None) -> DataFrame:
     """Build and write table ``ad_dimensions`` (keyed by ad_id)."""
-    return _load(ad_dimensions(spark, landing), spark, landing, "ad_dimensions", ["ad_id"])
+    return _load(ad_dimensions(spark, landing, records), spark, landing, "ad_dimensions", ["ad_id"])
 
 
-def build_ad_insights(spark: SparkSession, landing: str) -> DataFrame:
+def build_ad_insights(spark: SparkSession, landing: str, records: DataFrame | None = None) -> DataFrame:
     """Build the insights fact table and upsert it into ``ad_insights``, partitioned by date_start."""
-    return _load(ad_insights(spark, landing), spark, landing, "ad_insights", list(INSIGHT_KEY),
+    return _load(ad_insights(spark, landing, records=records), spark, landing, "ad_insights", list(INSIGHT_KEY),
                  partition_by=["date_start"], merge=True)
 
 

@@ -88,3 +88,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     # An explicit schema keeps partition values typed as written (digit-string
     # ids stay strings) and the select restores the column order.
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created in this run (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

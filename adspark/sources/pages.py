@@ -116,13 +116,14 @@ def _parsed_elements(data: Column) -> Column:
         e["record"].alias("record"), e["v"].alias("v"), reason(e).alias("reject_reason")))
 
 
+# Columns of the ingested record table, in order.
+INGEST_COLUMNS = ("page_id", "position", "request_id", "account_id", "fetched_at", "record", "valid", "reject_reason")
+
+
 def ingest_insight_pages(spark: SparkSession, landing_path: str) -> DataFrame:
     """Landed insight pages as one row per record element, with validity flags."""
     ensure_session(spark)
-    recs = page_records(landing.insight_pages(spark, landing_path))
-    return recs.select(
-        "page_id", "position", "request_id", "account_id", "fetched_at", "record", "valid", "reject_reason"
-    )
+    return page_records(landing.insight_pages(spark, landing_path)).select(*INGEST_COLUMNS)
 
 
 def object_records(spark: SparkSession, landing_path: str) -> DataFrame:

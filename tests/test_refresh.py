@@ -29,6 +29,9 @@ def test_refresh_writes_six_tables_and_reruns_to_the_same_tables(spark, landing)
         invalid = ingest_insight_pages(spark, landing).where(~F.col("valid")).count()
         assert out["ad_insights"].rejected == invalid
         first = _snapshot(spark, landing)
+        # The parsed pages were staged for this run only.
+        import os
+        assert not [n for n in os.listdir(warehouse_for(spark, landing)) if n.startswith("_parsed_pages")]
         again = {r.table_name: r for r in ingest.refresh_all_reports(spark, landing).collect()}
         assert {t: r.rows for t, r in again.items()} == {t: r.rows for t, r in out.items()}
         assert _snapshot(spark, landing) == first
