@@ -101,9 +101,11 @@ def delivery_stream_hourly(spark: SparkSession, landing: str) -> DataFrame:
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # The table is partitioned by the hour's day, so a batch rewrites only the days it touched.
         rows = batch.select("ad_id", "hour", "impressions", "clicks", "actions",
-                            micros_to_units(F.col("spend_micros")).alias("spend"), "last_ingested")
-        upsert(rows, table, ["ad_id", "hour"])
+                            micros_to_units(F.col("spend_micros")).alias("spend"), "last_ingested",
+                            F.to_date("hour").alias("day"))
+        upsert(rows, table, ["ad_id", "hour"], partition_by=["day"])
 
     query = (hourly.writeStream.outputMode("update").foreachBatch(merge)
              .option("checkpointLocation", _checkpoint(spark, landing, "delivery_hourly"))
@@ -218,14 +220,15 @@ def stream_spend_alerts(spark: SparkSession, landing: str, threshold: float = 1.
         crossing = g.where("crosses").select(*ALERT_KEY, "prior_spent")
         alerts = _crossing_events(batch, crossing, threshold_micros,
                                   int(session.conf.get("spark.sql.shuffle.partitions")))
+        # Both tables are keyed by account-day and partitioned by day: a batch rewrites only its days.
         upsert(alerts.select(*ALERT_KEY, "trigger_delivery_id", "trigger_ingested_at", "spend_at_trigger"),
-               table, ALERT_KEY)
+               table, ALERT_KEY, partition_by=["day"])
         state = g.select(*ALERT_KEY, F.lit(batch_id).cast("bigint").alias("batch_id"),
                          F.col("prior_spent").alias("spent_before"),
                          (F.col("prior_spent") + F.col("batch_spend")).alias("spent_after"),
                          F.col("prior_alerted").alias("alerted_before"),
                          (F.col("prior_alerted") | F.col("crosses")).alias("alerted_after"))
-        upsert(state.select(*STATE_COLUMNS), state_path, ALERT_KEY)
+        upsert(state.select(*STATE_COLUMNS), state_path, ALERT_KEY, partition_by=["day"])
         g.unpersist()
 
     query = (events.writeStream.foreachBatch(on_batch)
@@ -233,7 +236,8 @@ def stream_spend_alerts(spark: SparkSession, landing: str, threshold: float = 1.
              .trigger(availableNow=True).start())
     _run(query)
     try:
-        return spark.read.schema(ALERT_SCHEMA).parquet(table)
+        cols = [c.split()[0] for c in ALERT_SCHEMA.split(", ")]
+        return spark.read.schema(ALERT_SCHEMA).parquet(table).select(*cols)
     except AnalysisException:
         return spark.createDataFrame([], ALERT_SCHEMA)
 
