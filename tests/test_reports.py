@@ -143,3 +143,17 @@ def test_insights_with_dimensions_adds_the_ad_attributes(spark, landing):
     dims = {r.ad_id: r.attribution_setting for r in reports.ad_dimensions(spark, landing).collect()}
     for r in joined.select("ad_id", "attribution_setting").where(F.col("ad_id").isNotNull()).collect():
         assert r.attribution_setting == dims.get(r.ad_id)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fact_columns_subset_equals_the_full_table(spark, data_dir, folder):
+    landing = str(data_dir / folder)
+    full = reports.ad_insights(spark, landing)
+    key = ["account_id", "ad_id", "date_start", "publisher_platform", "platform_position"]
+    for cols in [(), ("spend",), ("campaign_id", "spend", "omni_purchase", "video_p25_watched")]:
+        part = reports.ad_insights(spark, landing, columns=cols)
+        assert part.columns == [c for c in full.columns if c in set(key) | set(cols)]
+        want = sorted(map(repr, full.select(*part.columns).collect()))
+        assert sorted(map(repr, part.collect())) == want, cols
+    with pytest.raises(ValueError):
+        reports.ad_insights(spark, landing, columns=("no_such_column",))
