@@ -241,12 +241,15 @@ def reconcile_insights_delivery(spark: SparkSession, landing: str) -> DataFrame:
         "ad_id", F.col("date_start").alias("date"), "publisher_platform", "platform_position").agg(
         F.sum("spend").cast(DECIMAL).alias("r_spend"), F.sum("impressions").alias("r_impr"),
         F.sum("clicks").alias("r_clicks"), F.lit(True).alias("r"))
-    # An ad's rows of the daily table may differ in account, campaign or ad set
-    # ids; they are summed so that each compared key occurs once per side.
-    reb = delivery_daily(spark, landing).groupBy(
-        "ad_id", F.col("day").alias("date"), "publisher_platform", "platform_position").agg(
-        F.sum("spend").cast(DECIMAL).alias("d_spend"), F.sum("impressions").alias("d_impr"),
-        F.sum("clicks").alias("d_clicks"), F.lit(True).alias("d"))
+    # The rebuilt totals are delivery_daily's sums per ad, day and placement. They
+    # need no reach, so they are one aggregation of the events (combined
+    # map-side), without delivery_daily's per-person step.
+    ev = _with_day(events(spark, landing, [
+        "event_time", "ad_id", "publisher_platform", "platform_position", "event_type", "spend_micros"]))
+    reb = ev.groupBy("ad_id", F.col("day").alias("date"), "publisher_platform", "platform_position").agg(
+        micros_to_units(F.sum("spend_micros")).alias("d_spend"),
+        F.count_if(F.col("event_type") == "impression").alias("d_impr"),
+        F.count_if(F.col("event_type") == "click").alias("d_clicks"), F.lit(True).alias("d"))
     j = rep.join(reb, ["ad_id", "date", "publisher_platform", "platform_position"], "full_outer")
     side = F.when(F.col("r") & F.col("d"), "both").when(F.col("r"), "reported_only").otherwise("delivery_only")
     return j.select(
