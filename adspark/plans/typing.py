@@ -1,9 +1,14 @@
-"""Typing of report columns: API text to Spark types, with bad values as NULL."""
+"""Typing of report columns: API text to Spark types, with bad values as NULL.
+
+A typed report can optionally be finished by filling NULLs by column type
+and by dropping rows without impressions.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.text import clean_text
 
@@ -79,3 +84,38 @@ def convert_sql(kind: str, expr: str) -> str:
     if kind == "date":
         return f"try_cast({expr} AS date)"
     raise ValueError(f"no SQL form for column kind {kind!r}")
+
+
+# --- optional finishing of a typed report ------------------------------------------------
+
+_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
+_DATETIME = (T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def fill_missing(df: DataFrame, numeric=None, datetime=None, text=None) -> DataFrame:
+    """Replace NULLs by column type: numbers, dates and times, and strings.
+
+    A kind whose value is None is left as it is. Nested and other columns
+    are never filled. It is a plain projection, so it adds no shuffle.
+    """
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        dt = f.dataType
+        if numeric is not None and isinstance(dt, _NUMERIC):
+            c = F.coalesce(c, F.lit(numeric).cast(dt))
+        elif datetime is not None and isinstance(dt, _DATETIME):
+            c = F.coalesce(c, F.lit(datetime).cast(dt))
+        elif text is not None and isinstance(dt, T.StringType):
+            c = F.coalesce(c, F.lit(text))
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
+
+
+def drop_zero_impressions(df: DataFrame, column: str = "impressions") -> DataFrame:
+    """Drop rows whose impressions are zero, whether held as a number or as text ("0", " 0.0 ").
+
+    A NULL or unreadable value is not known to be zero, so its row is kept.
+    """
+    value = F.trim(F.col(column).cast("string")).try_cast("decimal(38,6)")
+    return df.where(value.isNull() | (value != 0))

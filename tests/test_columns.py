@@ -95,3 +95,29 @@ def test_normalize_account_id(spark):
     got = {r.i: r.n for r in df.select("i", normalize_account_id(F.col("a")).alias("n")).collect()}
     for i, (_, want) in enumerate(ACCOUNT_CASES):
         assert got[i] == want, ACCOUNT_CASES[i]
+
+
+def test_fill_missing_by_column_type(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from adspark.plans.typing import fill_missing
+
+    df = spark.createDataFrame(
+        [(None, None, None, None, None, ["x"]), (2, 1.5, "a", dt.date(2025, 1, 2), Decimal("2.5"), None)],
+        "n bigint, d double, s string, day date, m decimal(18,6), arr array<string>")
+    out = fill_missing(df, numeric=0, datetime="1970-01-01", text="").collect()
+    assert out[0].n == 0 and out[0].d == 0.0 and out[0].s == "" and out[0].day == dt.date(1970, 1, 1)
+    assert float(out[0].m) == 0.0 and out[1].arr is None
+    assert (out[1].n, out[1].s, out[1].day) == (2, "a", dt.date(2025, 1, 2))
+    # Kinds given as None stay untouched.
+    assert fill_missing(df, numeric=0).collect()[0].s is None
+
+
+def test_drop_zero_impressions_reads_numbers_and_text(spark):
+    from adspark.plans.typing import drop_zero_impressions
+
+    text = spark.createDataFrame([("0",), (" 0.0 ",), ("12",), (None,), ("n/a",), ("0.5",)], "impressions string")
+    assert sorted(str(r.impressions) for r in drop_zero_impressions(text).collect()) == ["0.5", "12", "None", "n/a"]
+    nums = spark.createDataFrame([(0,), (3,), (None,)], "impressions bigint")
+    assert sorted(str(r.impressions) for r in drop_zero_impressions(nums).collect()) == ["3", "None"]
