@@ -46,3 +46,14 @@ def test_join_dimensions_keeps_fact_rows_and_adds_only_new_columns(spark):
     assert out.columns == ["ad_id", "spend", "attribution_setting"]
     assert sorted((r.ad_id, r.spend, r.attribution_setting) for r in out.collect()) == [
         ("a1", 1.0, "1d_click"), ("a1", 3.0, "1d_click"), ("a2", 2.0, None)]
+
+
+def test_custom_query_selects_filters_and_orders(spark):
+    from adspark.plans.custom import custom_query
+
+    rows = [("a", D, 5.0), ("b", D - dt.timedelta(days=1), 7.0), ("c", D, 9.0), ("d", D, None)]
+    spark.createDataFrame(rows, "ad_id string, date_start date, spend double").createOrReplaceTempView("scope_q")
+    out = custom_query(spark, "scope_q", select=["ad_id", "spend * 2 AS double_spend"],
+                       where="spend IS NOT NULL", order_by=["spend DESC"], date_column="date_start").collect()
+    # Ordered by the date column first, then by the user's order.
+    assert [(r.ad_id, r.double_spend) for r in out] == [("b", 14.0), ("c", 18.0), ("a", 10.0)]
