@@ -9,7 +9,7 @@ from ..functions.keysearch import key_search
 from ..functions.text import clean_text
 from ..session import warehouse_for, write_table
 from ..sources import landing as src
-from ..sources.pages import ensure_session
+from ..sources.pages import ensure_session, field
 from . import reports
 from .reference_sql import INSIGHT_FACTS_CTE, duck_clean, duck_latest, duck_trim
 
@@ -121,7 +121,11 @@ def hierarchy_integrity(spark: SparkSession, landing: str) -> DataFrame:
     camp = src.snapshots(spark, landing, "ad_campaigns")
     sets = src.snapshots(spark, landing, "ad_sets")
     ads = src.snapshots(spark, landing, "ads")
-    ins = reports.ad_insights(spark, landing, columns=()).select(_trim("ad_id").alias("id"), _trim("ad_id").alias("parent"))
+    # The fact table's ad ids are those of its valid records (keeping the newest record per key
+    # never removes an id), so they are read without the de-duplication.
+    ad_id = clean_text(field("v", "ad_id", "string"))
+    ins = reports.usable_insight_records(spark, landing).select(ad_id.alias("ad_id")).select(
+        _trim("ad_id").alias("id"), _trim("ad_id").alias("parent"))
 
     def orphans(kind: str, child: DataFrame, parents: DataFrame) -> DataFrame:
         c = child.where(F.col("parent").isNotNull()).distinct()
