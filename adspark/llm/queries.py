@@ -5,10 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.llm import mixing, quality_rules, secret_scan, sentencepiece_codec, simhash
+from adspark.llm import mixing, quality_rules, secret_scan, sentencepiece_codec, simhash, substring_dedup, suffix_dedup
 from adspark.session import read_landing
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    rows = suffix_dedup.remove_repeats(read_landing(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["stop"] - r["start"])
+    return rows.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 13-word passages of earlier ones."""
+    rows = substring_dedup.remove_passages(read_landing(spark, folder, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     rows = quality_rules.ledger(read_landing(spark, folder, "documents"))
