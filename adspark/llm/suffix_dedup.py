@@ -22,6 +22,7 @@ from adspark.llm import repeats
 PHRASE = 32
 """Most windows in a phrase; longer runs, in text such as ``aaaa``, are cut."""
 CHUNK = 1 << 19
+SLICES = 16
 
 
 class Phrases:
@@ -61,9 +62,12 @@ class Phrases:
             order = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
             begin = np.repeat(begin, cuts) + order * PHRASE
             count = np.minimum(PHRASE, np.repeat(count, cuts) - order * PHRASE)
-        # The first and the last window together cover the phrase.
-        content = repeats.scrambled(whole[begin]) * np.uint64(3) + whole[begin + count - 1] + count.astype(np.uint64)
-        return begin + at, count, low[begin], content
+        return begin + at, count, low[begin], _content(whole, begin, count)
+
+
+def _content(whole: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Hash of each phrase's bytes; its first and last window together cover it."""
+    return repeats.scrambled(whole[begin]) * np.uint64(3) + whole[begin + count - 1] + count.astype(np.uint64)
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -98,7 +102,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = texts.groupBy("part")
     shared = repeats.shared_anchors(groups.applyInArrow(triggers, "bucket int, part int, keys array<bigint>"))
     phrases = groups.cogroup(shared.groupBy("part")).applyInArrow(
-        dictionary, "bucket int, part int, hashes array<bigint>, firsts array<bigint>, counts array<int>, data binary")
+        dictionary, "bucket int, part int, firsts array<bigint>, counts array<int>, data binary")
     earlier = phrases.groupBy("bucket").applyInArrow(
         lambda table: _earlier(table, length), "part int, hashes array<bigint>, masks array<bigint>")
     out = groups.cogroup(earlier.groupBy("part")).applyInArrow(
@@ -108,8 +112,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def _dictionary(table: pa.Table, shared: pa.Table, parts: int, length: int) -> pa.Table:
     """A group's distinct phrases whose trigger other documents have too, by trigger bucket."""
-    schema = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("hashes", pa.list_(pa.int64())),
-                        ("firsts", pa.list_(pa.int64())), ("counts", pa.list_(pa.int32())), ("data", pa.binary())])
+    schema = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("firsts", pa.list_(pa.int64())),
+                        ("counts", pa.list_(pa.int32())), ("data", pa.binary())])
     if not table.num_rows:
         return schema.empty_table()
     data, ends, ids = repeats.text_bytes(table)
@@ -129,9 +133,9 @@ def _dictionary(table: pa.Table, shared: pa.Table, parts: int, length: int) -> p
     for a, b in zip(bounds[:-1], bounds[1:]):
         size = phrases.count[order[a:b]] + length - 1
         shift = np.repeat(phrases.start[order[a:b]] - (np.cumsum(size) - size), size)
-        texts.append(data[shift + np.arange(len(shift))].tobytes())
+        texts.append(pa.compress(data[shift + np.arange(len(shift))].tobytes(), "zstd", asbytes=True))
     made = pa.table([np.arange(parts, dtype=np.int32), np.full(parts, table.column("part")[0].as_py(), np.int32),
-                     repeats.lists(phrases.hash[order], bounds), repeats.lists(owner[order], bounds),
+                     repeats.lists(owner[order], bounds),
                      repeats.lists(phrases.count[order].astype(np.int32), bounds), pa.array(texts, pa.binary())], schema=schema)
     return made.filter(np.diff(bounds) > 0)
 
@@ -139,20 +143,29 @@ def _dictionary(table: pa.Table, shared: pa.Table, parts: int, length: int) -> p
 def _earlier(table: pa.Table, length: int) -> pa.Table:
     """Which windows of each phrase start in an earlier document than the phrase's own first one."""
     counts, row = repeats.unlisted(table, "counts")
-    firsts, hashes = repeats.unlisted(table, "firsts")[0], repeats.unlisted(table, "hashes")[0]
-    values, windows = repeats.byte_values(), []
-    for i, text in enumerate(table.column("data").to_pylist()):
-        whole = repeats.rolling(values[np.frombuffer(text, np.uint8)], length)[0]
+    firsts = repeats.unlisted(table, "firsts")[0]
+    values, windows, hashes = repeats.byte_values(), [], []
+    for i, packed in enumerate(table.column("data").to_pylist()):
         size = counts[row == i].astype(np.int64)
-        shift = np.repeat(np.cumsum(size + length - 1) - (size + length - 1) - (np.cumsum(size) - size), size)
+        text = pa.decompress(packed, int((size + length - 1).sum()), "zstd")
+        whole = repeats.rolling(values[np.frombuffer(text, np.uint8)], length)[0]
+        begin = np.cumsum(size + length - 1) - (size + length - 1)
+        hashes.append(_content(whole, begin, size))
+        shift = np.repeat(begin - (np.cumsum(size) - size), size)
         windows.append(whole[shift + np.arange(len(shift))])
-    phrase = np.repeat(np.arange(len(counts)), counts)
-    offset = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
-    _, low, place = repeats.lowest_per_key(np.concatenate(windows), firsts[phrase])
-    bits = (low[place] < firsts[phrase]).astype(np.int64) << offset
-    masks = np.add.reduceat(bits, np.cumsum(counts) - counts)
+    window, phrase = np.concatenate(windows), np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    del windows
+    later = np.zeros(len(window), bool)
+    for top in range(SLICES):  # by hash range, to sort a few at a time
+        own = np.flatnonzero(window >> np.uint64(64 - SLICES.bit_length() + 1) == top)
+        _, low, place = repeats.lowest_per_key(window[own], firsts[phrase[own]])
+        later[own] = low[place] < firsts[phrase[own]]
+    starts = np.cumsum(counts) - counts
+    at = np.flatnonzero(later)
+    masks = np.zeros(len(counts), np.int64)
+    np.bitwise_or.at(masks, phrase[at], np.int64(1) << (at - starts[phrase[at]]))
     hit = masks != 0
-    return repeats.per_part(table.column("part").to_numpy()[row[hit]], hashes=hashes[hit], masks=masks[hit])
+    return repeats.per_part(table.column("part").to_numpy()[row[hit]], hashes=np.concatenate(hashes)[hit], masks=masks[hit])
 
 
 def _outcome(table: pa.Table, earlier: pa.Table, length: int) -> pa.Table:
