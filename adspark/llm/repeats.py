@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 LAST_ID = (1 << 63) - 1
 """Stands for a null id, which counts as larger than all others."""
 

@@ -21,7 +21,7 @@ from adspark.llm import repeats
 
 PHRASE = 32
 """Most windows in a phrase; longer runs, in text such as ``aaaa``, are cut."""
-CHUNK = 1 << 19
+CHUNK = 1 << 18
 SLICES = 16
 
 
