@@ -62,7 +62,8 @@ class Phrases:
             order = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
             begin = np.repeat(begin, cuts) + order * PHRASE
             count = np.minimum(PHRASE, np.repeat(count, cuts) - order * PHRASE)
-        return begin + at, count, low[begin], _content(whole, begin, count)
+        # Minima crowd near zero; another scramble spreads them over the buckets.
+        return begin + at, count, repeats.scrambled(low[begin]), _content(whole, begin, count)
 
 
 def _content(whole: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
