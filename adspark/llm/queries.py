@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.llm import mixing, quality_rules, secret_scan, sentencepiece_codec, simhash, substring_dedup, suffix_dedup
+from adspark.llm import embedding_dedup, mixing, pii, quality_rules, secret_scan, sentencepiece_codec, simhash, substring_dedup, suffix_dedup
 from adspark.session import read_landing
 
 
@@ -66,3 +66,18 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_landing(spark, folder, "documents").select("doc_id", "text")
     encoded = sentencepiece_codec.encode_documents(docs, pieces)
     return encoded.select("doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    rows = pii.find(read_landing(spark, folder, "documents"))
+    strict = F.filter("spans", lambda s: s["rank"] < pii.STRICT)
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}")
+              for k in pii.KINDS[:pii.STRICT]]
+    return rows.select("doc_id", *counts, F.sha2(pii.span_list(strict), 256).alias("base_sha256"),
+                       pii.span_list(F.col("spans")).alias("spans"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return embedding_dedup.near_vectors(read_landing(spark, folder, "embeddings"))
