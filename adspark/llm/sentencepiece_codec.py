@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 WORDS = re.compile(f"\\n|{MARK}*[^{MARK}\\n]+|{MARK}+")
-CACHED = 500_000
+CACHED = 1_500_000
 """Most words and seams that a worker remembers; others are searched again."""
 
 
