@@ -72,9 +72,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     rows = pii.find(read_landing(spark, folder, "documents"))
     strict = F.filter("spans", lambda s: s["rank"] < pii.STRICT)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}")
-              for k in pii.KINDS[:pii.STRICT]]
-    return rows.select("doc_id", *counts, F.sha2(pii.span_list(strict), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return rows.select("doc_id", *map(count, pii.KINDS[:pii.STRICT]), F.sha2(pii.span_list(strict), 256).alias("base_sha256"),
                        pii.span_list(F.col("spans")).alias("spans"))
 
 
