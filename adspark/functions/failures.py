@@ -65,7 +65,8 @@ def wait_seconds(cls: Column, attempt: Column, retry_after: Column) -> Column:
     """Seconds to wait before the next attempt; NULL when the failure is not retryable."""
     backoff = F.least(F.pow(F.lit(2.0), attempt.cast("double")), F.lit(float(MAX_BACKOFF_SECONDS)))
     base = F.when(cls == "rate_limit", F.lit(float(RATE_LIMIT_WAIT_SECONDS))).otherwise(backoff)
-    hint = F.trim(retry_after).try_cast("double")
+    number = F.regexp_extract(F.trim(retry_after), r"^[0-9]+(\.[0-9]+)?$", 0)  # a date, 5d or NaN is no number
+    hint = number.try_cast("double")
     chosen = F.when(hint > 0, hint).otherwise(base)
     return F.when(is_retryable(cls), chosen)
 

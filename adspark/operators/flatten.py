@@ -139,22 +139,6 @@ def pivot_declared(df: DataFrame, v: str, families: tuple[str, ...], action_type
     return staged.selectExpr(*keep, *outs), names
 
 
-def video_value(v: Column, source: str) -> Column:
-    """Value of the first entry of a video list.
-
-    NULL for a missing, empty or non-list field, for a first entry that is
-    not an object, and for a first entry without a value.
-    """
-    arr = F.try_variant_get(v, json_path(source), "array<variant>")
-    first = F.try_element_at(arr, F.lit(1))
-    return F.try_variant_get(first, "$.value", "string")
-
-
-def video_columns(v: Column, sources: tuple[str, ...]) -> list[Column]:
-    names = dict(VIDEO_FIELDS)
-    return [video_value(v, s).alias(names[s]) for s in sources]
-
-
 def long_form_entries(df: DataFrame, v: str, keys: list[str]) -> DataFrame:
     """Every well-formed action entry of every family, one row each.
 
@@ -183,6 +167,6 @@ def long_form_entries(df: DataFrame, v: str, keys: list[str]) -> DataFrame:
 
 
 __all__ = [
-    "action_entries", "latest_by_slot_sql", "pivot_declared", "video_value", "video_columns",
+    "action_entries", "latest_by_slot_sql", "pivot_declared",
     "long_form_entries", "field",
 ]

@@ -199,7 +199,7 @@ def last_touch_attribution(spark: SparkSession, landing: str, lookback_hours: in
         Window.unboundedPreceding, Window.currentRow)
     tagged = stream.withColumn("last_click", F.last("click", ignorenulls=True).over(w)).where(F.col("kind") == 1)
     ok = F.col("last_click").isNotNull() & (
-        F.unix_seconds("event_time") - F.unix_seconds(F.col("last_click.t")) <= width)
+        F.unix_micros("event_time") - F.unix_micros(F.col("last_click.t")) <= width * 1_000_000)
     return tagged.select(
         "delivery_id", "person_id", F.col("event_time").alias("purchase_time"),
         micros_to_units(F.col("value_micros")).alias("value"),
@@ -348,7 +348,7 @@ c AS (SELECT delivery_id, person_id, event_time, ad_id FROM ev WHERE event_type
 m AS (SELECT p.delivery_id, arg_max(c.delivery_id, (c.event_time, c.delivery_id)) AS click_delivery_id,
              arg_max(c.ad_id, (c.event_time, c.delivery_id)) AS click_ad_id
       FROM p JOIN c ON c.person_id = p.person_id AND c.event_time <= p.event_time
-                   AND epoch(p.event_time) - epoch(c.event_time) <= 168 * 3600
+                   AND epoch_us(p.event_time) - epoch_us(c.event_time) <= 168 * 3600000000
       GROUP BY p.delivery_id)
 SELECT p.delivery_id, p.person_id, p.event_time AS purchase_time,
        CAST(p.value_micros / 1e6 AS DECIMAL(18,6)) AS value, m.click_delivery_id, m.click_ad_id

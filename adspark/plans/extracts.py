@@ -265,7 +265,7 @@ CLASSIFY_FAILURES_SQL = f"""
 WITH {_FAILURE_CLASSES}
 SELECT failure_id, request_id, error_code, class, class IN ('rate_limit', 'transient') AS retryable,
        CASE WHEN class IN ('rate_limit', 'transient') THEN
-         CASE WHEN TRY_CAST(trim(retry_after) AS DOUBLE) > 0 THEN TRY_CAST(trim(retry_after) AS DOUBLE)
+         CASE WHEN regexp_full_match(trim(retry_after), '[0-9]+([.][0-9]+)?') AND TRY_CAST(trim(retry_after) AS DOUBLE) > 0 THEN TRY_CAST(trim(retry_after) AS DOUBLE)
               WHEN class = 'rate_limit' THEN 60.0
               ELSE least(pow(2, attempt), 30) END END AS wait_seconds
 FROM c

@@ -84,7 +84,8 @@ def pivot_actions(spark: SparkSession, landing: str) -> DataFrame:
 def audit_insight_keys(spark: SparkSession, landing: str) -> DataFrame:
     """Per report: records, unparseable elements, incomplete keys and duplicate keys, before de-duplication."""
     ensure_session(spark)
-    recs = page_records(src.insight_pages(spark, landing))
+    pages = src.insight_pages(spark, landing)
+    recs = page_records(pages)
     parts = [field("v", k, "string") for k in INSIGHT_KEY]
     has_all = F.lit(True)
     for k in INSIGHT_KEY:
@@ -99,6 +100,9 @@ def audit_insight_keys(spark: SparkSession, landing: str) -> DataFrame:
         F.sum("null_key").alias("null_key_records"),
         F.count("key").alias("distinct_keys"), F.count_if(F.col("key").isNotNull() & (F.col("n") > 1))
         .alias("duplicate_keys"))
+    # A report whose pages are all empty has no records, but still a row.
+    counts = [c for c in agg.columns if c != "report_name"]
+    agg = pages.select("report_name").distinct().join(agg, "report_name", "left").fillna(0, counts)
     return agg.select(
         "report_name", F.col("records").cast("bigint"), F.col("unparseable").cast("bigint"),
         F.col("null_key_records").cast("bigint"), "distinct_keys", "duplicate_keys",
@@ -189,11 +193,13 @@ t AS (SELECT report_name, NOT ((CASE WHEN json_valid(record) THEN json_type(reco
                json_array({', '.join(f"record ->> '$.{k}'" for k in INSIGHT_KEY)}) END AS key
       FROM recs),
 k AS (SELECT report_name, key, count(*) AS n FROM t WHERE full_key GROUP BY ALL)
-SELECT r.report_name, r.records, r.unparseable, r.null_key_records,
+SELECT p.report_name, coalesce(r.records, 0) AS records, coalesce(r.unparseable, 0) AS unparseable,
+       coalesce(r.null_key_records, 0) AS null_key_records,
        coalesce(k2.distinct_keys, 0) AS distinct_keys, coalesce(k2.duplicate_keys, 0) AS duplicate_keys,
-       r.records - r.null_key_records - coalesce(k2.distinct_keys, 0) AS extra_records
-FROM (SELECT report_name, count(*) FILTER (WHERE NOT bad) AS records, count(*) FILTER (WHERE bad) AS unparseable,
-             count(*) FILTER (WHERE NOT bad AND NOT full_key) AS null_key_records FROM t GROUP BY ALL) r
+       coalesce(r.records - r.null_key_records, 0) - coalesce(k2.distinct_keys, 0) AS extra_records
+FROM (SELECT DISTINCT report_name FROM insight_pages) p
+LEFT JOIN (SELECT report_name, count(*) FILTER (WHERE NOT bad) AS records, count(*) FILTER (WHERE bad) AS unparseable,
+             count(*) FILTER (WHERE NOT bad AND NOT full_key) AS null_key_records FROM t GROUP BY ALL) r USING (report_name)
 LEFT JOIN (SELECT report_name, count(*) AS distinct_keys, count(*) FILTER (WHERE n > 1) AS duplicate_keys
            FROM k GROUP BY ALL) k2 USING (report_name)
 """

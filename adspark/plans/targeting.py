@@ -63,7 +63,7 @@ lists AS (SELECT {duck_clean('id')} AS adset_id,
 listed AS (SELECT adset_id, list_distinct(flatten(list_transform(coalesce(hits, []), lambda l:
              CASE WHEN json_type(l) = 'ARRAY' THEN list_transform(
                list_filter(CAST(l AS JSON[]), lambda x: json_type(x) = 'VARCHAR'), lambda x: x ->> '$')
-             ELSE [] END))) AS cs FROM lists),
+             WHEN json_type(l) = 'OBJECT' THEN [l] ELSE [] END))) AS cs FROM lists),
 countries AS (SELECT adset_id, unnest(CASE WHEN len(cs) = 0 THEN [NULL] ELSE cs END) AS country FROM listed)
 SELECT country, count(DISTINCT adset_id) AS adsets, sum(t.spend) AS spend, sum(t.purchases) AS purchases
 FROM countries LEFT JOIN totals t USING (adset_id) GROUP BY country
@@ -76,7 +76,7 @@ lists AS (SELECT {duck_clean('id')} AS adset_id,
                  CASE WHEN json_valid(targeting) THEN json_extract(targeting, '$..interests') END AS hits FROM s),
 objs AS (SELECT adset_id, unnest(flatten(list_transform(coalesce(hits, []), lambda l:
            CASE WHEN json_type(l) = 'ARRAY' THEN list_filter(CAST(l AS JSON[]), lambda x: json_type(x) = 'OBJECT')
-           ELSE [] END))) AS o FROM lists),
+           WHEN json_type(l) = 'OBJECT' THEN [l] ELSE [] END))) AS o FROM lists),
 p AS (SELECT adset_id, o ->> '$.id' AS interest_id, {duck_clean("(o ->> '$.name')")} AS name FROM objs
       WHERE o ->> '$.id' IS NOT NULL),
 n AS (SELECT interest_id, name FROM (SELECT interest_id, name, count(*) AS c FROM p WHERE name IS NOT NULL GROUP BY ALL)

@@ -140,7 +140,7 @@ def _pages(fetch, specs: dict[str, ReportSpec], base_url: str, page_size: int, m
                     if cls is not None and not (isinstance(body, dict) and isinstance(body.get("data"), list)):
                         rows.append({**base, "data": None, "paging": None, "summary": None, "ok": False,
                                      "failure_class": cls,
-                                     "error": resp.transport_error or (resp.body or "")[:500]})
+                                     "error": resp.transport_error or resp.body or ""})
                         break
                     nxt = (body.get("paging") or {}).get("next") if isinstance(body.get("paging"), dict) else None
                     total = (body.get("summary") or {}).get("total_count") if isinstance(body.get("summary"),

@@ -60,12 +60,15 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def delivery_stream_dedup(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def delivery_stream_dedup(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the delivery log into table ``delivery_events``, each delivery_id exactly once."""
     ensure_session(spark)
     table = f"{warehouse_for(spark, landing)}/delivery_events"
-    source = (spark.readStream.schema(AD_DELIVERY_DDL).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(f"{landing.rstrip('/')}/ad_delivery.parquet*"))
+    reader = spark.readStream.schema(AD_DELIVERY_DDL)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A file stream reads a folder or a pattern; this pattern matches only the log itself.
+    source = reader.parquet(f"{landing.rstrip('/')}/ad_delivery.parque[t]")
     query = (source.dropDuplicates(["delivery_id"]).writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", _checkpoint(spark, landing, "delivery_events"))
              .trigger(availableNow=True).start(table))

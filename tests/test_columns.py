@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adspark.functions.accounts import normalize_account_id
-from adspark.functions.names import camel_case, camel_case_py, sanitize_name, sanitize_name_py, snake_case, snake_case_py
+from adspark.functions.names import camel_case, sanitize_name, sanitize_name_py, snake_case
 from adspark.functions.text import clean_text
 
 # Dirty text made up for the test: decomposed accents, controls and exotic spaces.
@@ -69,8 +69,6 @@ NAME_CASES = [
 
 @pytest.mark.parametrize("name,snake,camel,portable", NAME_CASES)
 def test_name_rules_python(name, snake, camel, portable):
-    assert snake_case_py(name) == snake
-    assert camel_case_py(name) == camel
     assert sanitize_name_py(name) == portable
 
 

@@ -7,41 +7,31 @@ import json
 import math
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from adspark.functions.keysearch import search_keys
+from adspark.functions.keysearch import objects_in_lists, search_keys
 from adspark.plans import custom, performance, reports
 from adspark.specs import LEARNING_STAGE_KEYS, TARGETING_KEYS
 
 
-def _values(obj, key):
-    """Recursive search: each matching entry, then everything inside it, then the next sibling."""
-    out = []
-    if isinstance(obj, dict):
-        for k, v in obj.items():
-            if k == key:
-                out.append(v)
-            out.extend(_values(v, key))
-    elif isinstance(obj, list):
-        for x in obj:
-            out.extend(_values(x, key))
-    return out
+def _lifted(con, text, key):
+    """DuckDB's recursive search: the value of a single match, the list of several, None without any."""
+    if text is None or not con.execute("SELECT json_valid(?)", [text]).fetchall()[0][0]:
+        return None
+    found = [json.loads(v) for v in con.execute("SELECT json_extract(?::JSON, ?)", [text, f"$..{key}"]).fetchall()[0][0]]
+    return found[0] if len(found) == 1 else found or None
 
 
-def _lifted(text, key):
-    if text is None:
-        return None
-    try:
-        doc = json.loads(text)
-    except ValueError:
-        return None
-    vals = _values(doc, key)
-    if not vals or (len(vals) == 1 and vals[0] is None):
-        return None
-    return json.dumps(vals[0] if len(vals) == 1 else vals, separators=(",", ":"), ensure_ascii=False)
+def _same(text, value):
+    """Equal values; several matches may come in another order (the order has a test of its own)."""
+    own = None if text is None else json.loads(text)
+    if isinstance(own, list) and isinstance(value, list):
+        return sorted(map(json.dumps, own)) == sorted(map(json.dumps, value))
+    return own == value
 
 
 def _newest(path):
@@ -54,6 +44,12 @@ def _newest(path):
     return best
 
 
+def test_half_characters_and_bare_objects():
+    doc = '{"interests": {"id": "7", "name": "cut \\ud83d"}}'
+    assert search_keys(doc, ("interests",))["interests"] == '{"id":"7","name":"cut \ufffd"}'
+    assert objects_in_lists(doc, "interests", ("id", "name")) == [{"id": "7", "name": "cut \ufffd"}]
+
+
 def test_search_follows_document_order():
     doc = '{"flexible_spec": [{"interests": [{"id": "1"}]}], "interests": [{"id": "2"}], "x": {"interests": null}}'
     assert search_keys(doc, ("interests",))["interests"] == '[[{"id":"1"}],[{"id":"2"}],null]'
@@ -68,17 +64,17 @@ def test_search_follows_document_order():
 ])
 def test_entity_report_lifts_keys_like_a_recursive_search(spark, data_dir, folder, table, build, columns, learning):
     landing = str(data_dir / folder)
-    got = build(spark, landing).collect()
+    got, con = build(spark, landing).collect(), duckdb.connect()
     newest = {k.strip(): v for k, v in _newest(f"{landing}/{table}.parquet").items()}
     assert len(got[0]) == columns
     assert sorted(r["id"] for r in got) == sorted(newest)
     for r in got:
         src = newest[r["id"]]
         for k in TARGETING_KEYS:
-            assert r[k] == _lifted(src["targeting"], k), (r["id"], k)
+            assert _same(r[k], _lifted(con, src["targeting"], k)), (r["id"], k)
         if learning:
             for k in LEARNING_STAGE_KEYS:
-                assert r["learning_stage_info_" + k] == _lifted(src["learning_stage_info"], k), (r["id"], k)
+                assert _same(r["learning_stage_info_" + k], _lifted(con, src["learning_stage_info"], k)), (r["id"], k)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
