@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adspark.plans import delivery, entities, extracts, performance, quality, reports, targeting
+from adspark.plans import delivery, entities, exposure, extracts, performance, quality, reports, targeting
 from adspark.streaming import delivery as streams
 
 from .compare import assert_same, duck
@@ -19,6 +19,7 @@ CASES = {
     "late_events_report": (delivery.late_events_report, delivery.LATE_EVENTS_SQL),
     "last_touch_attribution": (delivery.last_touch_attribution, delivery.LAST_TOUCH_SQL),
     "campaign_audience_overlap": (delivery.campaign_audience_overlap, delivery.AUDIENCE_OVERLAP_SQL),
+    "click_rate_by_exposure": (exposure.click_rate_by_exposure, exposure.CLICK_RATE_BY_EXPOSURE_SQL),
     "validate_extract_requests": (extracts.validated_requests, extracts.VALIDATE_REQUESTS_SQL),
     "split_months": (extracts.split_months, extracts.SPLIT_MONTHS_SQL),
     "split_weeks": (extracts.split_weeks, extracts.SPLIT_WEEKS_SQL),
