@@ -7,10 +7,13 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.keysearch import key_search
 from ..operators.dedup import latest_per_key
 from ..operators.flatten import long_form_entries, sql_ident
-from ..specs import ACTION_FAMILIES, INSIGHT_KEY, ReportSpec
+from ..operators.ranking import global_row_number
+from ..specs import ACTION_FAMILIES, INSIGHT_KEY, TARGETING_KEYS, ReportSpec
 from . import reports
+from .typing import convert
 
 # Cap on pivoted columns when the column set comes from the data.
 MAX_OBSERVED_COLUMNS = 2000
@@ -161,3 +164,45 @@ def filter_fields_example(spark: SparkSession, landing: str) -> DataFrame:
         {"field": "spend", "operator": "GREATER_THAN", "value": 5},
         {"field": "publisher_platform", "operator": "IN", "value": ["facebook", "instagram"]},
     ])
+
+
+# Endpoint of the entity reports: its snapshot table and its column kinds.
+ENTITY_ENDPOINTS = {
+    "campaigns": ("ad_campaigns", reports.CAMPAIGN_COLUMNS),
+    "adsets": ("ad_sets", reports.ADSET_COLUMNS),
+    "ads": ("ads", reports.AD_COLUMNS),
+}
+
+
+def run_entity_spec(spark: SparkSession, landing: str, endpoint: str, fields: list[str], filtering: list = (),
+                    sort: list[str] = (), targeting_prefix: str = "") -> DataFrame:
+    """Run a user's spec on the newest snapshots of campaigns, ad sets or ads.
+
+    ``filtering`` sees cleaned, typed values of any column and drops nulls.
+    ``sort`` names columns, each optionally followed by ``_descending``;
+    ``row_no`` is the position in that order, ties by id. ``targeting`` is
+    replaced by the keys found in it, named with ``targeting_prefix``.
+    """
+    table, kinds = ENTITY_ENDPOINTS[endpoint]
+    snaps = reports.latest_snapshots(spark, landing, table)
+    # Text columns without a kind (JSON such as targeting) stay as they came, to be searched for their keys.
+    typed = snaps.select(*[convert(kinds[c], F.col(c)).alias(c) if c in kinds else F.col(c) for c in snaps.columns],
+                         *[F.lit(None).cast("string").alias(f) for f in fields if f not in snaps.columns])
+    rows = filter_fields(typed, list(filtering))
+    order = [F.col(s.removesuffix("_descending")).desc() if s.endswith("_descending") else F.col(s).asc() for s in sort]
+    needed = dict.fromkeys([*fields, *[s.removesuffix("_descending") for s in sort], "id"])
+    numbered = global_row_number(rows.select(*needed), [*order, F.col("id").asc()])
+    plain = [f for f in fields if f != "targeting"]
+    if "targeting" not in fields:
+        return numbered.select("row_no", *plain)
+    found = numbered.withColumn("targeting", key_search("targeting", TARGETING_KEYS, targeting_prefix))
+    return found.select("row_no", *plain, "targeting.*")
+
+
+def entity_spec_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Example: running and paused ad sets with a daily budget above 10000, largest first."""
+    return run_entity_spec(
+        spark, landing, "adsets", ["id", "campaign_id", "name", "status", "daily_budget", "targeting"],
+        filtering=[{"field": "status", "operator": "IN", "value": ["ACTIVE", "PAUSED"]},
+                   {"field": "daily_budget", "operator": "GREATER_THAN", "value": 10000}],
+        sort=["daily_budget_descending"], targeting_prefix="targeting_")

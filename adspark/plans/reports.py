@@ -135,21 +135,27 @@ def _string_field(name: str):
 KEY_FIELDS = {k: "string" for k in INSIGHT_KEY}
 
 
-def insight_records(spark: SparkSession, landing: str) -> DataFrame:
-    """Valid insight records of both insights report names, with their cleaned key."""
-    recs = valid_records(spark, landing).where(F.col("report_name").isin(*INSIGHTS_REPORTS))
-    keyed = recs.select("fetched_at", "page_id", "position", "request_id", "v",
-                        struct_fields("v", KEY_FIELDS).alias("__k"))
+def keyed_records(spark: SparkSession, landing: str) -> DataFrame:
+    """Valid insight records of all landed pages, with their cleaned key."""
+    keyed = valid_records(spark, landing).select(
+        "report_name", "fetched_at", "page_id", "position", "request_id", "record", "v",
+        struct_fields("v", KEY_FIELDS).alias("__k"))
     return keyed.select(
         clean_text(F.col("__k.account_id")).alias("account_id"),
         clean_text(F.col("__k.ad_id")).alias("ad_id"),
         clean_text(F.col("__k.date_start")).try_cast("date").alias("date_start"),
         clean_text(F.col("__k.publisher_platform")).alias("publisher_platform"),
         clean_text(F.col("__k.platform_position")).alias("platform_position"),
-        "fetched_at", "page_id", "position", "request_id", "v",
+        "report_name", "fetched_at", "page_id", "position", "request_id", "record", "v",
     )
 
 
+def insight_records(spark: SparkSession, landing: str) -> DataFrame:
+    """The keyed records of both insights report names."""
+    return keyed_records(spark, landing).where(F.col("report_name").isin(*INSIGHTS_REPORTS)).drop(
+        "report_name", "record")
+
+
 def flatten_insights(recs: DataFrame, spec: ReportSpec = INSIGHTS_SPEC, action_types=None,
                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed, flattened insight rows from parsed records (column ``v``).
