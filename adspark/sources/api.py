@@ -104,9 +104,12 @@ def _error_fields(body: str | None) -> tuple[int | None, bool | None]:
 
 def _pages(fetch, specs: dict[str, ReportSpec], base_url: str, page_size: int, max_attempts: int,
            sleep: Callable[[float], None]):
+    def page(row: dict) -> pd.DataFrame:
+        return pd.DataFrame([row], columns=["request_id", "report_name", "account_id", "page_no", "fetched_at", "data",
+                                            "paging", "summary", "ok", "attempts", "failure_class", "error"])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for req in pdf.to_dict("records"):
                 spec = specs[req["report_name"]]
                 url = request_url(base_url, req["account_id"], spec, req.get("since"), req.get("until"), page_size)
@@ -138,21 +141,18 @@ def _pages(fetch, specs: dict[str, ReportSpec], base_url: str, page_size: int, m
                             "account_id": req["account_id"], "page_no": page_no, "fetched_at": fetched,
                             "attempts": attempt + 1 if cls is None else attempt}
                     if cls is not None and not (isinstance(body, dict) and isinstance(body.get("data"), list)):
-                        rows.append({**base, "data": None, "paging": None, "summary": None, "ok": False,
-                                     "failure_class": cls,
-                                     "error": resp.transport_error or resp.body or ""})
+                        yield page({**base, "data": None, "paging": None, "summary": None, "ok": False,
+                                    "failure_class": cls, "error": resp.transport_error or resp.body or ""})
                         break
                     nxt = (body.get("paging") or {}).get("next") if isinstance(body.get("paging"), dict) else None
                     total = (body.get("summary") or {}).get("total_count") if isinstance(body.get("summary"),
                                                                                         dict) else None
-                    rows.append({**base, "data": [json.dumps(r, ensure_ascii=False) for r in body["data"]],
-                                 "paging": {"next": nxt}, "summary": {"total_count": total}, "ok": True,
-                                 "failure_class": None, "error": None})
+                    yield page({**base, "data": [json.dumps(r, ensure_ascii=False) for r in body["data"]],
+                                "paging": {"next": nxt}, "summary": {"total_count": total}, "ok": True,
+                                "failure_class": None, "error": None})
                     url = nxt
                     page_no += 1
-            yield pd.DataFrame(rows, columns=["request_id", "report_name", "account_id", "page_no", "fetched_at",
-                                              "data", "paging", "summary", "ok", "attempts", "failure_class",
-                                              "error"])
+
     return run
 
 
@@ -162,10 +162,9 @@ def scan_report_api(requests: DataFrame, fetch: Callable[[dict, str], Response],
                     partitions: int | None = None) -> DataFrame:
     """Landed pages for every request of ``requests`` (request_id, report_name, account_id, since, until).
 
-    ``partitions`` caps the number of concurrent tasks, since the API quota
-    is shared by all of them.
+    The requests are spread over ``partitions`` tasks, by default one per
+    core of the cluster. Fewer tasks spare the API quota, which all share.
     """
     reqs = requests.select("request_id", "report_name", "account_id", "since", "until")
-    if partitions:
-        reqs = reqs.repartition(partitions)
+    reqs = reqs.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism, "request_id")
     return reqs.mapInPandas(_pages(fetch, specs, base_url, page_size, max_attempts, sleep), PAGE_SCHEMA)

@@ -8,7 +8,7 @@ import sys
 from pyspark import cloudpickle
 
 from adspark.sources.api import Response, scan_report_api
-from adspark.specs import INSIGHTS_SPEC
+from adspark.specs import INSIGHTS_SPEC, load_specs
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -96,8 +96,9 @@ def test_rerun_retries_until_done_and_gives_up_on_auth(spark, landing):
 
     planned = {r.request_id for r in extracts.retry_candidates(spark, landing).where("rerun").collect()}
     assert planned
-    out = rerun_failed_extracts(spark, landing, FailsOnce(tempfile.mkdtemp(prefix="rerun-")), BASE,
-                                sleep=lambda s: None).collect()
-    got = {r.request_id: r["round"] for r in out}
-    want = {rid: (2 if rid % 2 == 0 else 1) for rid in planned if rid % 3 != 0}
-    assert got == want
+    fetch, specs = FailsOnce(tempfile.mkdtemp(prefix="rerun-")), load_specs(spark, landing)
+    out = rerun_failed_extracts(spark, landing, lambda requests, rnd: scan_report_api(
+        requests, fetch, specs, BASE, max_attempts=1)).where("outcome <> 'landed'").collect()
+    got = {r.request_id: (r["round"], r.outcome) for r in out}
+    assert got == {rid: (1, "given_up") if rid % 3 == 0 else (2 if rid % 2 == 0 else 1, "completed") for rid in planned}
+    assert all((r.error is None) == (r.outcome == "completed") for r in out)
