@@ -2,80 +2,92 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keysearch import key_search
+from ..functions.names import sanitize_name
+from ..functions.text import clean_text_sql
 from ..operators.dedup import latest_per_key
-from ..operators.flatten import long_form_entries, sql_ident
+from ..operators.flatten import action_entries, sql_ident, sql_str
 from ..operators.ranking import global_row_number
-from ..specs import ACTION_FAMILIES, INSIGHT_KEY, TARGETING_KEYS, ReportSpec
+from ..operators.scope import filter_accounts, filter_date_preset, filter_time_range
+from ..sources.pages import json_path
+from ..specs import FAMILY_PREFIX, INSIGHT_KEY, TARGETING_KEYS, ReportSpec
 from . import reports
-from .typing import convert
+from .typing import DECIMAL, convert
 
-# Cap on pivoted columns when the column set comes from the data.
-MAX_OBSERVED_COLUMNS = 2000
 
+def scope_records(records: DataFrame, params: dict) -> DataFrame:
+    """Records of the accounts and days that a spec's params ask for.
 
-def observed_action_types(records: DataFrame, families: tuple[str, ...]) -> dict[str, list[str]]:
-    """Raw action types that occur in each family (one distinct job).
-
-    Only the vocabulary of action types reaches the driver, never rows; it
-    is checked against ``MAX_OBSERVED_COLUMNS``.
+    ``account_ids`` lists accounts, ``since`` and ``until`` bound the days,
+    and ``date_preset`` counts days back from ``as_of`` (today if absent).
     """
-    fam_no = {f: i for i, (f, _) in enumerate(ACTION_FAMILIES)}
-    entries = long_form_entries(records, "v", [])
-    prefixes = dict(ACTION_FAMILIES)
-    wanted = [fam_no[f] for f in families]
-    found = entries.where(F.col("family_no").isin(*wanted)).select("family_no", "raw_name").distinct()
-    rows = found.limit(MAX_OBSERVED_COLUMNS + 1).collect()
-    if len(rows) > MAX_OBSERVED_COLUMNS:
-        raise ValueError(f"more than {MAX_OBSERVED_COLUMNS} observed action columns; give the spec an allow-list")
-    names = {i: f for f, i in fam_no.items()}
-    out: dict[str, list[str]] = {f: [] for f in families}
-    for r in sorted(rows, key=lambda r: (r["family_no"], r["raw_name"])):
-        fam = names[r["family_no"]]
-        out[fam].append(r["raw_name"][len(prefixes[fam]):])
-    return out
+    if params.get("account_ids"):
+        wanted = records.sparkSession.createDataFrame([(a,) for a in params["account_ids"]], "account_id string")
+        records = filter_accounts(records, wanted)
+    if params.get("since") and params.get("until"):
+        return filter_time_range(records, params["since"], params["until"])
+    return filter_date_preset(records, params.get("date_preset"), params.get("as_of") or dt.date.today())
+
+
+def action_map(families: tuple[str, ...]) -> Column:
+    """All action values of a record by column name; as in the pivot, a later entry or family wins."""
+
+    def named(family: str) -> Column:
+        listed = F.transform(action_entries(F.col("v"), family), lambda e: F.struct(
+            sanitize_name(F.concat(F.lit(FAMILY_PREFIX[family]), e["action_type"])).alias("name"),
+            e["value"].try_cast(DECIMAL).alias("value")))
+        return F.coalesce(listed, F.array().cast(f"array<struct<name: string, value: {DECIMAL}>>"))
+
+    entries = F.concat(*[named(f) for f in families])
+    names = F.array_distinct(F.transform(entries, lambda e: e["name"]))
+    return F.map_from_arrays(names, F.transform(
+        names, lambda n: F.element_at(F.filter(entries, lambda e: e["name"] == n), -1)["value"]))
 
 
 def run_spec(spark: SparkSession, landing: str, spec: ReportSpec, flatten: bool = True) -> DataFrame:
-    """Run a user spec over the landed insight records.
+    """Run a user spec over the landed insight records, honouring its params and sort.
 
-    Flattened: the usual reshaping, pivoting over the spec's allow-list, or
-    over the action types observed in the data when the spec has none.
+    Flattened: the usual reshaping, with one column per action type of the
+    spec's allow-list. Without an allow-list every action type is kept, in
+    one map column ``actions``, so the columns do not depend on the data.
     Nested: the requested fields as they came (lists as JSON text), only
-    cleaned. Records are de-duplicated by the insights key first.
+    cleaned. Of each insights key the newest record counts. The
+    ``filtering`` of the params sees the finished columns.
     """
-    recs = reports.insight_records(spark, landing)
+    recs = scope_records(reports.insight_records(spark, landing), spec.params)
     newest = latest_per_key(recs, list(INSIGHT_KEY), ["fetched_at", "page_id", "position"])
     if not flatten:
-        from ..functions.text import clean_text_sql
         cols = [f"{clean_text_sql(f'try_variant_get(v, {_path(f)}, {chr(39)}string{chr(39)})')} AS {sql_ident(f)}"
                 for f in spec.fields]
-        return newest.selectExpr(*cols, *[sql_ident(b) for b in spec.breakdowns if b not in spec.fields])
-    allow = spec.action_types
-    if not allow:
-        allow = observed_action_types(newest, spec.families)
-        spec = replace(spec, action_types=())
-        return reports.flatten_insights(newest, spec, allow)
-    return reports.flatten_insights(newest, spec)
+        out = newest.selectExpr(*cols, *[sql_ident(b) for b in spec.breakdowns if b not in spec.fields])
+    elif spec.action_types or not spec.families:
+        out = reports.flatten_insights(newest, spec)
+    else:
+        plain = replace(spec, fields=tuple(f for f in spec.fields if f not in spec.families))
+        out = reports.flatten_insights(newest.select("v", action_map(spec.families).alias("actions")), plain,
+                                       carry=("actions",))
+    out = filter_fields(out, spec.params.get("filtering") or [])
+    return out.orderBy(*spec.sort) if spec.sort else out
 
 
 def _path(field: str) -> str:
-    from ..operators.flatten import sql_str
-    from ..sources.pages import json_path
     return sql_str(json_path(field))
 
 
-# An example of a user spec: a slim spend-and-actions report with every action type kept.
+# An example of a user spec: spend and every action type of the ad-days that were seen, in date order.
 EXAMPLE_SPEC = ReportSpec(
     report_name="spend_and_actions",
     fields=("account_id", "campaign_id", "ad_id", "date_start", "spend", "impressions", "actions", "action_values"),
     action_types=None,
     breakdowns=("publisher_platform", "platform_position"),
+    sort=("date_start", "ad_id"),
+    params={"date_preset": "maximum", "filtering": [{"field": "impressions", "operator": "GREATER_THAN", "value": 0}]},
 )
 
 

@@ -64,8 +64,7 @@ def refresh_all_reports(spark: SparkSession, landing: str, parallel: int = 6) ->
 
     def run(item):
         name, build = item
-        spec = specs.get(name)
-        table = spec.table_name if spec and spec.table_name else name
+        table = specs[name].table_name
         df = build(spark, landing)
         written = spark.read.parquet(f"{warehouse_for(spark, landing)}/{table}").count()
         if name == "ad_insights_report":
@@ -74,7 +73,9 @@ def refresh_all_reports(spark: SparkSession, landing: str, parallel: int = 6) ->
             rej = rejected.get(name, 0)
         return table, written, len(df.columns), int(rej)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        out = list(pool.map(run, builders.items()))
-    remove_own_folder(spark, staged)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            out = list(pool.map(run, builders.items()))
+    finally:
+        remove_own_folder(spark, staged)
     return spark.createDataFrame(out, "table_name string, rows bigint, columns int, rejected bigint")

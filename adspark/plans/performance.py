@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.metrics import DECIMAL, dsum, month_start, ratio, week_start
 from ..operators.ranking import global_row_number
-from ..specs import DEFAULT_ACTION_TYPES, INSIGHTS_SPEC
+from ..specs import DEFAULT_ACTION_TYPES
 from . import reports
 from .reference_sql import ALLOWED_ACTION_TYPES, INSIGHT_FACTS_CTE, duck_clean
 
@@ -99,7 +99,8 @@ def pixel_coverage_gap(spark: SparkSession, landing: str) -> DataFrame:
     """
     from dataclasses import replace
 
-    spec = replace(INSIGHTS_SPEC, action_types=DEFAULT_ACTION_TYPES + (PIXEL_PURCHASE,))
+    spec = reports.insights_spec(spark, landing)
+    spec = replace(spec, action_types=(*(spec.action_types or ()), PIXEL_PURCHASE))
     pixel = "offsite_conversion_fb_pixel_purchase"
     f = reports.ad_insights(spark, landing, spec, columns=("omni_purchase", pixel))
     agg = f.groupBy("account_id", "date_start").agg(

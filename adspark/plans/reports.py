@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from ..functions.keysearch import key_search
 from ..functions.text import clean_text, clean_text_sql
 from ..operators.dedup import latest_per_key
-from ..operators.flatten import pivot_declared, sql_ident, sql_str
+from ..operators.flatten import pivot_declared, pivot_plan, sql_ident, sql_str
 from ..operators.upsert import upsert
 from ..session import warehouse_for, write_table
 from ..sources import landing as src
 from ..sources.pages import ensure_session, field, json_path, struct_fields, valid_records
 from ..specs import (
     INSIGHT_KEY, INSIGHTS_REPORTS, INSIGHTS_SPEC, LEARNING_STAGE_KEYS,
-    TARGETING_KEYS, VIDEO_FIELDS, ReportSpec,
+    TARGETING_KEYS, VIDEO_FIELDS, ReportSpec, load_specs,
 )
 from .typing import DECIMAL, SQL_TYPE, convert, convert_sql
 
@@ -211,9 +211,14 @@ def usable_insight_records(spark: SparkSession, landing: str, records: DataFrame
     return recs.where(F.col("report_name").isin(*INSIGHTS_REPORTS))
 
 
-def ad_insights(spark: SparkSession, landing: str, spec: ReportSpec = INSIGHTS_SPEC,
+def insights_spec(spark: SparkSession, landing: str) -> ReportSpec:
+    """The insights report as the landed ``report_specs`` table declares it."""
+    return load_specs(spark, landing)["ad_insights_report"]
+
+
+def ad_insights(spark: SparkSession, landing: str, spec: ReportSpec | None = None,
                 columns: tuple[str, ...] | list[str] | None = None, records: DataFrame | None = None) -> DataFrame:
-    """The daily insights fact table (97 columns with the default spec).
+    """The daily insights fact table (97 columns with the default allow-list).
 
     One row per (account_id, ad_id, date_start, publisher_platform,
     platform_position): when a key was extracted more than once (a retried
@@ -226,13 +231,19 @@ def ad_insights(spark: SparkSession, landing: str, spec: ReportSpec = INSIGHTS_S
     typed values, not whole records. ``columns`` names the fact columns a
     caller needs (the key always comes along): only those are computed and
     carried through the shuffle, which matters when a roll-up uses a few of
-    the hundred columns.
+    the hundred columns. A named action column whose type is not on the
+    spec's allow-list is NULL. Without ``spec`` the landed one applies.
     """
+    spec = spec or insights_spec(spark, landing)
     order = ("fetched_at", "page_id", "position")
     recs = usable_insight_records(spark, landing, records)
     flat = flatten_insights(recs.select(*order, "v"), spec, carry=order)
     facts = [c for c in flat.columns if c not in order]
     if columns is not None:
+        plan = pivot_plan(INSIGHTS_SPEC.families, INSIGHTS_SPEC.action_types)
+        unlisted = [c for c in columns if c not in facts and any(c in names for names in plan.values())]
+        flat = flat.select("*", *[F.lit(None).cast(DECIMAL).alias(c) for c in unlisted])
+        facts += unlisted
         unknown = set(columns) - set(facts)
         if unknown:
             raise ValueError(f"not columns of the insights table: {sorted(unknown)}")
@@ -276,9 +287,10 @@ def ad_dimensions(spark: SparkSession, landing: str, records: DataFrame | None =
 
 # --- jobs that load the tables ---------------------------------------------------------
 
-def _load(df: DataFrame, spark: SparkSession, landing: str, table: str, keys: list[str],
+def _load(df: DataFrame, spark: SparkSession, landing: str, report: str, keys: list[str],
           partition_by: list[str] | None = None, merge: bool = False) -> DataFrame:
-    path = f"{warehouse_for(spark, landing)}/{table}"
+    """Load ``df`` into the table that the landed spec of ``report`` names."""
+    path = f"{warehouse_for(spark, landing)}/{load_specs(spark, landing)[report].table_name}"
     if merge:
         upsert(df, path, keys, partition_by)
         # The stored table is returned, so reading the result does not rebuild it.
@@ -288,32 +300,32 @@ def _load(df: DataFrame, spark: SparkSession, landing: str, table: str, keys: li
 
 def build_accounts_report(spark: SparkSession, landing: str) -> DataFrame:
     """Build and write table ``ad_accounts`` (keyed by account_id)."""
-    return _load(accounts_report(spark, landing), spark, landing, "ad_accounts", ["account_id"])
+    return _load(accounts_report(spark, landing), spark, landing, "ad_accounts_report", ["account_id"])
 
 
 def build_campaigns_report(spark: SparkSession, landing: str) -> DataFrame:
     """Build the campaigns report and upsert it into table ``campaigns`` on (account_id, id)."""
-    return _load(campaigns_report(spark, landing), spark, landing, "campaigns", ["account_id", "id"], merge=True)
+    return _load(campaigns_report(spark, landing), spark, landing, "campaigns_report", ["account_id", "id"], merge=True)
 
 
 def build_adsets_report(spark: SparkSession, landing: str) -> DataFrame:
     """Build and write table ``adsets`` (keyed by id)."""
-    return _load(adsets_report(spark, landing), spark, landing, "adsets", ["id"])
+    return _load(adsets_report(spark, landing), spark, landing, "adsets_report", ["id"])
 
 
 def build_ad_summary_report(spark: SparkSession, landing: str) -> DataFrame:
     """Build and write table ``ads`` (keyed by id)."""
-    return _load(ad_summary_report(spark, landing), spark, landing, "ads", ["id"])
+    return _load(ad_summary_report(spark, landing), spark, landing, "ad_summary_report", ["id"])
 
 
 def build_ad_dimensions(spark: SparkSession, landing: str, records: DataFrame | None = None) -> DataFrame:
     """Build and write table ``ad_dimensions`` (keyed by ad_id)."""
-    return _load(ad_dimensions(spark, landing, records), spark, landing, "ad_dimensions", ["ad_id"])
+    return _load(ad_dimensions(spark, landing, records), spark, landing, "ad_dimensions_report", ["ad_id"])
 
 
 def build_ad_insights(spark: SparkSession, landing: str, records: DataFrame | None = None) -> DataFrame:
     """Build the insights fact table and upsert it into ``ad_insights``, partitioned by date_start."""
-    return _load(ad_insights(spark, landing, records=records), spark, landing, "ad_insights", list(INSIGHT_KEY),
+    return _load(ad_insights(spark, landing, records=records), spark, landing, "ad_insights_report", list(INSIGHT_KEY),
                  partition_by=["date_start"], merge=True)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir, warehouse_for, write_table
 from ..sources.pages import page_records
 from ..sources.recorded import scan_recorded
-from ..specs import INSIGHT_KEY, INSIGHTS_REPORTS
+from ..specs import INSIGHT_KEY, INSIGHTS_REPORTS, INSIGHTS_SPEC
 from . import extracts, reports
 
 FIGURES = ("spend", "impressions", "clicks")
@@ -29,7 +29,7 @@ def scanned_insights(spark: SparkSession, landing: str) -> DataFrame:
     """The insights table as the scan returns it: per key the record answered last."""
     requests = scannable_requests(spark, landing).where(F.col("report_name").isin(*INSIGHTS_REPORTS))
     pages = scan_recorded(spark, landing, requests).where("ok").withColumnRenamed("response_id", "page_id")
-    return reports.ad_insights(spark, landing, records=page_records(pages))
+    return reports.ad_insights(spark, landing, INSIGHTS_SPEC, records=page_records(pages))
 
 
 def sync_ad_insights(spark: SparkSession, landing: str) -> DataFrame:
@@ -40,7 +40,7 @@ def sync_ad_insights(spark: SparkSession, landing: str) -> DataFrame:
     loading the same responses again leaves it unchanged.
     """
     checkpoint_dir(spark)
-    old = reports.ad_insights(spark, landing).alias("old")
+    old = reports.ad_insights(spark, landing, INSIGHTS_SPEC).alias("old")
     new = scanned_insights(spark, landing).alias("new")
     same = F.lit(True)
     for k in INSIGHT_KEY:
