@@ -166,7 +166,10 @@ def filter_fields(df: DataFrame, filters: list) -> DataFrame:
         if isinstance(f, str):
             cond = cond & F.expr(f)
         else:
-            cond = cond & _filter_op(f["operator"], F.col(f["field"]), f["value"])
+            c, value = F.col(f["field"]), f["value"]
+            if isinstance(value, (int, float)) and df.schema[f["field"]].dataType.simpleString() == "string":
+                c = c.try_cast("decimal(38,6)")  # text that is no number passes no numeric filter
+            cond = cond & _filter_op(f["operator"], c, value)
     return df.where(cond)
 
 

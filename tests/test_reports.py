@@ -158,18 +158,17 @@ def test_fact_columns_subset_equals_the_full_table(spark, data_dir, folder):
 def test_run_spec_flattened_and_nested(spark, landing):
     spec = custom.EXAMPLE_SPEC
     key = ["account_id", "ad_id", "date_start", "publisher_platform", "platform_position"]
-    facts = reports.ad_insights(spark, landing)
+    facts = reports.ad_insights(spark, landing).where("impressions > 0")  # as the spec's filtering asks
     flat = custom.run_spec(spark, landing, spec)
     assert flat.count() == facts.count()
-    # Without an allow-list every observed action type gets a column, the allow-listed ones included.
-    assert {"omni_purchase", "link_click", "value_omni_purchase"} <= set(flat.columns)
-    got = {tuple(r[k] for k in key): r.omni_purchase for r in flat.select(*key, "omni_purchase").collect()}
+    # Without an allow-list every action type is an entry of the map.
+    got = {tuple(r[k] for k in key): r.actions.get("omni_purchase") for r in flat.select(*key, "actions").collect()}
     want = {tuple(r[k] for k in key): r.omni_purchase for r in facts.select(*key, "omni_purchase").collect()}
     assert got == want
     nested = custom.run_spec(spark, landing, spec, flatten=False)
     assert nested.columns == list(spec.fields) + [b for b in spec.breakdowns if b not in spec.fields]
     assert nested.count() == facts.count()
-    row = nested.where(F.col("actions").isNotNull()).first()
+    row = nested.where(F.col("actions").startswith("[{")).first()  # the first rows may hold an empty list
     assert json.loads(row.actions)[0]["action_type"]
 
 
