@@ -16,6 +16,8 @@ limits, replaced by a positive numeric ``Retry-After``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -90,10 +92,8 @@ def wait_py(cls: str, attempt: int, retry_after: str | None) -> float | None:
     """Seconds before the next attempt, or None when the failure is not retryable."""
     if cls not in ("rate_limit", "transient"):
         return None
-    try:
-        hint = float((retry_after or "").strip())
-    except ValueError:
-        hint = 0.0
+    number = re.fullmatch(r"[0-9]+(\.[0-9]+)?", (retry_after or "").strip())
+    hint = float(number[0]) if number else 0.0
     if hint > 0:
         return hint
     if cls == "rate_limit":
