@@ -121,17 +121,13 @@ def _reach(cells: DataFrame, limits: DataFrame, level: str, above: list[str]) ->
 def repeat_documents(docs: DataFrame, weight: Column, text_col: str = "text", **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``.
 
-    A document that is taken in part appears with its first words, joined by
-    single spaces; there is at most one per source.
+    Texts stay whole. The one document per source that is taken in part appears
+    in full or not at all, whichever is nearer to the source's target.
     """
     mixed = mix(docs, word_count(text_col), weight, **options)
     name = (set(mixed.columns) - set(docs.columns)).pop()
     size, taken = F.col(f"{name}.size"), F.col(f"{name}.taken")
-    copies, part = fresh(mixed, "copies"), fresh(mixed, "part")
-    text = F.col(f"`{text_col}`")
-    # Copy i holds what is left after i whole ones.
-    rows = (mixed.filter(taken > 0).withColumn(copies, F.explode(F.sequence(F.lit(1), F.ceil(taken / size).cast("int"))))
-            .withColumn(part, F.least(size, taken - (F.col(copies) - 1) * size)))
-    cut = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1)), F.lit(1), F.col(part).cast("int")), " ")
-    return rows.withColumn(text_col, F.when(F.col(part) < size, cut).otherwise(text)).select(
+    copies = fresh(mixed, "copies")
+    rows = mixed.filter(2 * taken >= size).filter(size > 0)
+    return rows.withColumn(copies, F.explode(F.sequence(F.lit(1), F.round(taken / size).cast("int")))).select(
         *[F.col(f"`{c}`") for c in docs.columns])

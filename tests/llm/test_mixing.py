@@ -48,11 +48,20 @@ def test_repeated_documents(make_docs):
     mixed = {r.doc_id: r["mix_"].taken for r in mixing.mix(docs, mixing.word_count(), mixing.cycle_weights()).collect()}
     out = mixing.repeat_documents(docs, mixing.cycle_weights())
     assert out.columns == docs.columns
-    words = defaultdict(int)
+    copies = defaultdict(int)
     for r in out.collect():
-        assert " ".join(f"d{r.doc_id}w{j}" for j in range(10 + r.doc_id)).startswith(r.text)
-        words[r.doc_id] += len(r.text.split())
-    assert words == {i: n for i, n in mixed.items() if n}
+        assert r.text == " ".join(f"d{r.doc_id}w{j}" for j in range(10 + r.doc_id))
+        copies[r.doc_id] += 1
+    assert any(n % (10 + i) for i, n in mixed.items())
+    assert copies == {i: int(n / (10 + i) + 0.5) for i, n in mixed.items() if 2 * n >= 10 + i}
+
+
+def test_a_long_document_stays_whole_or_out(make_docs):
+    text = "first line\n\n" + "more  words\n" * 500
+    for weights, copies in [((3, 2), 1), ((9, 1), 0)]:
+        docs = make_docs([(0, text, "b"), (1, "w " * 1002, "a")])
+        out = mixing.repeat_documents(docs, mixing.cycle_weights(weights), share=1.0).filter("doc_id = 0").collect()
+        assert [r.text for r in out] == [text] * copies
 
 
 def test_empty_table(make_docs, spark):
