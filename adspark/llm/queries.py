@@ -61,11 +61,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Sentence piece ids of every whole document."""
+    """Sentence piece ids of every whole document, and the digest of the text that they decode to."""
     pieces = sentencepiece_codec.load_pieces(sentencepiece_codec.default_model())
     docs = read_landing(spark, folder, "documents").select("doc_id", "text")
-    encoded = sentencepiece_codec.encode_documents(docs, pieces)
-    return encoded.select("doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids")
+    encoded = sentencepiece_codec.encode_documents(docs, pieces).select("doc_id", "piece_ids")
+    decoded = sentencepiece_codec.decode_documents(encoded, pieces)
+    return decoded.select("doc_id", F.size("piece_ids").cast("bigint").alias("n_pieces"), "piece_ids",
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

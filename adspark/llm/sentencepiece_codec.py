@@ -53,6 +53,9 @@ class Codec:
         self.kind = kind
         self.names = [p for p, _ in pieces]
         self.bytes = {int(p[3:5], 16): i for i, (p, _) in enumerate(pieces) if re.fullmatch(r"<0x[0-9A-F]{2}>", p)}
+        self.raw = [p.encode() for p in self.names]
+        for value, i in self.bytes.items():
+            self.raw[i] = bytes([value])
         special = {*self.bytes.values(), *(i for i, p in enumerate(self.names) if p in ("<unk>", "<s>", "</s>"))}
         self.unknown = self.names.index("<unk>") if "<unk>" in self.names else 0
         self.ids = {p: i for i, p in enumerate(self.names) if i not in special}
@@ -138,9 +141,7 @@ class Codec:
 
     def decode(self, ids: list[int]) -> str:
         """The text that gave these ids (byte pieces are joined before decoding)."""
-        values = {i: b for b, i in self.bytes.items()}
-        raw = b"".join(bytes([values[i]]) if i in values else self.names[i].encode() for i in ids)
-        return raw.decode("utf-8", "replace").replace(MARK, " ")[1:]
+        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").replace(MARK, " ")[1:]
 
 
 _CODECS: dict[tuple, Codec] = {}
@@ -187,10 +188,9 @@ def encode_documents(docs: DataFrame, pieces: list[tuple[str, float]], text_col:
 def decode_documents(encoded: DataFrame, pieces: list[tuple[str, float]], pieces_col: str = "piece_ids",
                      text_col: str = "decoded") -> DataFrame:
     """Add the text that an array of piece ids stands for; null ids give null."""
-    codec = Codec(pieces)
-
-    @F.udf("string", useArrow=True)
-    def decoded(ids):
-        return None if ids is None else codec.decode(ids)
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        codec = _codec(pieces, "bpe")
+        return pa.array([codec.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in ids], pa.string())
 
     return encoded.withColumn(text_col, decoded(F.col(f"`{pieces_col}`")))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 
 import sentencepiece
 
+from adspark.llm import queries
 from adspark.llm import sentencepiece_codec as codec
 
 ODD = ["a  b\n\n c\t", "日本語 🎉🎉 x", "aaaa bbbb    ", "<s> <0x0A> </s> <unk>", "é \x00 ﬁ", " " * 30 + "deep     x", "====== ..,,,, ((("]
@@ -23,6 +25,14 @@ def test_ids_equal_the_library_and_decode_exactly(make_docs, odd_texts):
     assert all(r.decoded == (r.text or "") for r in rows)
 
 
+def test_job_decodes_every_document(make_docs, odd_texts, tmp_path, spark):
+    texts = [*odd_texts, *ODD]
+    make_docs(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.piece_ids(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.decoded_sha256 for r in rows} == {
+        i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
+
+
 def test_unigram_finds_the_best_segmentation():
     pieces = [("<unk>", 0.0), ("▁", -2.0), ("a", -3.0), ("b", -3.5), ("ab", -4.0), ("ba", -4.5), ("aba", -7.9), ("▁a", -4.1), ("bab", -6.0)]
     scores = dict(pieces[1:])
