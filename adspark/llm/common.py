@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adspark.session import checkpoint_dir
+from adspark.session import checkpoint_dir, write_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 """A word is a run of characters other than ASCII white space."""
@@ -29,6 +30,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_table(df: DataFrame) -> DataFrame:
+    """Like ``stored``, but as Parquet files, whose size Spark knows when it plans a join with them."""
+    return write_table(df, f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4()}")
+
+
 def map_texts(docs: DataFrame, text_col: str, keep: dict[str, str], function: Callable, fields: str,
               arrow: pa.Schema, as_bytes: bool = False) -> DataFrame:
     """Apply ``function(text) -> tuple`` to each whole text, keeping some columns.

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adspark.llm import embedding_dedup, mixing, pii, quality_rules, secret_scan, sentencepiece_codec, simhash, substring_dedup, suffix_dedup
+from adspark.llm import (
+    decontamination, embedding_dedup, mixing, pii, quality_rules, secret_scan, sentencepiece_codec, simhash,
+    substring_dedup, suffix_dedup,
+)
 from adspark.session import read_landing
 
 
@@ -85,3 +88,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and group of every embedding."""
     return embedding_dedup.near_vectors(read_landing(spark, folder, "embeddings"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which of its items."""
+    found = decontamination.find_passages(read_landing(spark, folder, "documents"), read_landing(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
