@@ -25,15 +25,15 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_no",
     # twice (for the counts and for the join) could sample twice and disagree. The numbered rows
     # are therefore saved once to the shared checkpoint folder and both uses read that copy.
     checkpoint_dir(spark)
-    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
-    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order))).checkpoint(
-        eager=True)
-    counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # The generated id holds the partition in its upper bits and the row's place there in the lower 33.
+    local = ranged.withColumn("__id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright("__id", 33)
+    counts = local.groupBy(part.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__pid",
-        (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
-    )
-    joined = local.join(F.broadcast(offsets), "__pid")
-    return joined.withColumn(name, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__local")).cast("bigint")).drop(
-        "__pid", "__local", "__off"
+        F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
     )
+    joined = local.join(F.broadcast(offsets), part == F.col("__pid"))
+    place = F.col("__id").bitwiseAND((1 << 33) - 1)
+    return joined.withColumn(name, F.col("__off") + place + 1).drop("__id", "__pid", "__off")
