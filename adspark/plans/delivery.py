@@ -86,14 +86,14 @@ def aggregate_delivery_actions(spark: SparkSession, landing: str) -> DataFrame:
                       micros_to_units(F.col("value_micros")).alias("value"))
 
 
-def _impressions_with_person(spark: SparkSession, landing: str, extra: list[str]) -> DataFrame:
+def impressions_with_person(spark: SparkSession, landing: str, extra: list[str]) -> DataFrame:
     seen = (F.col("event_type") == "impression") & F.col("person_id").isNotNull()
     return _with_day(events(spark, landing, ["event_time", "event_type", "person_id", *extra], where=seen))
 
 
 def approx_campaign_reach(spark: SparkSession, landing: str, rsd: float = 0.01) -> DataFrame:
     """Approximate people reached per campaign and day (HyperLogLog++), with exact impressions."""
-    ev = _impressions_with_person(spark, landing, ["campaign_id"])
+    ev = impressions_with_person(spark, landing, ["campaign_id"])
     return ev.groupBy("campaign_id", "day").agg(
         F.approx_count_distinct("person_id", rsd).cast("double").alias("reach"),
         F.count(F.lit(1)).alias("impressions"))
@@ -112,7 +112,7 @@ def approx_spend_percentiles(spark: SparkSession, landing: str, accuracy: int =
 
 def campaign_reach(spark: SparkSession, landing: str) -> DataFrame:
     """Exact people reached per campaign, over the whole period ('all') and per month ('YYYY-MM')."""
-    ev = _impressions_with_person(spark, landing, ["campaign_id"])
+    ev = impressions_with_person(spark, landing, ["campaign_id"])
     monthly_person = ev.groupBy("campaign_id", F.date_format("day", "yyyy-MM").alias("period"), "person_id").agg(
         F.count(F.lit(1)).alias("n"))
     monthly = monthly_person.groupBy("campaign_id", "period").agg(
@@ -127,7 +127,7 @@ def campaign_reach(spark: SparkSession, landing: str) -> DataFrame:
 
 def frequency_distribution(spark: SparkSession, landing: str, cap: int = 10) -> DataFrame:
     """People per campaign by how often they saw it: 1, 2, ... and ``cap`` or more."""
-    ev = _impressions_with_person(spark, landing, ["campaign_id"])
+    ev = impressions_with_person(spark, landing, ["campaign_id"])
     per_person = ev.groupBy("campaign_id", "person_id").agg(F.count(F.lit(1)).alias("n"))
     return per_person.groupBy("campaign_id", F.least(F.col("n"), F.lit(cap)).cast("int").alias("bucket")).agg(
         F.count(F.lit(1)).alias("people"))
@@ -135,7 +135,7 @@ def frequency_distribution(spark: SparkSession, landing: str, cap: int = 10) ->
 
 def top_persons_by_impressions(spark: SparkSession, landing: str, k: int = 20) -> DataFrame:
     """Per campaign, the ``k`` people who saw it most often (ties to the smaller person_id)."""
-    ev = _impressions_with_person(spark, landing, ["campaign_id"])
+    ev = impressions_with_person(spark, landing, ["campaign_id"])
     per_person = ev.groupBy("campaign_id", "person_id").agg(F.count(F.lit(1)).alias("impressions"))
     w = Window.partitionBy("campaign_id").orderBy(F.desc("impressions"), F.asc("person_id"))
     ranked = per_person.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -150,7 +150,7 @@ def campaign_audience_overlap(spark: SparkSession, landing: str) -> DataFrame:
     campaign pairs, weighted by their people. A set holds at most the
     account's campaigns, so no step grows with a person's impressions.
     """
-    ev = _impressions_with_person(spark, landing, ["account_id", "campaign_id"])
+    ev = impressions_with_person(spark, landing, ["account_id", "campaign_id"])
     reach_pairs = ev.select("account_id", "campaign_id", "person_id").distinct()
     reach = reach_pairs.groupBy("account_id", "campaign_id").agg(F.count(F.lit(1)).alias("reach"))
     sets = reach_pairs.groupBy("account_id", "person_id").agg(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 import unicodedata
 from functools import reduce
@@ -11,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.jsontext import Number, compact, parse, whole_text
 from ..functions.text import CONTROL_CHARS_RAW, clean_text
 from ..operators.dedup import latest_per_key
 from ..specs import load_specs
@@ -28,9 +28,8 @@ CONTROLS = re.compile(CONTROL_CHARS_RAW)
 
 def clean_nested(value):
     """``value`` with every string in it composed, freed of control characters and trimmed; keys stay."""
-    if isinstance(value, str):
-        whole = value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
-        return CONTROLS.sub("", unicodedata.normalize("NFC", whole)).strip()
+    if isinstance(value, str) and not isinstance(value, Number):
+        return CONTROLS.sub("", unicodedata.normalize("NFC", whole_text(value))).strip()
     if isinstance(value, dict):
         return {k: clean_nested(v) for k, v in value.items()}
     if isinstance(value, list):
@@ -40,7 +39,7 @@ def clean_nested(value):
 
 def _nested_or_text(text: str):
     try:
-        return json.loads(text)
+        return parse(text)
     except ValueError:
         return text
 
@@ -51,12 +50,11 @@ def cleaned_json(record: Column, json_fields: tuple[str, ...] = ()) -> Column:
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
         def one(text: str) -> str:
-            record = json.loads(text)
+            record = parse(text)
             for name in json_fields:
-                if isinstance(record.get(name), str):
+                if isinstance(record.get(name), str) and not isinstance(record[name], Number):
                     record[name] = _nested_or_text(record[name])
-            out = json.dumps(clean_nested(record), ensure_ascii=False, separators=(",", ":"))
-            return out.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+            return compact(clean_nested(record))
 
         return texts.map(one)
 

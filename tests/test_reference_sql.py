@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from adspark.plans import delivery, entities, exposure, extracts, performance, quality, reports, targeting
+from adspark.plans import (
+    comparisons, delivery, entities, exposure, extracts, history, performance, quality, reports, targeting,
+)
 from adspark.streaming import delivery as streams
 
 from .compare import assert_same, duck
@@ -20,6 +22,8 @@ CASES = {
     "last_touch_attribution": (delivery.last_touch_attribution, delivery.LAST_TOUCH_SQL),
     "campaign_audience_overlap": (delivery.campaign_audience_overlap, delivery.AUDIENCE_OVERLAP_SQL),
     "click_rate_by_exposure": (exposure.click_rate_by_exposure, exposure.CLICK_RATE_BY_EXPOSURE_SQL),
+    "ad_split_test": (comparisons.ad_split_test, comparisons.AD_SPLIT_TEST_SQL),
+    "insights_as_of_day": (history.insights_as_of_day, history.INSIGHTS_AS_OF_DAY_SQL),
     "validate_extract_requests": (extracts.validated_requests, extracts.VALIDATE_REQUESTS_SQL),
     "split_months": (extracts.split_months, extracts.SPLIT_MONTHS_SQL),
     "split_weeks": (extracts.split_weeks, extracts.SPLIT_WEEKS_SQL),
