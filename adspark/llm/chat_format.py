@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adspark.llm.common import stored
+
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
          "null": type(None)}
 
@@ -25,9 +27,10 @@ def canonical(value: object) -> str:
 
 def problems(value: object, schema: dict, path: str = "$") -> list[str]:
     """Where a value departs from a JSON schema (type, enum, required, properties, items, additionalProperties)."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{path}: not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = kinds if isinstance(kinds, list) else [kinds]
+    if kinds and not any(isinstance(value, TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
     found = [f"{path}: not among the allowed values"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -42,7 +45,7 @@ def problems(value: object, schema: dict, path: str = "$") -> list[str]:
     return found
 
 
-def _message(role: str | None, text: str | None, calls: list | None, call_id: str | None, linked: bool,
+def _message(role: str | None, text: str | None, calls: list | None, call_id: str | None, fault: str | None,
              schemas: dict[str, dict]) -> tuple[str, list[str]]:
     """Canonical JSON of a message and what is wrong with it."""
     message: dict = {"role": role or "", "content": text or ""}
@@ -62,8 +65,8 @@ def _message(role: str | None, text: str | None, calls: list | None, call_id: st
         message.setdefault("tool_calls", []).append({"id": call["id"], "name": name, "arguments": arguments})
     if role == "tool":
         message["tool_call_id"] = call_id
-        if not linked:
-            wrong.append(f"{call_id}: no such call")
+        if fault:
+            wrong.append(f"{call_id}: {fault}")
     return canonical(message), wrong
 
 
@@ -72,33 +75,70 @@ def format_chats(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls``
     (array of ``id``, ``name``, ``arguments`` as JSON text) and
-    ``tool_call_id`` (of results). Returns ``conv_id``, ``after_turn``,
-    ``step``, ``turn``, ``message`` and ``problems``. Sorting a conversation by
-    (``after_turn``, ``step``, ``turn``) gives a topological order: a result
-    follows the message with its call, in the order of that message's calls,
-    and everything else keeps its turn. A result without a call stays at its
-    own turn and is named in ``problems``, as are arguments that break their
-    tool's schema. If several messages make a call with the same identifier,
-    the first counts. Conversations are never gathered, so one may hold any
-    share of the rows; nulls, repeated rows and other columns do no harm.
+    ``tool_call_id`` (of results). Returns ``conv_id``, ``place``, ``turn``,
+    ``message`` and ``problems``. Sorting a conversation by ``place`` gives a
+    topological order: a result follows the message with its call, in the order
+    of that message's calls, also where that message is itself a result;
+    everything else keeps its turn. A result without a call, or whose calls
+    lead back to itself, stays at its own turn and is named in ``problems``, as
+    are arguments that break their tool's schema. If several messages make a
+    call with the same identifier, the first counts.
+
+    Only results are joined, by conversation and call, so a conversation may
+    hold any share of the rows; nulls, repeated rows and other columns do no harm.
     """
-    messages = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
-    calls = (messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call"))
-             .filter("call.id is not null").groupBy(F.col("conv_id").alias("call_conv"), F.col("call.id").alias("call_id"))
-             .agg(F.min(F.struct("turn", "place")).alias("made")))
-    linked = (F.col("role") == "tool") & (F.col("tool_call_id") == F.col("call_id")) & F.col("conv_id").eqNullSafe(F.col("call_conv"))
-    rows = messages.join(calls, linked, "left").select(
-        "conv_id", F.coalesce("made.turn", "turn").alias("after_turn"),
-        F.coalesce(F.col("made.place") + 1, F.lit(0)).alias("step"), "turn", "role", "text",
-        F.col("tool_calls").alias("calls"), "tool_call_id", F.col("made").isNotNull().alias("linked"))
-    kept = ["conv_id", "after_turn", "step", "turn"]
+    messages = messages.select("conv_id", F.col("turn").cast("bigint").alias("turn"), "role", "text",
+                               F.col("tool_calls").alias("calls"), "tool_call_id")
+    answers = F.coalesce((F.col("role") == "tool") & F.col("tool_call_id").isNotNull(), F.lit(False))
+    calls = (messages.select("conv_id", "turn", F.when(answers, F.col("tool_call_id")).alias("within"), F.posexplode("calls").alias("step", "call"))
+             .filter("call.id is not null").groupBy("conv_id", F.col("call.id").alias("id"))
+             .agg(F.min(F.struct("turn", "step", "within")).alias("made")))
+    places = _call_places(calls.select("conv_id", "id", "made.within", F.array(
+        F.col("made.turn"), (F.col("made.step") + 1).cast("bigint")).alias("place")))
+    places = places.select(F.col("conv_id").alias("call_conv"), "id", F.col("place").alias("call_place"), F.lit(True).alias("called"))
+    own = F.array("turn")
+    results = messages.filter(answers).join(places, F.col("conv_id").eqNullSafe(F.col("call_conv")) & (F.col("tool_call_id") == F.col("id")), "left")
+    fault = F.when(F.col("called").isNull(), "no such call").when(F.col("call_place").isNull(), "its calls lead back to itself")
+    rows = results.select("conv_id", F.coalesce(F.concat("call_place", own), own).alias("place"), "turn", "role", "text", "calls",
+                          "tool_call_id", fault.alias("fault"))
+    rows = rows.unionByName(messages.filter(~answers).select(
+        "*", own.alias("place"), F.when(F.col("role") == "tool", "no such call").alias("fault")))
+    kept = ["conv_id", "place", "turn"]
     schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [_message(*row, schemas) for row in zip(*(c.to_pylist() for c in batch.columns[4:]))]
+            made = [_message(*row, schemas) for row in zip(*(c.to_pylist() for c in batch.columns[3:]))]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], pa.array([m for m, _ in made], pa.string()),
+                [*batch.columns[:3], pa.array([m for m, _ in made], pa.string()),
                  pa.array([p for _, p in made], pa.list_(pa.string()))], names=[*kept, "message", "problems"])
 
     return rows.mapInArrow(run, f"{schema}, message string, problems array<string>")
+
+
+def _call_places(calls: DataFrame) -> DataFrame:
+    """The whole place of each call, which starts with that of the call that its message answers (``within``).
+
+    ``place`` holds the last part at first. Every round joins calls to the ones
+    they lie within and doubles the known part; calls in a circle, which no
+    round can finish, get null.
+    """
+    inner = calls.join(calls.select(F.col("conv_id").alias("outer_conv"), F.col("id").alias("outer_id")),
+                       F.col("conv_id").eqNullSafe(F.col("outer_conv")) & (F.col("within") == F.col("outer_id")), "left_semi")
+    inner = stored(inner)
+    left = inner.count()
+    if not left:
+        return calls
+    outermost = calls.join(inner.select(F.col("conv_id").alias("inner_conv"), F.col("id").alias("inner_id")),
+                           F.col("conv_id").eqNullSafe(F.col("inner_conv")) & (F.col("id") == F.col("inner_id")), "left_anti")
+    known = stored(outermost.withColumn("within", F.lit(None).cast("string")).unionByName(inner))
+    while left:
+        outer = known.select(F.col("conv_id").alias("outer_conv"), F.col("id").alias("outer_id"), F.col("within").alias("further"),
+                             F.col("place").alias("start"))
+        joined = known.join(outer, F.col("conv_id").eqNullSafe(F.col("outer_conv")) & (F.col("within") == F.col("outer_id")), "left")
+        known = stored(joined.select("conv_id", "id", F.col("further").alias("within"), F.when(
+            F.col("start").isNull(), F.col("place")).otherwise(F.concat("start", "place")).alias("place")))
+        before, left = left, known.filter("within is not null").count()
+        if left == before:
+            break
+    return known.withColumn("place", F.when(F.col("within").isNull(), F.col("place")))
