@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -35,6 +36,23 @@ def stored_table(df: DataFrame) -> DataFrame:
     return write_table(df, f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4()}")
 
 
+def free_of(taken: list[tuple[int, int]]) -> Callable[[int, int], bool]:
+    """A test whether a span overlaps none of the ``taken`` ones, which finds its neighbour by position."""
+    starts, stops = [], []
+    for start, stop in sorted(taken):
+        if stops and start < stops[-1]:
+            stops[-1] = max(stop, stops[-1])
+        else:
+            starts.append(start)
+            stops.append(stop)
+
+    def free(start: int, stop: int) -> bool:
+        before = bisect_left(starts, stop)
+        return not before or stops[before - 1] <= start
+
+    return free
+
+
 def map_texts(docs: DataFrame, text_col: str, keep: dict[str, str], function: Callable, fields: str,
               arrow: pa.Schema, as_bytes: bool = False) -> DataFrame:
     """Apply ``function(text) -> tuple`` to each whole text, keeping some columns.

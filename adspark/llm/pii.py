@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adspark.llm.common import map_texts, stored
+from adspark.llm.common import free_of, map_texts, stored
 
 KINDS = ("email", "ip", "card", "phone", "account", "local_phone")
 STRICT = 4
@@ -79,7 +79,8 @@ def _spans(text: str) -> Iterable[tuple[int, int, int]]:
             strict.append((3, *m.span()))
     loose = accounts + [(5, *m.span()) for m in LOCAL_PHONE.finditer(text)]
     yield from strict
-    yield from (x for x in loose if not any(s < x[2] and x[1] < e for _, s, e in strict))
+    free = free_of([(s, e) for _, s, e in strict])
+    yield from (x for x in loose if free(x[1], x[2]))
 
 
 def passes_luhn(digits: str) -> bool:

@@ -70,10 +70,11 @@ def text_bytes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, ends[1:] - ends[0], table.column("doc_id").to_numpy()
 
 
-def bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Where each of ``buckets`` equal key ranges begins in sorted unsigned keys, and the end."""
-    edges = [np.uint64((b << 64) // buckets) for b in range(1, buckets)]
-    return np.concatenate(([0], np.searchsorted(keys, np.array(edges, np.uint64)), [len(keys)])).astype(np.int64)
+def occurring_buckets(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``buckets`` equal key ranges hold any of the sorted unsigned keys, and where each begins there, and the end."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), bucket[1:] != bucket[:-1])))
+    return bucket[starts].astype(np.int32), np.concatenate((starts, [len(keys)])).astype(np.int64)
 
 
 def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -94,10 +95,8 @@ def unlisted(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
 def anchor_rows(keys: np.ndarray, part: int, buckets: int) -> pa.Table:
     """A group's distinct anchors, one row per bucket that gets any."""
     keys = np.unique(keys)
-    bounds = bucket_bounds(keys, buckets)
-    table = pa.table({"bucket": np.arange(buckets, dtype=np.int32), "part": np.full(buckets, part, np.int32),
-                      "keys": lists(keys, bounds)})
-    return table.filter(np.diff(bounds) > 0)
+    found, bounds = occurring_buckets(keys, buckets)
+    return pa.table({"bucket": found, "part": np.full(len(found), part, np.int32), "keys": lists(keys, bounds)})
 
 
 def shared_anchors(anchors: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adspark.llm.common import fresh, map_texts, stored
+from adspark.llm.common import free_of, fresh, map_texts, stored
 from adspark.llm.components import connected_components
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -40,9 +40,9 @@ def candidates(text: str) -> tuple[list[dict]]:
     spans = [(0, m.start(), m.end(), m.start(2), m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [(1, m.start(), m.end(), *m.span()) for m in ACCESS.finditer(text)]
     spans += [(2, m.start(), m.end(), *m.span()) for m in HEX.finditer(text)]
-    taken = [(s, e) for _, s, e, _, _ in spans]
+    free = free_of([(s, e) for _, s, e, _, _ in spans])
     spans += [(3, m.start(), m.end(), *m.span()) for m in TOKEN.finditer(text)
-              if _random(m[0]) and not any(s < m.end() and m.start() < e for s, e in taken)]
+              if _random(m[0]) and free(*m.span())]
     found = []
     for kind, start, stop, first, last in sorted(spans, key=lambda x: (x[1], x[0])):
         before, after = _surroundings(text, first, last)

@@ -23,6 +23,8 @@ MARK = "▁"
 WORDS = re.compile(f"\\n|{MARK}*[^{MARK}\\n]+|{MARK}+")
 CACHED = 1_500_000
 """Most words and seams that a worker remembers; others are searched again."""
+CACHED_CHARACTERS = 8 * CACHED
+"""Most characters of such words: without spaces, a whole line is one word."""
 
 
 def load_pieces(path: str) -> list[tuple[str, float]]:
@@ -64,12 +66,15 @@ class Codec:
         self.worst = min(self.scores.values(), default=0.0) - 10.0
         self.seams: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.held = 0
 
     def encode_words(self, words: set[str]) -> None:
         """Add the segmentation of each new word to ``known``."""
         new = sorted(w for w in words if w not in self.known)
-        if len(self.known) + len(new) > CACHED:
+        self.held += sum(map(len, new))
+        if len(self.known) + len(new) > CACHED or self.held > CACHED_CHARACTERS:
             self.known = {w: self.known[w] for w in words if w in self.known}
+            self.held = sum(map(len, self.known)) + sum(map(len, new))
         states: list[tuple] = [(0.0, "")]
         before = ""
         for word in new:

@@ -127,10 +127,9 @@ def _passages(table: pa.Table, shared: pa.Table, parts: int, length: int) -> pa.
     hashes, start = words.windows(length)
     close = running[start + 2 * PERIOD - 1] > running[start + PERIOD - 1] if len(start) else np.zeros(0, bool)
     distinct, low, _ = repeats.lowest_per_key(hashes[close], ids[words.doc[start[close]]])
-    bounds = repeats.bucket_bounds(distinct, parts)
-    made = pa.table([np.arange(parts, dtype=np.int32), np.full(parts, table.column("part")[0].as_py(), np.int32),
+    found, bounds = repeats.occurring_buckets(distinct, parts)
+    return pa.table([found, np.full(len(found), table.column("part")[0].as_py(), np.int32),
                      repeats.lists(distinct, bounds), repeats.lists(low, bounds)], schema=schema)
-    return made.filter(np.diff(bounds) > 0)
 
 
 def _earlier(table: pa.Table) -> pa.Table:

@@ -129,16 +129,15 @@ def _dictionary(table: pa.Table, shared: pa.Table, parts: int, length: int) -> p
     new = np.ones(len(order), bool)
     new[1:] = (phrases.hash[order][1:] != phrases.hash[order][:-1]) | (phrases.trigger[order][1:] != phrases.trigger[order][:-1])
     order = order[new]
-    bounds = repeats.bucket_bounds(phrases.trigger[order], parts)
+    found, bounds = repeats.occurring_buckets(phrases.trigger[order], parts)
     texts = []
     for a, b in zip(bounds[:-1], bounds[1:]):
         size = phrases.count[order[a:b]] + length - 1
         shift = np.repeat(phrases.start[order[a:b]] - (np.cumsum(size) - size), size)
         texts.append(pa.compress(data[shift + np.arange(len(shift))].tobytes(), "zstd", asbytes=True))
-    made = pa.table([np.arange(parts, dtype=np.int32), np.full(parts, table.column("part")[0].as_py(), np.int32),
+    return pa.table([found, np.full(len(found), table.column("part")[0].as_py(), np.int32),
                      repeats.lists(owner[order], bounds),
                      repeats.lists(phrases.count[order].astype(np.int32), bounds), pa.array(texts, pa.binary())], schema=schema)
-    return made.filter(np.diff(bounds) > 0)
 
 
 def _earlier(table: pa.Table, length: int) -> pa.Table:
