@@ -16,8 +16,8 @@ from ..operators.flatten import action_entries, sql_ident, sql_str
 from ..operators.ranking import global_row_number
 from ..operators.scope import filter_accounts, filter_date_preset, filter_time_range
 from ..sources.pages import json_path
-from ..specs import FAMILY_PREFIX, INSIGHT_KEY, TARGETING_KEYS, ReportSpec
-from . import reports
+from ..specs import FAMILY_PREFIX, INSIGHT_KEY, INSIGHTS_REPORTS, TARGETING_KEYS, ReportSpec
+from . import extracts, reports
 from .typing import DECIMAL, convert
 
 
@@ -96,6 +96,24 @@ def custom_spec_report(spark: SparkSession, landing: str) -> DataFrame:
     return run_spec(spark, landing, EXAMPLE_SPEC, flatten=True)
 
 
+def account_insights(spark: SparkSession, landing: str, account_id: str, since: dt.date | None = None,
+                     until: dt.date | None = None, date_preset: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """The standard insights report of one account, for a date range or a preset such as ``last_7d``."""
+    spec = reports.insights_spec(spark, landing)
+    params = {"account_ids": [account_id], "since": since, "until": until, "date_preset": date_preset, "as_of": as_of}
+    return run_spec(spark, landing, replace(spec, params=params))
+
+
+def newest_account_insights(spark: SparkSession, landing: str) -> DataFrame:
+    """The insights report that the newest valid request with a date range asks for."""
+    requests = extracts.validated_requests(spark, landing).where(
+        F.col("valid") & F.col("report_name").isin(*INSIGHTS_REPORTS) & F.col("since").isNotNull())
+    newest = requests.orderBy(F.desc("request_id")).select("account_id", "since", "until").first()
+    if newest is None:
+        raise ValueError("no valid insights request has a date range")
+    return account_insights(spark, landing, newest.account_id, newest.since, newest.until)
+
+
 def custom_query(spark: SparkSession, table: str, select: list[str], where: str | None = None,
                  order_by: list[str] | None = None, date_column: str | None = None) -> DataFrame:
     """Select, filter and order a named table with user-given SQL clauses.
