@@ -16,7 +16,9 @@ from ..operators.flatten import action_entries, sql_ident, sql_str
 from ..operators.ranking import global_row_number
 from ..operators.scope import filter_accounts, filter_date_preset, filter_time_range
 from ..sources.pages import json_path
-from ..specs import FAMILY_PREFIX, INSIGHT_KEY, INSIGHTS_REPORTS, TARGETING_KEYS, ReportSpec
+from ..specs import (
+    FAMILY_PREFIX, INSIGHT_KEY, INSIGHTS_REPORTS, LEARNING_STAGE_KEYS, TARGETING_KEYS, ReportSpec,
+)
 from . import extracts, reports
 from .typing import DECIMAL, convert
 
@@ -201,6 +203,7 @@ def filter_fields_example(spark: SparkSession, landing: str) -> DataFrame:
 
 # Endpoint of the entity reports: its snapshot table and its column kinds.
 ENTITY_ENDPOINTS = {
+    "accounts": ("ad_accounts", reports.ACCOUNT_COLUMNS),
     "campaigns": ("ad_campaigns", reports.CAMPAIGN_COLUMNS),
     "adsets": ("ad_sets", reports.ADSET_COLUMNS),
     "ads": ("ads", reports.AD_COLUMNS),
@@ -209,12 +212,13 @@ ENTITY_ENDPOINTS = {
 
 def run_entity_spec(spark: SparkSession, landing: str, endpoint: str, fields: list[str], filtering: list = (),
                     sort: list[str] = (), targeting_prefix: str = "") -> DataFrame:
-    """Run a user's spec on the newest snapshots of campaigns, ad sets or ads.
+    """Run a user's spec on the newest snapshots of accounts, campaigns, ad sets or ads.
 
     ``filtering`` sees cleaned, typed values of any column and drops nulls.
     ``sort`` names columns, each optionally followed by ``_descending``;
     ``row_no`` is the position in that order, ties by id. ``targeting`` is
-    replaced by the keys found in it, named with ``targeting_prefix``.
+    replaced by the keys found in it, named with ``targeting_prefix``, and
+    ``learning_stage_info`` by its keys, named after it.
     """
     table, kinds = ENTITY_ENDPOINTS[endpoint]
     snaps = reports.latest_snapshots(spark, landing, table)
@@ -225,11 +229,11 @@ def run_entity_spec(spark: SparkSession, landing: str, endpoint: str, fields: li
     order = [F.col(s.removesuffix("_descending")).desc() if s.endswith("_descending") else F.col(s).asc() for s in sort]
     needed = dict.fromkeys([*fields, *[s.removesuffix("_descending") for s in sort], "id"])
     numbered = global_row_number(rows.select(*needed), [*order, F.col("id").asc()])
-    plain = [f for f in fields if f != "targeting"]
-    if "targeting" not in fields:
-        return numbered.select("row_no", *plain)
-    found = numbered.withColumn("targeting", key_search("targeting", TARGETING_KEYS, targeting_prefix))
-    return found.select("row_no", *plain, "targeting.*")
+    searched = {"targeting": (TARGETING_KEYS, targeting_prefix),
+                "learning_stage_info": (LEARNING_STAGE_KEYS, "learning_stage_info_")}
+    searched = {f: how for f, how in searched.items() if f in fields}
+    found = numbered.withColumns({f: key_search(f, *how) for f, how in searched.items()})
+    return found.select("row_no", *[f for f in fields if f not in searched], *[f"{f}.*" for f in searched])
 
 
 def entity_spec_report(spark: SparkSession, landing: str) -> DataFrame:

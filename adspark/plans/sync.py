@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir, warehouse_for, write_table
 from ..sources.pages import page_records
 from ..sources.recorded import scan_recorded
-from ..specs import INSIGHT_KEY, INSIGHTS_REPORTS, INSIGHTS_SPEC
+from ..specs import INSIGHT_KEY, INSIGHTS_REPORTS, INSIGHTS_SPEC, ReportSpec
 from . import extracts, reports
 
 FIGURES = ("spend", "impressions", "clicks")
@@ -32,6 +32,14 @@ def scanned_insights(spark: SparkSession, landing: str) -> DataFrame:
     return reports.ad_insights(spark, landing, INSIGHTS_SPEC, records=page_records(pages))
 
 
+def insights_from_api(rows: DataFrame, spec: ReportSpec = INSIGHTS_SPEC) -> DataFrame:
+    """The daily insights report of the rows that ``sources.api_table`` reads, as ``reports.ad_insights`` builds it."""
+    place = F.shiftleft(F.col("page_no").cast("bigint"), 32) + F.col("position")
+    pages = rows.select(place.alias("page_id"), F.lit(0).alias("request_id"), F.lit(spec.report_name).alias("report_name"),
+                        "account_id", "fetched_at", "page_no", F.array("record").alias("data"))
+    return reports.ad_insights(rows.sparkSession, "", spec, records=page_records(pages))
+
+
 def sync_ad_insights(spark: SparkSession, landing: str) -> DataFrame:
     """Merge the scanned insights into table ``ad_insights_synced`` and report each key's change.
 

@@ -102,58 +102,53 @@ def _error_fields(body: str | None) -> tuple[int | None, bool | None]:
     return code, transient
 
 
-def _pages(fetch, specs: dict[str, ReportSpec], base_url: str, page_size: int, max_attempts: int,
-           sleep: Callable[[float], None]):
-    def page(row: dict) -> pd.DataFrame:
-        return pd.DataFrame([row], columns=["request_id", "report_name", "account_id", "page_no", "fetched_at", "data",
-                                            "paging", "summary", "ok", "attempts", "failure_class", "error"])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for req in pdf.to_dict("records"):
-                spec = specs[req["report_name"]]
-                url = request_url(base_url, req["account_id"], spec, req.get("since"), req.get("until"), page_size)
-                page_no = 1
-                while url:
-                    attempt, resp, cls = 0, None, None
-                    while True:
-                        resp = fetch(req, url)
-                        body = None
-                        if resp.status == 200:
-                            try:
-                                body = json.loads(resp.body or "")
-                            except ValueError:
-                                body = None
-                            if isinstance(body, dict) and isinstance(body.get("data"), list):
-                                cls = None  # answered: an earlier attempt's failure no longer applies
-                                break
-                            cls = "fatal"
-                        else:
-                            code, transient = _error_fields(resp.body)
-                            cls = classify_py(resp.status, code, transient, resp.transport_error)
-                        wait = wait_py(cls, attempt, resp.retry_after)
-                        attempt += 1
-                        if wait is None or attempt >= max_attempts:
-                            break
-                        sleep(wait)
-                    fetched = pd.Timestamp.now(tz="UTC")
-                    base = {"request_id": req["request_id"], "report_name": req["report_name"],
-                            "account_id": req["account_id"], "page_no": page_no, "fetched_at": fetched,
-                            "attempts": attempt + 1 if cls is None else attempt}
-                    if cls is not None and not (isinstance(body, dict) and isinstance(body.get("data"), list)):
-                        yield page({**base, "data": None, "paging": None, "summary": None, "ok": False,
-                                    "failure_class": cls, "error": resp.transport_error or resp.body or ""})
-                        break
-                    nxt = (body.get("paging") or {}).get("next") if isinstance(body.get("paging"), dict) else None
-                    total = (body.get("summary") or {}).get("total_count") if isinstance(body.get("summary"),
-                                                                                        dict) else None
-                    yield page({**base, "data": [json.dumps(r, ensure_ascii=False) for r in body["data"]],
-                                "paging": {"next": nxt}, "summary": {"total_count": total}, "ok": True,
-                                "failure_class": None, "error": None})
-                    url = nxt
-                    page_no += 1
-
-    return run
+def _body(resp: Response) -> dict | None:
+    """The answer's JSON object if it holds a page of records."""
+    if resp.status != 200:
+        return None
+    try:
+        body = json.loads(resp.body or "")
+    except ValueError:
+        return None
+    return body if isinstance(body, dict) and isinstance(body.get("data"), list) else None
+
+
+def _call(fetch, request: dict, url: str, max_attempts: int, sleep) -> tuple[dict | None, Response, str | None, int]:
+    """Call ``url`` until it is answered or given up: page, last response, failure class and attempts."""
+    attempt = 0
+    while True:
+        resp = fetch(request, url)
+        body = _body(resp)
+        attempt += 1
+        if body is not None:
+            return body, resp, None, attempt
+        cls = "fatal" if resp.status == 200 else classify_py(resp.status, *_error_fields(resp.body), resp.transport_error)
+        wait = wait_py(cls, attempt - 1, resp.retry_after)
+        if wait is None or attempt >= max_attempts:
+            return None, resp, cls, attempt
+        sleep(wait)
+
+
+def read_pages(request: dict, fetch: Callable[[dict, str], Response], spec: ReportSpec, base_url: str,
+               page_size: int = PAGE_SIZE, max_attempts: int = MAX_ATTEMPTS,
+               sleep: Callable[[float], None] = time.sleep) -> Iterator[dict]:
+    """The pages of one request in order, ended by the last page or by a row with the failure."""
+    url = request_url(base_url, request["account_id"], spec, request.get("since"), request.get("until"), page_size)
+    page_no = 1
+    while url:
+        body, resp, cls, attempts = _call(fetch, request, url, max_attempts, sleep)
+        page = {"request_id": request["request_id"], "report_name": request["report_name"],
+                "account_id": request["account_id"], "page_no": page_no, "fetched_at": pd.Timestamp.now(tz="UTC"),
+                "data": None, "paging": None, "summary": None, "ok": body is not None, "attempts": attempts,
+                "failure_class": cls, "error": None}
+        if body is None:
+            yield page | {"error": resp.transport_error or resp.body or ""}
+            return
+        paging, summary = (body[k] if isinstance(body.get(k), dict) else {} for k in ("paging", "summary"))
+        url = paging.get("next")
+        yield page | {"data": [json.dumps(r, ensure_ascii=False) for r in body["data"]], "paging": {"next": url},
+                      "summary": {"total_count": summary.get("total_count")}}
+        page_no += 1
 
 
 def scan_report_api(requests: DataFrame, fetch: Callable[[dict, str], Response], specs: dict[str, ReportSpec],
@@ -167,4 +162,12 @@ def scan_report_api(requests: DataFrame, fetch: Callable[[dict, str], Response],
     """
     reqs = requests.select("request_id", "report_name", "account_id", "since", "until")
     reqs = reqs.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism, "request_id")
-    return reqs.mapInPandas(_pages(fetch, specs, base_url, page_size, max_attempts, sleep), PAGE_SCHEMA)
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for request in batch.to_dict("records"):
+                spec = specs[request["report_name"]]
+                for page in read_pages(request, fetch, spec, base_url, page_size, max_attempts, sleep):
+                    yield pd.DataFrame([page])
+
+    return reqs.mapInPandas(scan, PAGE_SCHEMA)

@@ -82,3 +82,15 @@ def test_entity_spec_filters_the_newest_snapshot(spark, tmp_path):
         filtering=[{"field": "status", "operator": "IN", "value": ["ACTIVE", "PAUSED"]},
                    {"field": "daily_budget", "operator": "GREATER_THAN", "value": 10}])
     assert sorted(map(tuple, out.collect())) == [(1, "5", "F"), (2, "10", "C"), (3, "2", "B")]
+
+
+def test_entity_spec_lifts_learning_keys_and_reads_accounts(spark, tmp_path):
+    info = json.dumps({"status": "LEARNING", "attribution_windows": ["7d_click"]})
+    spark.createDataFrame([("1", info, DAY)], "id string, learning_stage_info string, extracted_at timestamp"
+                          ).write.parquet(f"{tmp_path}/ad_sets.parquet")
+    spark.createDataFrame([("act_1", "1", " Shop ", DAY)], "id string, account_id string, name string, extracted_at timestamp"
+                          ).write.parquet(f"{tmp_path}/ad_accounts.parquet")
+    [row] = run_entity_spec(spark, str(tmp_path), "adsets", ["id", "learning_stage_info"]).collect()
+    assert (row.row_no, row.id, row.learning_stage_info_status) == (1, "1", '"LEARNING"')
+    [row] = run_entity_spec(spark, str(tmp_path), "accounts", ["account_id", "name"]).collect()
+    assert tuple(row) == (1, "1", "Shop")
