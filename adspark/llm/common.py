@@ -6,6 +6,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +54,27 @@ def free_of(taken: list[tuple[int, int]]) -> Callable[[int, int], bool]:
     return free
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """The rows of batches sorted by ``column``, in tables that never cut a group of equal values.
+
+    A table holds little more than one batch, or one group if that is larger.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(column).to_numpy()
+        if not len(keys):
+            continue
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or (held and held[-1].column(column)[-1].as_py() != keys[-1]):
+            done = [b for b in (*held, batch.slice(0, last)) if b.num_rows]
+            if done:
+                yield pa.Table.from_batches(done)
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def map_texts(docs: DataFrame, text_col: str, keep: dict[str, str], function: Callable, fields: str,
               arrow: pa.Schema, as_bytes: bool = False) -> DataFrame:
     """Apply ``function(text) -> tuple`` to each whole text, keeping some columns.

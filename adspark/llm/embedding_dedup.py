@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adspark.llm.common import stored
+from adspark.llm.common import stored, whole_groups
 from adspark.llm.components import connected_components
 
 STEP = 2.5
@@ -92,8 +92,7 @@ def _compare(distinct: DataFrame, directions: int, tables: int, cosine: float, s
                     names=["node", "weight", "vector", "keys"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is not None:
+        for table in whole_groups(batches, "tile"):
             yield from _links(table, directions, tables, cosine, seed)
 
     rows = distinct.select("node", "weight", "vector").mapInArrow(
@@ -107,7 +106,7 @@ def _compare(distinct: DataFrame, directions: int, tables: int, cosine: float, s
             .withColumn("tile", F.xxhash64("place", "bucket", F.least("block", "other"), F.greatest("block", "other")))
             .withColumn("inner", F.col("block") == F.col("other"))
             .select("tile", "place", "block", "inner", "node", "weight", "vector"))
-    return rows.repartition("tile").mapInArrow(link, "a bigint, b bigint, links bigint")
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, "a bigint, b bigint, links bigint")
 
 
 def _by_length(batch: pa.RecordBatch, directions: int, tables: int, seed: int) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
@@ -126,8 +125,7 @@ def _unit(vectors: pa.Array, length: int) -> np.ndarray:
 
 
 def _links(table: pa.Table, directions: int, tables: int, cosine: float, seed: int) -> Iterator[pa.RecordBatch]:
-    """Compare the vectors of each tile."""
-    table = table.take(pa.array(np.argsort(table.column("tile").to_numpy(), kind="stable")))
+    """Compare the vectors of each tile; the table is sorted by tile."""
     tile, place = table.column("tile").to_numpy(), table.column("place").to_numpy()
     node, weight, block = (table.column(c).to_numpy() for c in ("node", "weight", "block"))
     inner, vectors = table.column("inner").to_numpy(), table.column("vector").combine_chunks()

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adspark.llm.common import map_texts, stored
+from adspark.llm.common import map_texts, stored, whole_groups
 from adspark.llm.components import connected_components
 
 SEED = 42
@@ -99,14 +99,12 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     rows = prints.select(F.explode(keys).alias("bucket"), F.col(column).alias("print"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if parts:
-            a, b = forest(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]), max_bits)
-            for i in range(0, len(a), 1 << 16):
-                yield pa.RecordBatch.from_arrays([pa.array(a[i:i + (1 << 16)]), pa.array(b[i:i + (1 << 16)])],
-                                                 names=["a", "b"])
-
-    return rows.repartition("bucket").mapInArrow(link, "a bigint, b bigint").distinct()
+        for rows in whole_groups(batches, "bucket"):
+            a, b = forest(rows.column("bucket").to_numpy(), rows.column("print").to_numpy(), max_bits)
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link, "a bigint, b bigint").distinct()
 
 
 def forest(buckets: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:

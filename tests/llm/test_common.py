@@ -6,9 +6,10 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 
 from adspark.llm import pii, repeats, secret_scan
-from adspark.llm.common import free_of
+from adspark.llm.common import free_of, whole_groups
 
 
 def test_free_spans_equal_comparison_with_all():
@@ -36,3 +37,14 @@ def test_only_occurring_buckets_are_listed():
         assert bounds[0] == 0 and bounds[-1] == len(keys) and (np.diff(bounds) > 0).all() and (np.diff(found) > 0).all()
         assert found[-1] < buckets and len(found) <= min(buckets, len(keys))
     assert [len(x) for x in repeats.occurring_buckets(keys[:0], 5)] == [0, 1]
+
+
+def test_groups_stay_whole_over_batches():
+    rng = random.Random(3)
+    for _ in range(300):
+        keys = sorted(rng.choices(range(-4, rng.choice((-3, 0, 12))), k=rng.randint(0, 30)))
+        cuts = sorted(rng.choices(range(len(keys) + 1), k=5))
+        batches = [pa.record_batch({"k": pa.array(keys[a:b], pa.int64())}) for a, b in zip([0, *cuts], [*cuts, len(keys)])]
+        tables = [t.column("k").to_pylist() for t in whole_groups(iter(batches), "k")]
+        assert [k for t in tables for k in t] == keys and all(tables)
+        assert sum(len(set(t)) for t in tables) == len(set(keys))
