@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.keysearch import key_search
+from ..functions.keysearch import search_column
 from ..functions.names import sanitize_name
 from ..functions.text import clean_text_sql
 from ..operators.dedup import latest_per_key
@@ -232,7 +232,7 @@ def run_entity_spec(spark: SparkSession, landing: str, endpoint: str, fields: li
     searched = {"targeting": (TARGETING_KEYS, targeting_prefix),
                 "learning_stage_info": (LEARNING_STAGE_KEYS, "learning_stage_info_")}
     searched = {f: how for f, how in searched.items() if f in fields}
-    found = numbered.withColumns({f: key_search(f, *how) for f, how in searched.items()})
+    found = numbered.withColumns({f: search_column(numbered, f, *how) for f, how in searched.items()})
     return found.select("row_no", *[f for f in fields if f not in searched], *[f"{f}.*" for f in searched])
 
 

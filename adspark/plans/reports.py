@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.keysearch import key_search
+from ..functions.keysearch import search_column
 from ..functions.text import clean_text, clean_text_sql
 from ..operators.dedup import latest_per_key
 from ..operators.flatten import pivot_declared, pivot_plan, sql_ident, sql_str
@@ -95,9 +95,9 @@ def campaigns_report(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _lift(df: DataFrame, source: str, keys: tuple[str, ...], prefix: str) -> tuple[DataFrame, list[str]]:
-    """Lift ``keys`` found anywhere in JSON column ``source`` into columns."""
+    """Lift ``keys`` found anywhere in column ``source`` (JSON text or nested values) into columns."""
     tmp = f"__lift_{source}"
-    out = df.withColumn(tmp, key_search(F.col(source), keys, prefix))
+    out = df.withColumn(tmp, search_column(df, source, keys, prefix))
     names = [prefix + k for k in keys]
     return out, [f"{tmp}.`{n}`" for n in names]
 
