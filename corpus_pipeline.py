@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adspark.llm import mixing, quality_rules, secret_scan, sentencepiece_codec, simhash
+from adspark.llm.common import fresh
 from adspark.session import read_landing, warehouse_for, write_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass all quality rules."""
+    """Documents that pass all quality rules. Null and empty texts fail; repeated rows stay."""
     return quality_rules.keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, the one with the smallest id; those with a null id stay."""
     return simhash.keep_first(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with the secrets in their texts replaced."""
+    """All documents, with the secrets in their texts replaced. A null source or language is an owner like others."""
     return secret_scan.redact(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
 
 
@@ -30,9 +31,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the sentence piece ids of their texts."""
+    """Documents with the sentence piece ids of their texts, in a new last column; null texts have none."""
     pieces = sentencepiece_codec.load_pieces(sentencepiece_codec.default_model())
-    return sentencepiece_codec.encode_documents(docs, pieces)
+    return sentencepiece_codec.encode_documents(docs, pieces, pieces_col=fresh(docs, "piece_ids"))
 
 
 STAGES = [
