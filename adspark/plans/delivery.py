@@ -12,6 +12,8 @@ shuffle, instead of collecting people per group.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,10 +94,16 @@ def impressions_with_person(spark: SparkSession, landing: str, extra: list[str])
 
 
 def approx_campaign_reach(spark: SparkSession, landing: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate people reached per campaign and day (HyperLogLog++), with exact impressions."""
+    """Approximate people reached per campaign and day, with exact impressions.
+
+    Reach comes from HyperLogLog sketches with a standard error of at most
+    ``rsd``. A sketch starts small and grows with the people it has seen, so
+    the many campaign days with few people need little memory.
+    """
+    precision = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     ev = impressions_with_person(spark, landing, ["campaign_id"])
     return ev.groupBy("campaign_id", "day").agg(
-        F.approx_count_distinct("person_id", rsd).cast("double").alias("reach"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("person_id", precision)).cast("double").alias("reach"),
         F.count(F.lit(1)).alias("impressions"))
 
 

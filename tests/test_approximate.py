@@ -22,6 +22,13 @@ def test_approx_reach_within_five_percent(spark, landing):
         assert abs(r.reach - reach) <= 0.05 * reach
 
 
+def test_a_campaign_day_of_few_people_needs_little_memory(spark, landing, capsys):
+    """People are counted in one column that grows with them, not in thousands of fixed counters per campaign and day."""
+    delivery.approx_campaign_reach(spark, landing).explain()
+    plan = capsys.readouterr().out
+    assert "hll_sketch_agg" in plan and "more fields" not in plan
+
+
 def test_approx_percentiles_rank_within_one_percent(spark, landing):
     con = duck(landing)
     values = {}
