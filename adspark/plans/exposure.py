@@ -50,16 +50,15 @@ def click_rate_by_exposure(spark: SparkSession, landing: str) -> DataFrame:
                    (F.col("event_type") == "impression").cast("int").alias("seen"))
     person_hour = ["campaign_id", "person_id", "hour"]
     within = Window.partitionBy(*person_hour).orderBy("event_time", "delivery_id")
-    ev = ev.select(*person_hour, "seen", F.sum("seen").over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("n"))
-    per_count = ev.groupBy(*person_hour, "n").agg(F.sum("seen").alias("impressions"),
-                                                 F.count_if(F.col("seen") == 0).alias("clicks"))
-    # Counts so far start anew each hour; the impressions of a person's earlier hours are added.
+    numbered = ev.select(*person_hour, "seen",
+                         F.sum("seen").over(within.rowsBetween(Window.unboundedPreceding, 0)).alias("n"))
+    # Counts so far start anew each hour; the impressions of a person's earlier hours are added. The
+    # numbered events are already in the order that this join needs, so they are sorted only once.
     earlier = Window.partitionBy("campaign_id", "person_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_count.groupBy(*person_hour).agg(F.sum("impressions").alias("total")).select(
+    before = ev.groupBy(*person_hour).agg(F.sum("seen").alias("total")).select(
         *person_hour, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
-    counted = per_count.join(before, person_hour)
-    agg = counted.groupBy("campaign_id", (F.col("before") + F.col("n")).alias("exposure")).agg(
-        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    agg = numbered.join(before, person_hour).groupBy("campaign_id", (F.col("before") + F.col("n")).alias("exposure")).agg(
+        F.sum("seen").alias("impressions"), F.count_if(F.col("seen") == 0).alias("clicks"))
     return agg.select("campaign_id", "exposure", "impressions", "clicks",
                       ratio(F.col("clicks"), F.col("impressions")).cast("double").alias("click_rate"))
 

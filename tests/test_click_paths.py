@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
-from adspark.plans.exposure import placement_path_attribution
+from adspark.plans.exposure import click_rate_by_exposure, placement_path_attribution
 
 A, B, C = ("facebook", "feed"), ("instagram", "story"), ("messenger", "inbox")
 
@@ -48,3 +49,10 @@ def test_no_purchase_gives_no_credit(spark, tmp_path):
 
 def test_empty_log(spark, tmp_path):
     assert _log(spark, tmp_path, []) == {}
+
+
+def test_numbered_events_are_not_grouped_again(spark, landing, capsys):
+    """Hardly two events of a person share a number, so a hash table of them would hold the whole log."""
+    click_rate_by_exposure(spark, landing).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and not re.search(r"keys=\[campaign_id#\d+, person_id#\d+L, hour#\d+L, n#", plan)
