@@ -69,7 +69,7 @@ def build_insights_from_delivery(spark: SparkSession, landing: str) -> DataFrame
     """
     folder = warehouse_for(spark, landing)
     nested = write_table(insights_from_delivery(spark, landing), f"{folder}/insight_records_from_delivery", ["date_start"])
-    flat = reports.flatten_insights(nested.select(F.parse_json(F.to_json(F.struct("*"))).alias("v")),
+    flat = reports.flatten_insights(nested.select(F.to_variant_object(F.struct("*")).alias("v")),
                                     reports.insights_spec(spark, landing))
     write_table(flat, f"{folder}/ad_insights_from_delivery", ["date_start"])
     return nested

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adspark.functions.accounts import normalize_account_id
 from adspark.functions.names import camel_case, sanitize_name, sanitize_name_py, snake_case
-from adspark.functions.text import clean_text
+from adspark.functions.text import clean_text, clean_text_sql
 
 # Dirty text made up for the test: decomposed accents, controls and exotic spaces.
 TEXT_CASES = [
@@ -33,6 +33,13 @@ def test_clean_text_cases(spark):
         assert got[i] == want, (TEXT_CASES[i][0], got[i])
 
 
+def test_clean_text_as_sql_gives_the_same(spark):
+    texts = ["", " ", "a", "a b", " a", "a ", "a\n", "\ta", "a\nb", "a\x00b", "e\u0301", "\u00a0a", "~", "a\x7f", "1-2", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select(clean_text("s").alias("a"), F.expr(clean_text_sql("s")).alias("b")).collect()
+    assert [r.a for r in rows] == [r.b for r in rows]
+
+
 def test_clean_text_options(spark):
     df = spark.createDataFrame([(" ab\r\ncd ",)], "s string")
     row = df.select(clean_text("s", collapse=True).alias("a"), clean_text("s", max_length=3).alias("b")).first()

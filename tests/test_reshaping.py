@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from adspark.functions.keysearch import key_search, search_keys
-from adspark.operators.flatten import long_form_entries, pivot_declared
+from adspark.operators.flatten import latest_by_slot_sql, long_form_entries, pivot_declared
 from adspark.specs import ACTION_FAMILIES, DEFAULT_ACTION_TYPES, INSIGHTS_SPEC
 from adspark.plans.reports import flatten_insights
 
@@ -73,6 +73,14 @@ def test_declared_pivot_allow_list_and_base_override(spark):
     assert got[1] == "1" and got[2] == "9"
 
 
+def test_records_without_a_list_get_no_slots(spark):
+    entries = "CAST({} AS array<struct<action_type: string, value: string, action_video_type: string>>)"
+    listed, missing = (latest_by_slot_sql(entries.format(e), [["a"], ["b"]])
+                       for e in ("array(named_struct('t', 'b', 'v', '1', 'k', NULL))", "NULL"))
+    row = spark.range(1).selectExpr(f"{listed} AS listed", f"{missing} AS missing").first()
+    assert row.listed[0] is None and row.listed[1].value == "1" and row.missing is None
+
+
 def test_insights_record_flattening(spark):
     # A made-up insights record with decomposed text, repeated video types and a pixel purchase.
     rec = {"account_id": "10000001", "ad_id": "400001", "ad_name": " Café\u0000 ",
